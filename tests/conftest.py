@@ -48,6 +48,8 @@ def duck(data_dir):
 def normalize(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, dict):
+        return tuple(normalize(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(normalize(x) for x in v)
     if isinstance(v, (bytes, bytearray, memoryview)):

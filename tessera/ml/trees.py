@@ -1,0 +1,171 @@
+"""Tree models on MLlib decision trees.
+
+Every fit is a distributed MLlib fit; the loops below (boosting rounds, AdaBoost rounds, random
+threshold trees) only chain fits and native column updates, and cut lineage every few rounds by
+checkpointing so a lost executor recomputes at most a few rounds.  MLlib trees choose split
+points among binned candidates (``maxBins``) and cap depth at 30; that is where predictions differ
+from single-machine learners that try every threshold.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tessera.session import cut_lineage
+
+MAX_DEPTH = 30
+MAX_BINS = 256
+CHECKPOINT_EVERY = 10
+
+
+def assemble(df: DataFrame, features: list[str], out: str = "features", key: str = "row_no") -> DataFrame:
+    """Feature vector column, on a layout fixed by the row key: hash partitions of ``key``, sorted
+    within.  MLlib's seeded sampling (bootstrap, split candidates) draws per partition, so a fixed
+    layout makes a seeded fit repeat exactly however the input was partitioned."""
+    if key in df.columns:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartition(n, key).sortWithinPartitions(key)
+    return VectorAssembler(inputCols=features, outputCol=out).transform(df)
+
+
+def random_forest(train: DataFrame, test: DataFrame, features: list[str], label: str, trees: int = 10,
+                  seed: int = 42, bootstrap: bool = True, subset: str = "all") -> DataFrame:
+    """Bagged regression trees grown until leaves are pure or hold one row (depth capped at 30);
+    the prediction is the trees' mean.  Returns ``test`` with ``prediction``."""
+    rf = RandomForestRegressor(featuresCol="features", labelCol=label, numTrees=trees, maxDepth=MAX_DEPTH,
+                               maxBins=MAX_BINS, minInstancesPerNode=1, featureSubsetStrategy=subset,
+                               bootstrap=bootstrap, subsamplingRate=1.0, seed=seed)
+    model = rf.fit(assemble(train, features))
+    return model.transform(assemble(test, features)).drop("features")
+
+
+def boosting(train: DataFrame, test: DataFrame, features: list[str], label: str, rounds: int = 100,
+             depth: int = 3, rate: float = 0.1, base: float | None = None, l2: float = 0.0,
+             seed: int = 42) -> DataFrame:
+    """Gradient boosting under squared loss.  Starts from ``base`` (the training label mean when
+    None); each round fits a depth-``depth`` regression tree to the current residuals and adds
+    ``rate`` times its output.  With ``l2`` > 0 each leaf's value is recomputed as
+    sum(residual) / (rows + l2), the second-order leaf weight with an L2 penalty (split choice
+    stays the tree's variance reduction).  Returns ``test`` with ``prediction``."""
+    y = F.col(label).cast("double")
+    if base is None:
+        base = train.agg(F.avg(y)).first()[0]
+    tr = cut_lineage(assemble(train, features).withColumn("_f", F.lit(float(base))))
+    te = cut_lineage(assemble(test, features).withColumn("_f", F.lit(float(base))))
+    for m in range(rounds):
+        tr = tr.withColumn("_r", y - F.col("_f"))
+        dt = DecisionTreeRegressor(featuresCol="features", labelCol="_r", maxDepth=depth, maxBins=MAX_BINS,
+                                   seed=seed + m, predictionCol="_p", leafCol="_leaf" if l2 else "")
+        model = dt.fit(tr)
+        tr = model.transform(tr)
+        te = model.transform(te)
+        if l2:
+            leaves = {r["_leaf"]: r["v"] for r in tr.groupBy("_leaf").agg(
+                (F.sum("_r") / (F.count(F.lit(1)) + F.lit(l2))).alias("v")).collect()}
+            lookup = F.create_map(*[x for k, v in leaves.items() for x in (F.lit(k), F.lit(float(v)))])
+            step_tr, step_te = F.element_at(lookup, F.col("_leaf")), F.element_at(lookup, F.col("_leaf"))
+        else:
+            step_tr, step_te = F.col("_p"), F.col("_p")
+        tr = tr.withColumn("_f", F.col("_f") + F.lit(rate) * step_tr).drop("_p", "_leaf", "_r")
+        te = te.withColumn("_f", F.col("_f") + F.lit(rate) * step_te).drop("_p", "_leaf")
+        if (m + 1) % CHECKPOINT_EVERY == 0:
+            tr, te = cut_lineage(tr), cut_lineage(te)
+    return te.withColumn("prediction", F.col("_f")).drop("_f", "features")
+
+
+def weighted_median(preds: list[Column], weights: list[float]) -> Column:
+    """Per row, the smallest prediction whose cumulative estimator weight reaches half the total
+    (AdaBoost.R2's combination), from native array functions."""
+    total = float(sum(weights))
+    arr = F.array_sort(F.array(*[F.struct(p.alias("p"), F.lit(float(w)).alias("w")) for p, w in zip(preds, weights)]))
+    init = F.struct(F.lit(0.0).alias("cum"), F.lit(None).cast("double").alias("med"))
+
+    def step(acc, e):
+        cum = acc["cum"] + e["w"]
+        med = F.when(acc["med"].isNull() & (cum >= F.lit(0.5 * total)), e["p"]).otherwise(acc["med"])
+        return F.struct(cum.alias("cum"), med.alias("med"))
+
+    return F.aggregate(arr, init, step)["med"]
+
+
+def adaboost_r2(train: DataFrame, test: DataFrame, features: list[str], label: str, rounds: int = 50,
+                depth: int = 3, rate: float = 1.0, seed: int = 42) -> DataFrame:
+    """AdaBoost.R2 (Drucker 1997) with linear loss: each round fits a depth-``depth`` tree on
+    the training rows weighted by ``_w`` (reweighting, not resampling), scores its weighted
+    average loss, and lowers the weights of rows it fits well.  The prediction is the weighted
+    median of the trees' outputs.  Returns ``test`` with ``prediction``."""
+    y = F.col(label).cast("double")
+    n = train.count()
+    tr = cut_lineage(assemble(train, features).withColumn("_w", F.lit(1.0 / n)))
+    te = cut_lineage(assemble(test, features))
+    preds, weights, names = [], [], []
+    for m in range(rounds):
+        dt = DecisionTreeRegressor(featuresCol="features", labelCol=label, weightCol="_w", maxDepth=depth,
+                                   maxBins=MAX_BINS, seed=seed + m, predictionCol="_p")
+        model = dt.fit(tr)
+        scored = model.transform(tr).withColumn("_e", F.abs(F.col("_p") - y))
+        agg = scored.agg(F.max("_e").alias("d"), F.sum("_w").alias("sw")).first()
+        d, sw = agg["d"], agg["sw"]
+        if d == 0:
+            te = model.transform(te).withColumnRenamed("_p", f"_p{m}")
+            preds.append(F.col(f"_p{m}"))
+            names.append(f"_p{m}")
+            weights.append(1.0)
+            break
+        loss = scored.agg(F.sum(F.col("_w") * F.col("_e") / F.lit(d)).alias("l")).first()["l"] / sw
+        if loss >= 0.5:
+            if not preds:
+                te = model.transform(te).withColumnRenamed("_p", f"_p{m}")
+                preds.append(F.col(f"_p{m}"))
+                names.append(f"_p{m}")
+                weights.append(1.0)
+            break
+        beta = loss / (1.0 - loss)
+        weights.append(rate * math.log(1.0 / beta))
+        te = model.transform(te).withColumnRenamed("_p", f"_p{m}")
+        preds.append(F.col(f"_p{m}"))
+        names.append(f"_p{m}")
+        new_w = F.col("_w") * F.pow(F.lit(beta), (F.lit(1.0) - F.col("_e") / F.lit(d)) * F.lit(rate))
+        tr = scored.withColumn("_w", new_w).drop("_p", "_e")
+        if (m + 1) % CHECKPOINT_EVERY == 0:
+            tr, te = cut_lineage(tr), cut_lineage(te)
+    out = te.withColumn("prediction", weighted_median(preds, weights))
+    return out.drop("features", *names)
+
+
+def random_threshold_trees(train: DataFrame, test: DataFrame, features: list[str], label: str, trees: int = 10,
+                           thresholds: int = 32, seed: int = 42) -> DataFrame:
+    """Extremely randomised trees, approximated: for each tree every feature gets ``thresholds``
+    cut points drawn uniformly between its training minimum and maximum, and the tree (all
+    training rows, no bootstrap, grown to depth 30) may split only at those cut points, choosing
+    the best of them.  The draw is per tree and feature rather than per node.  The prediction is
+    the trees' mean.  Returns ``test`` with ``prediction``."""
+    bounds = train.agg(*[F.min(f).alias(f"lo_{f}") for f in features], *[F.max(f).alias(f"hi_{f}") for f in features]).first()
+    rng = np.random.default_rng(seed)
+    tr = cut_lineage(train)
+    te = cut_lineage(test)
+    total = None
+    for t in range(trees):
+        cols = []
+        for f in features:
+            lo, hi = float(bounds[f"lo_{f}"]), float(bounds[f"hi_{f}"])
+            cuts = np.sort(rng.uniform(lo, hi, thresholds))
+            cols.append(sum((F.col(f).cast("double") > F.lit(float(c))).cast("int") for c in cuts).alias(f"_b_{f}"))
+        btr = tr.select("*", *cols)
+        bte = te.select("*", *cols)
+        binned = [f"_b_{f}" for f in features]
+        dt = DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=MAX_DEPTH,
+                                   maxBins=thresholds + 1, minInstancesPerNode=1, seed=seed + t,
+                                   predictionCol=f"_t{t}")
+        model = dt.fit(assemble(btr, binned))
+        te = model.transform(assemble(bte, binned)).drop("features", *binned)
+        total = F.col(f"_t{t}") if total is None else total + F.col(f"_t{t}")
+        if (t + 1) % 5 == 0:
+            te = cut_lineage(te)
+    return te.withColumn("prediction", total / F.lit(float(trees))).drop(*[f"_t{t}" for t in range(trees)])

@@ -1,0 +1,131 @@
+"""Shallow regression trees grown level by level from histogram sums.
+
+Features are cut into at most ``max_bins`` quantile bins once.  Growing one level is one
+aggregation: every row adds its (weighted) target and weight to the bin of each feature in its
+current node, ``groupBy(node, feature, bin)`` sums them with map-side partial aggregation, and the
+driver receives at most nodes x features x bins sums -- a bound that does not grow with the data.
+The driver picks each node's best split from cumulative sums; the fitted tree is a native
+``CASE`` expression over the bin columns, so applying it stays inside whole-stage code generation.
+
+Split gain is the second-order gain with an L2 penalty ``l2`` on leaf values,
+``GL²/(HL+l2) + GR²/(HR+l2) - G²/(H+l2)``, and a leaf's value is ``G / (H + l2)``, where G sums
+weight x target and H sums weight.  With ``l2 = 0`` this is weighted variance reduction and the
+leaf mean.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass
+class Bins:
+    features: list[str]
+    splits: list[list[float]]
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"_bin{i}" for i in range(len(self.features))]
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Adds the bin index column of every feature."""
+        return Bucketizer(splitsArray=self.splits, inputCols=self.features, outputCols=self.columns).transform(df)
+
+
+def fit_bins(df: DataFrame, features: list[str], max_bins: int = 256, rel_error: float = 1e-4) -> Bins:
+    """Quantile cut points of every feature from one pass (``approxQuantile``)."""
+    probs = [i / max_bins for i in range(1, max_bins)]
+    qs = df.select(*[F.col(f).cast("double").alias(f) for f in features]).approxQuantile(features, probs, rel_error)
+    splits = [[-float("inf")] + sorted(set(float(x) for x in q)) + [float("inf")] for q in qs]
+    return Bins(list(features), splits)
+
+
+@dataclass
+class Tree:
+    """Internal nodes map to (feature index, bin): rows with bin <= that go left (2n+1)."""
+    splits: dict = field(default_factory=dict)
+    values: dict = field(default_factory=dict)
+
+    def sql(self, bin_cols: list[str], node: int = 0) -> str:
+        """The tree's output as one SQL expression (built as text: one call into the JVM)."""
+        if node in self.values:
+            return f"CAST({float(self.values[node])!r} AS DOUBLE)"
+        f, b = self.splits[node]
+        return (f"CASE WHEN {bin_cols[f]} <= {b} THEN {self.sql(bin_cols, 2 * node + 1)} "
+                f"ELSE {self.sql(bin_cols, 2 * node + 2)} END")
+
+    def expr(self, bin_cols: list[str]) -> Column:
+        return F.expr(self.sql(bin_cols))
+
+    def node_sql(self, bin_cols: list[str], node: int = 0) -> str:
+        """The id of the node each row currently sits in (a leaf or an unsplit frontier node)."""
+        if node not in self.splits:
+            return str(node)
+        f, b = self.splits[node]
+        return (f"CASE WHEN {bin_cols[f]} <= {b} THEN {self.node_sql(bin_cols, 2 * node + 1)} "
+                f"ELSE {self.node_sql(bin_cols, 2 * node + 2)} END")
+
+
+def grow(df: DataFrame, bins: Bins, target: Column, weight: Column | None = None, depth: int = 3,
+         l2: float = 0.0, min_child_weight: float = 1.0) -> Tree:
+    """Fit one tree of at most ``depth`` levels to ``target`` (weighted by ``weight``)."""
+    w = weight if weight is not None else F.lit(1.0)
+    cols = bins.columns
+    base = df.select(*cols, (w * target).alias("_g"), w.alias("_h"))
+    tree = Tree()
+    frontier = [0]
+    totals = {}
+    bins_sql = "explode(array(" + ", ".join(
+        f"named_struct('f', {i}, 'b', CAST({c} AS INT))" for i, c in enumerate(cols)) + ")) AS e"
+    for level in range(depth):
+        if not frontier:
+            break
+        node_sql = tree.node_sql(cols)
+        exploded = base.selectExpr(f"{node_sql} AS _n", "_g", "_h", bins_sql)
+        hist = (exploded.where(f"_n IN ({', '.join(map(str, frontier))})")
+                .groupBy("_n", "e.f", "e.b").agg(F.sum("_g").alias("g"), F.sum("_h").alias("h")).collect())
+        by_node: dict = {}
+        for r in hist:
+            by_node.setdefault(r["_n"], {}).setdefault(r["f"], []).append((r["b"], r["g"], r["h"]))
+        new_frontier = []
+        for n in frontier:
+            feats = by_node.get(n)
+            if not feats:
+                tree.values[n] = 0.0
+                continue
+            first = next(iter(feats.values()))
+            G, H = sum(x[1] for x in first), sum(x[2] for x in first)
+            totals[n] = (G, H)
+            best = None
+            for f in sorted(feats):
+                rows = sorted(feats[f])
+                gl = hl = 0.0
+                for b, g, h in rows[:-1]:
+                    gl, hl = gl + g, hl + h
+                    gr, hr = G - gl, H - hl
+                    if hl <= 0 or hr <= 0 or hl < min_child_weight or hr < min_child_weight:
+                        continue
+                    gain = gl * gl / (hl + l2) + gr * gr / (hr + l2) - G * G / (H + l2)
+                    if gain > 1e-12 * max(1.0, abs(G * G / (H + l2))) and (best is None or gain > best[0]):
+                        best = (gain, f, b, (gl, hl), (gr, hr))
+            if best is None:
+                tree.values[n] = G / (H + l2) if H + l2 > 0 else 0.0
+                continue
+            _, f, b, left, right = best
+            tree.splits[n] = (f, b)
+            for child, (g, h) in ((2 * n + 1, left), (2 * n + 2, right)):
+                totals[child] = (g, h)
+                if level == depth - 1:
+                    tree.values[child] = g / (h + l2)
+                else:
+                    new_frontier.append(child)
+        frontier = new_frontier
+    for n in frontier:
+        g, h = totals[n]
+        tree.values[n] = g / (h + l2)
+    return tree

@@ -17,6 +17,7 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.ml import hist_trees
 from tessera.session import cut_lineage
 
 MAX_DEPTH = 30
@@ -47,36 +48,35 @@ def random_forest(train: DataFrame, test: DataFrame, features: list[str], label:
 
 def boosting(train: DataFrame, test: DataFrame, features: list[str], label: str, rounds: int = 100,
              depth: int = 3, rate: float = 0.1, base: float | None = None, l2: float = 0.0,
-             seed: int = 42) -> DataFrame:
+             max_bins: int = 256) -> DataFrame:
     """Gradient boosting under squared loss.  Starts from ``base`` (the training label mean when
-    None); each round fits a depth-``depth`` regression tree to the current residuals and adds
-    ``rate`` times its output.  With ``l2`` > 0 each leaf's value is recomputed as
-    sum(residual) / (rows + l2), the second-order leaf weight with an L2 penalty (split choice
-    stays the tree's variance reduction).  Returns ``test`` with ``prediction``."""
+    None); each round grows a depth-``depth`` histogram tree on the current residuals (split gain
+    and leaf values with L2 penalty ``l2``) and adds ``rate`` times its output.  Three aggregations
+    per round; lineage is cut every few rounds.  Returns ``test`` with ``prediction``."""
     y = F.col(label).cast("double")
     if base is None:
         base = train.agg(F.avg(y)).first()[0]
-    tr = cut_lineage(assemble(train, features).withColumn("_f", F.lit(float(base))))
-    te = cut_lineage(assemble(test, features).withColumn("_f", F.lit(float(base))))
+    bins = hist_trees.fit_bins(train, features, max_bins)
+    tr = cut_lineage(bins.apply(train.select("row_no", label, *features)).withColumn("_f", F.lit(float(base))))
+    te = bins.apply(test).withColumn("_f", F.lit(float(base)))
+    cached = None
     for m in range(rounds):
-        tr = tr.withColumn("_r", y - F.col("_f"))
-        dt = DecisionTreeRegressor(featuresCol="features", labelCol="_r", maxDepth=depth, maxBins=MAX_BINS,
-                                   seed=seed + m, predictionCol="_p", leafCol="_leaf" if l2 else "")
-        model = dt.fit(tr)
-        tr = model.transform(tr)
-        te = model.transform(te)
-        if l2:
-            leaves = {r["_leaf"]: r["v"] for r in tr.groupBy("_leaf").agg(
-                (F.sum("_r") / (F.count(F.lit(1)) + F.lit(l2))).alias("v")).collect()}
-            lookup = F.create_map(*[x for k, v in leaves.items() for x in (F.lit(k), F.lit(float(v)))])
-            step_tr, step_te = F.element_at(lookup, F.col("_leaf")), F.element_at(lookup, F.col("_leaf"))
-        else:
-            step_tr, step_te = F.col("_p"), F.col("_p")
-        tr = tr.withColumn("_f", F.col("_f") + F.lit(rate) * step_tr).drop("_p", "_leaf", "_r")
-        te = te.withColumn("_f", F.col("_f") + F.lit(rate) * step_te).drop("_p", "_leaf")
+        tree = hist_trees.grow(tr, bins, y - F.col("_f"), depth=depth, l2=l2)
+        step = F.expr(f"{rate!r} * ({tree.sql(bins.columns)})")
+        tr = tr.withColumn("_f", F.col("_f") + step)
+        te = te.withColumn("_f", F.col("_f") + step)
         if (m + 1) % CHECKPOINT_EVERY == 0:
             tr, te = cut_lineage(tr), cut_lineage(te)
-    return te.withColumn("prediction", F.col("_f")).drop("_f", "features")
+        else:
+            # keep the plan shallow between checkpoints; a lost block is recomputed from the last one
+            tr = tr.persist()
+        if cached is not None:
+            cached.unpersist()
+        cached = tr
+    out = cut_lineage(te.withColumn("prediction", F.col("_f")).drop("_f", *bins.columns))
+    if cached is not None:
+        cached.unpersist()
+    return out
 
 
 def weighted_median(preds: list[Column], weights: list[float]) -> Column:
@@ -95,48 +95,39 @@ def weighted_median(preds: list[Column], weights: list[float]) -> Column:
 
 
 def adaboost_r2(train: DataFrame, test: DataFrame, features: list[str], label: str, rounds: int = 50,
-                depth: int = 3, rate: float = 1.0, seed: int = 42) -> DataFrame:
-    """AdaBoost.R2 (Drucker 1997) with linear loss: each round fits a depth-``depth`` tree on
-    the training rows weighted by ``_w`` (reweighting, not resampling), scores its weighted
-    average loss, and lowers the weights of rows it fits well.  The prediction is the weighted
-    median of the trees' outputs.  Returns ``test`` with ``prediction``."""
+                depth: int = 3, rate: float = 1.0, max_bins: int = 256) -> DataFrame:
+    """AdaBoost.R2 (Drucker 1997) with linear loss: each round grows a depth-``depth`` tree on the
+    training rows weighted by ``_w`` (reweighting, not resampling), scores its weighted average
+    loss, and lowers the weights of rows it fits well.  The prediction is the weighted median of
+    the trees' outputs.  Returns ``test`` with ``prediction``."""
     y = F.col(label).cast("double")
+    bins = hist_trees.fit_bins(train, features, max_bins)
     n = train.count()
-    tr = cut_lineage(assemble(train, features).withColumn("_w", F.lit(1.0 / n)))
-    te = cut_lineage(assemble(test, features))
-    preds, weights, names = [], [], []
+    tr = cut_lineage(bins.apply(train.select("row_no", label, *features)).withColumn("_w", F.lit(1.0 / n)))
+    te = bins.apply(test)
+    names, weights = [], []
     for m in range(rounds):
-        dt = DecisionTreeRegressor(featuresCol="features", labelCol=label, weightCol="_w", maxDepth=depth,
-                                   maxBins=MAX_BINS, seed=seed + m, predictionCol="_p")
-        model = dt.fit(tr)
-        scored = model.transform(tr).withColumn("_e", F.abs(F.col("_p") - y))
-        agg = scored.agg(F.max("_e").alias("d"), F.sum("_w").alias("sw")).first()
-        d, sw = agg["d"], agg["sw"]
-        if d == 0:
-            te = model.transform(te).withColumnRenamed("_p", f"_p{m}")
-            preds.append(F.col(f"_p{m}"))
-            names.append(f"_p{m}")
-            weights.append(1.0)
-            break
-        loss = scored.agg(F.sum(F.col("_w") * F.col("_e") / F.lit(d)).alias("l")).first()["l"] / sw
-        if loss >= 0.5:
-            if not preds:
-                te = model.transform(te).withColumnRenamed("_p", f"_p{m}")
-                preds.append(F.col(f"_p{m}"))
+        tree = hist_trees.grow(tr, bins, y, weight=F.col("_w"), depth=depth, min_child_weight=0.0)
+        pred = tree.expr(bins.columns)
+        err = F.abs(pred - y)
+        agg = tr.agg(F.max(err).alias("d"), F.sum("_w").alias("sw"), F.sum(F.col("_w") * err).alias("we")).first()
+        d, sw, we = agg["d"], agg["sw"], agg["we"]
+        loss = 0.0 if d == 0 else we / (d * sw)
+        if d == 0 or loss >= 0.5:
+            if d == 0 or not names:  # a perfect first fit, or the only one, is kept with weight 1
+                te = te.withColumn(f"_p{m}", pred)
                 names.append(f"_p{m}")
                 weights.append(1.0)
             break
         beta = loss / (1.0 - loss)
         weights.append(rate * math.log(1.0 / beta))
-        te = model.transform(te).withColumnRenamed("_p", f"_p{m}")
-        preds.append(F.col(f"_p{m}"))
+        te = te.withColumn(f"_p{m}", pred)
         names.append(f"_p{m}")
-        new_w = F.col("_w") * F.pow(F.lit(beta), (F.lit(1.0) - F.col("_e") / F.lit(d)) * F.lit(rate))
-        tr = scored.withColumn("_w", new_w).drop("_p", "_e")
+        tr = tr.withColumn("_w", F.col("_w") * F.pow(F.lit(beta), (F.lit(1.0) - err / F.lit(d)) * F.lit(rate)))
         if (m + 1) % CHECKPOINT_EVERY == 0:
             tr, te = cut_lineage(tr), cut_lineage(te)
-    out = te.withColumn("prediction", weighted_median(preds, weights))
-    return out.drop("features", *names)
+    out = te.withColumn("prediction", weighted_median([F.col(c) for c in names], weights))
+    return out.drop(*names, *bins.columns)
 
 
 def random_threshold_trees(train: DataFrame, test: DataFrame, features: list[str], label: str, trees: int = 10,

@@ -2,9 +2,9 @@
 
 Features are cut into at most ``max_bins`` quantile bins once.  Growing one level is one
 aggregation: every row adds its (weighted) target and weight to the bin of each feature in its
-current node, ``groupBy(node, feature, bin)`` sums them with map-side partial aggregation, and the
-driver receives at most nodes x features x bins sums -- a bound that does not grow with the data.
-The driver picks each node's best split from cumulative sums; the fitted tree is a native
+current node, and ``groupBy(node, feature, bin)`` sums them with map-side partial aggregation.
+Each node's best split is then picked on the executors from cumulative sums, and one row per
+node reaches the driver; the fitted tree is a native
 ``CASE`` expression over the bin columns, so applying it stays inside whole-stage code generation.
 
 Split gain is the second-order gain with an L2 penalty ``l2`` on leaf values,
@@ -21,6 +21,7 @@ import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 @dataclass
@@ -74,58 +75,120 @@ class Tree:
 def grow(df: DataFrame, bins: Bins, target: Column, weight: Column | None = None, depth: int = 3,
          l2: float = 0.0, min_child_weight: float = 1.0) -> Tree:
     """Fit one tree of at most ``depth`` levels to ``target`` (weighted by ``weight``)."""
+    return grow_many(df.withColumn("_grp", F.lit(0)), bins, target, weight, [0], depth, l2, min_child_weight)[0]
+
+
+def node_sql_many(trees: dict, bin_cols: list[str]) -> str:
+    """Current node id of each row under its own group's tree (column ``_grp``)."""
+    if len(trees) == 1:
+        return next(iter(trees.values())).node_sql(bin_cols)
+    return "CASE _grp " + " ".join(f"WHEN {g} THEN {t.node_sql(bin_cols)}" for g, t in trees.items()) + " END"
+
+
+def value_sql_many(trees: dict, bin_cols: list[str]) -> str:
+    """Output of each row's own group's tree."""
+    if len(trees) == 1:
+        return next(iter(trees.values())).sql(bin_cols)
+    return "CASE _grp " + " ".join(f"WHEN {g} THEN {t.sql(bin_cols)}" for g, t in trees.items()) + " END"
+
+
+# Histograms up to this many (group, node, feature, bin) cells are ranked on the driver; larger
+# ones on the executors, so the driver never receives more than this many rows per level.
+LOCAL_SPLIT_CELLS = 20_000
+
+
+def _best_splits_local(hist: DataFrame, l2: float, min_child_weight: float) -> list:
+    """The same choice as ``best_splits``, made on the driver from a small collected histogram."""
+    by_node: dict = {}
+    for r in hist.collect():
+        by_node.setdefault((r["_grp"], r["_n"]), {}).setdefault(r["f"], []).append((r["b"], r["g"], r["h"]))
+    out = []
+    for (g, n), feats in by_node.items():
+        first = feats[min(feats)]
+        G, H = sum(x[1] for x in first), sum(x[2] for x in first)
+        best = None
+        for f in sorted(feats):
+            gl = hl = 0.0
+            for b, gb, hb in sorted(feats[f]):
+                gl, hl = gl + gb, hl + hb
+                gr, hr = G - gl, H - hl
+                if hl <= 0 or hr <= 0 or hl < min_child_weight or hr < min_child_weight:
+                    continue
+                parent = G * G / (H + l2)
+                gain = gl * gl / (hl + l2) + gr * gr / (hr + l2) - parent
+                if gain > 1e-12 * max(1.0, abs(parent)) and (best is None or gain > best[0]):
+                    best = (gain, {"f": f, "b": b, "gl": gl, "hl": hl})
+        out.append({"_grp": g, "_n": n, "G": G, "H": H, "gain": best[0] if best else None,
+                    "best": best[1] if best else None})
+    return out
+
+
+def best_splits(hist: DataFrame, l2: float, min_child_weight: float) -> list:
+    """Per (group, node): its totals and best split, chosen on the executors.  Cumulative sums
+    over the bins of each feature give every candidate's left and right sums; the gain ranks them
+    (ties: lower feature, then lower bin).  One row per node reaches the driver."""
+    keys = ["_grp", "_n", "f"]
+    upto = Window.partitionBy(*keys).orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    c = (hist.withColumn("gl", F.sum("g").over(upto)).withColumn("hl", F.sum("h").over(upto))
+         .withColumn("G", F.sum("g").over(whole)).withColumn("H", F.sum("h").over(whole)))
+    gr, hr = F.col("G") - F.col("gl"), F.col("H") - F.col("hl")
+    parent = F.col("G") * F.col("G") / (F.col("H") + l2)
+    gain = F.col("gl") * F.col("gl") / (F.col("hl") + l2) + gr * gr / (hr + l2) - parent
+    valid = ((F.col("hl") > 0) & (hr > 0) & (F.col("hl") >= min_child_weight) & (hr >= min_child_weight)
+             & (gain > F.lit(1e-12) * F.greatest(F.lit(1.0), F.abs(parent))))
+    cand = c.withColumn("gain", F.when(valid, gain))
+    best = F.max_by(F.struct("f", "b", "gl", "hl"), F.struct(F.col("gain"), -F.col("f"), -F.col("b")))
+    return (cand.groupBy("_grp", "_n").agg(
+        F.max_by("G", -F.col("f")).alias("G"), F.max_by("H", -F.col("f")).alias("H"),
+        F.max("gain").alias("gain"), best.alias("best")).collect())
+
+
+def grow_many(df: DataFrame, bins: Bins, target: Column, weight: Column | None, groups: list[int],
+              depth: int = 3, l2: float = 0.0, min_child_weight: float = 1.0) -> dict:
+    """One tree per value of the integer column ``_grp`` (folds, resamples), all grown in the same
+    aggregations: the histogram is keyed by (group, node, feature, bin)."""
     w = weight if weight is not None else F.lit(1.0)
     cols = bins.columns
-    base = df.select(*cols, (w * target).alias("_g"), w.alias("_h"))
-    tree = Tree()
-    frontier = [0]
+    base = df.select("_grp", *cols, (w * target).alias("_g"), w.alias("_h"))
+    trees = {g: Tree() for g in groups}
+    frontier = {(g, 0) for g in groups}
     totals = {}
     bins_sql = "explode(array(" + ", ".join(
         f"named_struct('f', {i}, 'b', CAST({c} AS INT))" for i, c in enumerate(cols)) + ")) AS e"
     for level in range(depth):
         if not frontier:
             break
-        node_sql = tree.node_sql(cols)
-        exploded = base.selectExpr(f"{node_sql} AS _n", "_g", "_h", bins_sql)
-        hist = (exploded.where(f"_n IN ({', '.join(map(str, frontier))})")
-                .groupBy("_n", "e.f", "e.b").agg(F.sum("_g").alias("g"), F.sum("_h").alias("h")).collect())
-        by_node: dict = {}
-        for r in hist:
-            by_node.setdefault(r["_n"], {}).setdefault(r["f"], []).append((r["b"], r["g"], r["h"]))
-        new_frontier = []
-        for n in frontier:
-            feats = by_node.get(n)
-            if not feats:
+        active = sorted({g for g, _ in frontier})
+        exploded = base.where(F.col("_grp").isin(active)).selectExpr(
+            "_grp", f"{node_sql_many({g: trees[g] for g in active}, cols)} AS _n", "_g", "_h", bins_sql)
+        hist = exploded.groupBy("_grp", "_n", F.col("e.f").alias("f"), F.col("e.b").alias("b")).agg(
+            F.sum("_g").alias("g"), F.sum("_h").alias("h"))
+        cells = len(frontier) * len(cols) * max(len(sp) - 1 for sp in bins.splits)
+        choose = _best_splits_local if cells <= LOCAL_SPLIT_CELLS else best_splits
+        found = {(r["_grp"], r["_n"]): r for r in choose(hist, l2, min_child_weight)
+                 if (r["_grp"], r["_n"]) in frontier}
+        new_frontier = set()
+        for g, n in sorted(frontier):
+            tree = trees[g]
+            r = found.get((g, n))
+            if r is None:
                 tree.values[n] = 0.0
                 continue
-            first = next(iter(feats.values()))
-            G, H = sum(x[1] for x in first), sum(x[2] for x in first)
-            totals[n] = (G, H)
-            best = None
-            for f in sorted(feats):
-                rows = sorted(feats[f])
-                gl = hl = 0.0
-                for b, g, h in rows[:-1]:
-                    gl, hl = gl + g, hl + h
-                    gr, hr = G - gl, H - hl
-                    if hl <= 0 or hr <= 0 or hl < min_child_weight or hr < min_child_weight:
-                        continue
-                    gain = gl * gl / (hl + l2) + gr * gr / (hr + l2) - G * G / (H + l2)
-                    if gain > 1e-12 * max(1.0, abs(G * G / (H + l2))) and (best is None or gain > best[0]):
-                        best = (gain, f, b, (gl, hl), (gr, hr))
-            if best is None:
+            G, H = r["G"], r["H"]
+            if r["gain"] is None:
                 tree.values[n] = G / (H + l2) if H + l2 > 0 else 0.0
                 continue
-            _, f, b, left, right = best
+            f, b, gl, hl = r["best"]["f"], r["best"]["b"], r["best"]["gl"], r["best"]["hl"]
             tree.splits[n] = (f, b)
-            for child, (g, h) in ((2 * n + 1, left), (2 * n + 2, right)):
-                totals[child] = (g, h)
+            for child, (cg, ch) in ((2 * n + 1, (gl, hl)), (2 * n + 2, (G - gl, H - hl))):
+                totals[(g, child)] = (cg, ch)
                 if level == depth - 1:
-                    tree.values[child] = g / (h + l2)
+                    tree.values[child] = cg / (ch + l2)
                 else:
-                    new_frontier.append(child)
+                    new_frontier.add((g, child))
         frontier = new_frontier
-    for n in frontier:
-        g, h = totals[n]
-        tree.values[n] = g / (h + l2)
-    return tree
+    for g, n in frontier:
+        cg, ch = totals[(g, n)]
+        trees[g].values[n] = cg / (ch + l2)
+    return trees

@@ -53,16 +53,30 @@ def boosting(train: DataFrame, test: DataFrame, features: list[str], label: str,
     None); each round grows a depth-``depth`` histogram tree on the current residuals (split gain
     and leaf values with L2 penalty ``l2``) and adds ``rate`` times its output.  Three aggregations
     per round; lineage is cut every few rounds.  Returns ``test`` with ``prediction``."""
+    out = boosting_many(train.withColumn("_grp", F.lit(0)), test.withColumn("_grp", F.lit(0)), features, label,
+                        [0], rounds, depth, rate, base, l2, max_bins)
+    return out.drop("_grp")
+
+
+def boosting_many(train: DataFrame, test: DataFrame, features: list[str], label: str, groups: list[int],
+                  rounds: int = 100, depth: int = 3, rate: float = 0.1, base: float | None = None,
+                  l2: float = 0.0, max_bins: int = 256) -> DataFrame:
+    """``boosting`` for several models at once, one per value of ``_grp`` (a training row appears
+    once per model it trains, a scored row once per model that scores it).  All models' trees of
+    a round come from the same three aggregations."""
     y = F.col(label).cast("double")
     if base is None:
-        base = train.agg(F.avg(y)).first()[0]
+        means = {r["_grp"]: r["m"] for r in train.groupBy("_grp").agg(F.avg(y).alias("m")).collect()}
+    else:
+        means = {g: base for g in groups}
+    start = F.expr("CASE _grp " + " ".join(f"WHEN {g} THEN CAST({float(means[g])!r} AS DOUBLE)" for g in groups) + " END")
     bins = hist_trees.fit_bins(train, features, max_bins)
-    tr = cut_lineage(bins.apply(train.select("row_no", label, *features)).withColumn("_f", F.lit(float(base))))
-    te = bins.apply(test).withColumn("_f", F.lit(float(base)))
+    tr = cut_lineage(bins.apply(train.select("_grp", "row_no", label, *features)).withColumn("_f", start))
+    te = bins.apply(test).withColumn("_f", start)
     cached = None
     for m in range(rounds):
-        tree = hist_trees.grow(tr, bins, y - F.col("_f"), depth=depth, l2=l2)
-        step = F.expr(f"{rate!r} * ({tree.sql(bins.columns)})")
+        trees = hist_trees.grow_many(tr, bins, y - F.col("_f"), None, groups, depth=depth, l2=l2)
+        step = F.expr(f"{rate!r} * ({hist_trees.value_sql_many(trees, bins.columns)})")
         tr = tr.withColumn("_f", F.col("_f") + step)
         te = te.withColumn("_f", F.col("_f") + step)
         if (m + 1) % CHECKPOINT_EVERY == 0:
@@ -79,16 +93,19 @@ def boosting(train: DataFrame, test: DataFrame, features: list[str], label: str,
     return out
 
 
-def weighted_median(preds: list[Column], weights: list[float]) -> Column:
+def weighted_median(preds: list[Column], weights: list[Column]) -> Column:
     """Per row, the smallest prediction whose cumulative estimator weight reaches half the total
-    (AdaBoost.R2's combination), from native array functions."""
-    total = float(sum(weights))
-    arr = F.array_sort(F.array(*[F.struct(p.alias("p"), F.lit(float(w)).alias("w")) for p, w in zip(preds, weights)]))
+    weight (AdaBoost.R2's combination), from native array functions; null predictions (models
+    that had stopped) are left out."""
+    arr = F.filter(F.array(*[F.struct(p.alias("p"), w.cast("double").alias("w")) for p, w in zip(preds, weights)]),
+                   lambda e: e["p"].isNotNull())
+    arr = F.array_sort(arr)
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, e: acc + e["w"])
     init = F.struct(F.lit(0.0).alias("cum"), F.lit(None).cast("double").alias("med"))
 
     def step(acc, e):
         cum = acc["cum"] + e["w"]
-        med = F.when(acc["med"].isNull() & (cum >= F.lit(0.5 * total)), e["p"]).otherwise(acc["med"])
+        med = F.when(acc["med"].isNull() & (cum >= total * 0.5), e["p"]).otherwise(acc["med"])
         return F.struct(cum.alias("cum"), med.alias("med"))
 
     return F.aggregate(arr, init, step)["med"]
@@ -100,34 +117,63 @@ def adaboost_r2(train: DataFrame, test: DataFrame, features: list[str], label: s
     training rows weighted by ``_w`` (reweighting, not resampling), scores its weighted average
     loss, and lowers the weights of rows it fits well.  The prediction is the weighted median of
     the trees' outputs.  Returns ``test`` with ``prediction``."""
+    out = adaboost_many(train.withColumn("_grp", F.lit(0)), test.withColumn("_grp", F.lit(0)), features, label,
+                        [0], rounds, depth, rate, max_bins)
+    return out.drop("_grp")
+
+
+def _by_group(values: dict, default="NULL") -> Column:
+    return F.expr("CASE _grp " + " ".join(f"WHEN {g} THEN CAST({float(v)!r} AS DOUBLE)" for g, v in values.items())
+                  + f" ELSE {default} END")
+
+
+def adaboost_many(train: DataFrame, test: DataFrame, features: list[str], label: str, groups: list[int],
+                  rounds: int = 50, depth: int = 3, rate: float = 1.0, max_bins: int = 256) -> DataFrame:
+    """``adaboost_r2`` for several models at once, one per value of ``_grp``; each model keeps its
+    own row weights, losses and stopping round, and all models share each round's aggregations."""
     y = F.col(label).cast("double")
     bins = hist_trees.fit_bins(train, features, max_bins)
-    n = train.count()
-    tr = cut_lineage(bins.apply(train.select("row_no", label, *features)).withColumn("_w", F.lit(1.0 / n)))
+    sizes = {r["_grp"]: r["n"] for r in train.groupBy("_grp").agg(F.count(F.lit(1)).alias("n")).collect()}
+    tr = cut_lineage(bins.apply(train.select("_grp", "row_no", label, *features))
+                     .withColumn("_w", F.lit(1.0) / _by_group(sizes)))
     te = bins.apply(test)
-    names, weights = [], []
+    active = list(groups)
+    names, weight_cols = [], []
     for m in range(rounds):
-        tree = hist_trees.grow(tr, bins, y, weight=F.col("_w"), depth=depth, min_child_weight=0.0)
-        pred = tree.expr(bins.columns)
-        err = F.abs(pred - y)
-        agg = tr.agg(F.max(err).alias("d"), F.sum("_w").alias("sw"), F.sum(F.col("_w") * err).alias("we")).first()
-        d, sw, we = agg["d"], agg["sw"], agg["we"]
-        loss = 0.0 if d == 0 else we / (d * sw)
-        if d == 0 or loss >= 0.5:
-            if d == 0 or not names:  # a perfect first fit, or the only one, is kept with weight 1
-                te = te.withColumn(f"_p{m}", pred)
-                names.append(f"_p{m}")
-                weights.append(1.0)
+        if not active:
             break
-        beta = loss / (1.0 - loss)
-        weights.append(rate * math.log(1.0 / beta))
-        te = te.withColumn(f"_p{m}", pred)
-        names.append(f"_p{m}")
-        tr = tr.withColumn("_w", F.col("_w") * F.pow(F.lit(beta), (F.lit(1.0) - err / F.lit(d)) * F.lit(rate)))
+        trees = hist_trees.grow_many(tr, bins, y, F.col("_w"), active, depth=depth, min_child_weight=0.0)
+        pred = F.expr(hist_trees.value_sql_many(trees, bins.columns))
+        err = F.abs(pred - y)
+        stats = {r["_grp"]: r for r in tr.where(F.col("_grp").isin(active)).groupBy("_grp").agg(
+            F.max(err).alias("d"), F.sum("_w").alias("sw"), F.sum(F.col("_w") * err).alias("we")).collect()}
+        kept, betas, est_w, still = {}, {}, {}, []
+        for g in active:
+            d, sw, we = stats[g]["d"], stats[g]["sw"], stats[g]["we"]
+            loss = 0.0 if d == 0 else we / (d * sw)
+            if d == 0 or loss >= 0.5:
+                if d == 0 or m == 0:  # a perfect fit, or a first fit, is kept with weight 1
+                    kept[g], est_w[g] = trees[g], 1.0
+                continue
+            beta = loss / (1.0 - loss)
+            kept[g], betas[g], est_w[g] = trees[g], beta, rate * math.log(1.0 / beta)
+            still.append(g)
+        if kept:
+            name = f"_p{m}"
+            # models that stopped before this round give null here and drop out of the median
+            te = te.withColumn(name, F.expr("CASE _grp " + " ".join(
+                f"WHEN {g} THEN {t.sql(bins.columns)}" for g, t in kept.items()) + " END"))
+            names.append(name)
+            weight_cols.append(_by_group(est_w))
+        if still:
+            factor = F.pow(_by_group(betas, "1.0"), (F.lit(1.0) - err / _by_group({g: stats[g]["d"] for g in still}, "1.0"))
+                           * F.lit(rate))
+            tr = tr.withColumn("_w", F.when(F.col("_grp").isin(still), F.col("_w") * factor).otherwise(F.col("_w")))
+        active = still
         if (m + 1) % CHECKPOINT_EVERY == 0:
             tr, te = cut_lineage(tr), cut_lineage(te)
-    out = te.withColumn("prediction", weighted_median([F.col(c) for c in names], weights))
-    return out.drop(*names, *bins.columns)
+    out = te.withColumn("prediction", weighted_median([F.col(c) for c in names], weight_cols))
+    return cut_lineage(out.drop(*names, *bins.columns))
 
 
 def random_threshold_trees(train: DataFrame, test: DataFrame, features: list[str], label: str, trees: int = 10,

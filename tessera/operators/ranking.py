@@ -45,6 +45,10 @@ def _number_partition(group_cols: list[str]):
     return number
 
 
+def _sort_key(v):
+    return (v is None, v)
+
+
 def row_position(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
                  name: str = "pos", num_partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the 1-based position of each row ordered by ``order_cols`` (which must make
@@ -59,10 +63,20 @@ def row_position(df: DataFrame, order_cols: list[str], group_cols: list[str] | N
     out_schema = T.StructType(parted.schema.fields + [T.StructField("_local", T.LongType(), False)])
     local = cut_lineage(parted.mapInPandas(_number_partition(group_cols), out_schema))
     sizes = local.groupBy("_part", *group_cols).agg(F.max("_local").alias("_n"))
-    before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", *group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    if offsets.count() <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
+    # one row per (partition, group): small, so the offsets are summed on the driver
+    size_rows = sizes.limit(MAX_BROADCAST_OFFSETS + 1).collect()
+    if len(size_rows) <= MAX_BROADCAST_OFFSETS:
+        running, offs = {}, []
+        for r in sorted(size_rows, key=lambda r: (tuple(_sort_key(r[g]) for g in group_cols), r["_part"])):
+            g = tuple(r[c] for c in group_cols)
+            offs.append((r["_part"], *g, running.get(g, 0)))
+            running[g] = running.get(g, 0) + r["_n"]
+        schema = T.StructType([T.StructField("_part", T.IntegerType())]
+                              + [sizes.schema[c] for c in group_cols] + [T.StructField("_off", T.LongType())])
+        offsets = F.broadcast(spark.createDataFrame(offs, schema))
+    else:
+        before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = sizes.select("_part", *group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     return (local.join(offsets, ["_part", *group_cols])
             .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
             .drop("_part", "_local", "_off"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.loads import LoadLog
 from tessera.session import fresh_run_dir
-from tessera.sources.json_records import ADMISSION, EXAM, newest_per_key, split_valid
+from tessera.sources.json_records import ADMISSION, EXAM, invalid_lines, newest_per_key, newest_valid
 from tessera.sources.json_schema import infer_schema, schema_rows
 from tessera.sources.sinks import quarantine, sink_documents, sink_parquet
 from tessera.sources.tables import read_table
@@ -24,17 +24,17 @@ def _lines(spark, data_dir, table):
 
 def admission_records(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Valid admission records, newest per student; invalid lines quarantined under ``run_dir``."""
-    records, invalid = split_valid(_lines(spark, data_dir, "admission_json"), ADMISSION)
+    lines = _lines(spark, data_dir, "admission_json")
     if run_dir:
-        quarantine(invalid, run_dir, "admission_json")
-    return newest_per_key(records, ADMISSION)
+        quarantine(invalid_lines(lines, ADMISSION), run_dir, "admission_json")
+    return newest_valid(lines, ADMISSION)
 
 
 def exam_records(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    records, invalid = split_valid(_lines(spark, data_dir, "exam_json"), EXAM)
+    lines = _lines(spark, data_dir, "exam_json")
     if run_dir:
-        quarantine(invalid, run_dir, "exam_json")
-    return newest_per_key(records, EXAM)
+        quarantine(invalid_lines(lines, EXAM), run_dir, "exam_json")
+    return newest_valid(lines, EXAM)
 
 
 def admission_master_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,8 @@ def exam_records_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid line of both files with its reason: malformed, missing_key or bad_key."""
-    _, bad_admissions = split_valid(_lines(spark, data_dir, "admission_json"), ADMISSION)
-    _, bad_exams = split_valid(_lines(spark, data_dir, "exam_json"), EXAM)
-    return bad_admissions.unionByName(bad_exams)
+    return (invalid_lines(_lines(spark, data_dir, "admission_json"), ADMISSION)
+            .unionByName(invalid_lines(_lines(spark, data_dir, "exam_json"), EXAM)))
 
 
 def admission_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +90,8 @@ class AdmissionMasterMerge:
         return last["path"] if last else None
 
     def merge(self, lines: DataFrame, batch_name: str) -> None:
-        records, invalid = split_valid(lines, ADMISSION)
-        quarantine(invalid.withColumn("batch", F.lit(batch_name)), self.root, "admission_json")
-        incoming = newest_per_key(records, ADMISSION, keep_line=True)
+        quarantine(invalid_lines(lines, ADMISSION).withColumn("batch", F.lit(batch_name)), self.root, "admission_json")
+        incoming = newest_valid(lines, ADMISSION, keep_line=True)
         current = self.current_path()
         if current:
             incoming = incoming.unionByName(self.spark.read.parquet(current))

@@ -116,6 +116,25 @@ def newest_per_key(records: DataFrame, spec: RecordSpec, keep_line: bool = False
     return records.groupBy(spec.key).agg(best.alias("_best")).select(spec.key, "_best.*")
 
 
+def newest_valid(lines: DataFrame, spec: RecordSpec, line_col: str = "line", keep_line: bool = False) -> DataFrame:
+    """``newest_per_key`` over the valid records of raw lines, in one aggregation.  Invalid lines
+    take part with a null ordering value, which ``max_by`` skips, and keys left without a valid
+    record are dropped after the aggregation; each line is therefore parsed once (a filter before
+    the aggregation would be pushed into the scan and parse every line a second time)."""
+    parsed = parse_objects(lines, line_col).select(
+        *spec.select(), F.col(line_col).alias("_line"), validation_reason(spec).alias("_reason"))
+    value_cols = [name for name, _ in spec.columns if name != spec.key] + (["_line"] if keep_line else [])
+    order = F.when(F.col("_reason").isNull(),
+                   F.struct(F.col(spec.newest_by).isNotNull(), F.col(spec.newest_by), F.col("_line")))
+    return (parsed.groupBy(spec.key).agg(F.max_by(F.struct(*value_cols), order).alias("_best"))
+            .where(F.col("_best").isNotNull()).select(spec.key, "_best.*"))
+
+
+def invalid_lines(lines: DataFrame, spec: RecordSpec, line_col: str = "line") -> DataFrame:
+    """``source, line, reason`` for every line that is not a valid record."""
+    return split_valid(lines, spec, line_col)[1]
+
+
 ADMISSION = RecordSpec(
     source="admission_json", key="student_id", key_fields=("student_id",), newest_by="updated_at",
     columns=(("student_id", lambda: integer("student_id")), ("name", lambda: text("name")),

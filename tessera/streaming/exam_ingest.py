@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.loads import overwrite_partition
-from tessera.sources.json_records import EXAM, newest_per_key, split_valid
+from tessera.sources.json_records import EXAM, invalid_lines, newest_per_key, newest_valid
 
 LINE_SCHEMA = "line string"
 
@@ -25,11 +25,11 @@ def start_exam_ingest(spark: SparkSession, source_glob: str, checkpoint: str, ta
     lines = reader.parquet(source_glob)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        records, invalid = split_valid(batch, EXAM)
         # the deciding line is kept: records of later batches are compared on it too
-        newest = newest_per_key(records, EXAM, keep_line=True)
+        newest = newest_valid(batch, EXAM, keep_line=True)
         overwrite_partition(newest.withColumn("batch_id", F.lit(batch_id)), target, "batch_id")
-        overwrite_partition(invalid.withColumn("batch_id", F.lit(batch_id)), quarantine_path, "batch_id")
+        overwrite_partition(invalid_lines(batch, EXAM).withColumn("batch_id", F.lit(batch_id)),
+                            quarantine_path, "batch_id")
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

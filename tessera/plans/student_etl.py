@@ -70,8 +70,11 @@ def student_exam_etl(spark: SparkSession, data_dir: str, document_uri: str | Non
     exams = exam_records(spark, data_dir, run)
     joined = exams.join(master, "student_id", "inner").select(
         "exam_id", "student_id", "subject", "score", "taken_at", "attempt", "name", "program", "city")
-    sink_documents(joined, document_uri or f"{run}/documents", DOCUMENT_DATABASE, DOCUMENT_COLLECTION, "exam_id")
-    return joined
+    # the joined rows are staged once; publishing and the returned frame both read the stage
+    sink_parquet(joined, f"{run}/exam_results")
+    staged = spark.read.parquet(f"{run}/exam_results")
+    sink_documents(staged, document_uri or f"{run}/documents", DOCUMENT_DATABASE, DOCUMENT_COLLECTION, "exam_id")
+    return staged
 
 
 class AdmissionMasterMerge:

@@ -110,3 +110,15 @@ def test_configured_incremental_equals_plain(spark, tiny):
 
 def test_decode_all_rows_matches_sql(spark, tiny):
     assert rows_of(plans.cell_decode(spark, tiny)) == sql_rows(duck(tiny), plans.CELL_DECODE_SQL)
+
+
+def test_cell_time_text_is_utc_in_any_session_zone(spark):
+    from tessera.functions.time import format_cell_time, parse_cell_time
+    df = spark.createDataFrame([(1472135222001,)], "ts long")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = df.select(format_cell_time(F.col("ts")).alias("s")).select(
+            "s", parse_cell_time(F.col("s")).alias("back")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.s == "2016-08-25 14:27:02:001" and row.back == 1472135222001

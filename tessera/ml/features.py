@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import md5_rank_key
+from tessera.functions.numeric import md5_rank_key, recode
 from tessera.operators.ranking import row_position
 from tessera.session import cut_lineage
 
@@ -36,8 +36,7 @@ def applicant_features(applicants: DataFrame) -> DataFrame:
     """``row_no``, the three category codes, ``age``, ``annual_salary`` and the 0/1 ``label``."""
     codes = cut_lineage(category_codes(applicants, list(CATEGORICAL)))
     out = applicants.select("row_no", "customer_name", "age", "occupation", "company_category", "annual_salary",
-                            F.when(F.col("can_buy_paid") == "Yes", 1).when(F.col("can_buy_paid") == "No", 0)
-                            .cast("int").alias(LABEL))
+                            recode(F.col("can_buy_paid"), LABEL_CODES).cast("int").alias(LABEL))
     for col, code_col in CATEGORICAL.items():
         lookup = codes.where(F.col("column") == col).select(F.col("value").alias(col), F.col("code").alias(code_col))
         out = out.join(lookup, col, "left")

@@ -3,8 +3,6 @@ from one-pass sufficient statistics, cross-validation and learning curves."""
 
 from __future__ import annotations
 
-import json
-import logging
 import math
 
 import numpy as np
@@ -15,10 +13,9 @@ from tessera.functions.numeric import round_half_away
 from tessera.ml import features as feat
 from tessera.ml import linear
 from tessera.session import cut_lineage, fresh_run_dir
+from tessera.sources.sinks import write_report
 from tessera.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 FEATURES = feat.FEATURES
 LABEL = feat.LABEL
 RIDGE_ALPHAS = [100.0, 10.0, 1.0, 0.01]
@@ -33,10 +30,7 @@ CURVE_ALPHA = 10.0
 
 def report(spark: SparkSession, job: str, values: dict) -> None:
     """Log side results and keep them as a one-line JSON report in the job's run folder."""
-    text = json.dumps(values, default=float)
-    log.info("%s %s", job, text)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite") \
-        .text(f"{fresh_run_dir(spark, job)}/report")
+    write_report(spark, f"{fresh_run_dir(spark, job)}/report", job, values)
 
 
 def features_table(spark: SparkSession, data_dir: str) -> DataFrame:

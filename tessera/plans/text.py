@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-import json
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as ops
 from tessera.session import fresh_run_dir
-from tessera.sources.sinks import sink_key_value_text
+from tessera.sources.sinks import sink_key_value_text, write_report
 from tessera.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 SEARCH_NEEDLE = "Spark"
 
 # Reference SQL (DuckDB).  Whitespace tokens: runs of characters other than space, tab, LF, CR, FF.
@@ -78,7 +73,5 @@ def text_line_search(spark: SparkSession, data_dir: str, needle: str = SEARCH_NE
     stats = ops.line_stats(lines, needle).first()
     summary = {"total_lines": stats["total_lines"], "matching_lines": stats["matching_lines"],
                "first_line": stats["first"].asDict() if stats["first"] else None}
-    log.info("text_line_search %s", json.dumps(summary))
-    spark.createDataFrame([(json.dumps(summary),)], "summary string").write.mode("overwrite") \
-        .text(f"{fresh_run_dir(spark, 'text_line_search')}/summary")
+    write_report(spark, f"{fresh_run_dir(spark, 'text_line_search')}/summary", "text_line_search", summary)
     return ops.filter_contains(lines, needle)

@@ -4,20 +4,18 @@ load, and the scans they are built from."""
 
 from __future__ import annotations
 
-import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.binary import utf8_text
 from tessera.functions.time import parse_cell_time_literal
 from tessera.operators import cells as cell_ops
 from tessera.operators.loads import LoadLog, overwrite_partition
 from tessera.session import cut_lineage, fresh_run_dir
 from tessera.sources import cells as scan
 from tessera.sources.config import HOST_KEY, TABLE_KEY, ConfigError, read_job_config, write_job_config
-from tessera.sources.sinks import Warehouse, quarantine
+from tessera.sources.sinks import Warehouse, quarantine, write_report
 from tessera.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -48,12 +46,6 @@ def _table_resolver(spark: SparkSession, data_dir: str):
     return resolve
 
 
-def _report(spark: SparkSession, run_dir: str, name: str, values: dict) -> None:
-    log.info("%s %s", name, json.dumps(values))
-    spark.createDataFrame([(json.dumps(values),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(f"{run_dir}/reports/{name}")
-
-
 # ---- scans -------------------------------------------------------------------------------------
 
 def cell_newest_versions(spark: SparkSession, data_dir: str, family: str = FAMILY) -> DataFrame:
@@ -149,7 +141,8 @@ def incremental_cell_load_into(cells: DataFrame, warehouse: Warehouse, run_dir:
                                threshold_ms: int, target: str = "employees") -> DataFrame:
     spark = cells.sparkSession
     rows_read = scan.wide_row_count(cells, family).first()
-    _report(spark, run_dir, "incremental_cell_load", {"wide_rows_read": rows_read["row_count"]})
+    write_report(spark, f"{run_dir}/reports/incremental_cell_load", "incremental_cell_load",
+                 {"wide_rows_read": rows_read["row_count"]})
     newest = cut_lineage(incremental_cells(cells, family, threshold_ms))
     quarantine(cell_ops.undecodable(newest), run_dir, target)
     return warehouse.append(cell_ops.decode_cells(newest), target)

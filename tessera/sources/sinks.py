@@ -3,12 +3,16 @@ code runs on a laptop folder and on shared cluster storage."""
 
 from __future__ import annotations
 
+import json
+import logging
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOAD_ID = "load_id"
+log = logging.getLogger(__name__)
 
 
 def sink_parquet(df: DataFrame, path: str) -> None:
@@ -78,7 +82,7 @@ class Warehouse:
         try:
             self.spark.read.parquet(self.path(table)).schema
             return True
-        except Exception:
+        except AnalysisException:
             return False
 
     def read(self, table: str) -> DataFrame:
@@ -90,3 +94,10 @@ def quarantine(df: DataFrame, root: str, name: str) -> str:
     path = f"{root.rstrip('/')}/quarantine/{name}"
     df.write.mode("append").parquet(path)
     return path
+
+
+def write_report(spark: SparkSession, path: str, name: str, values: dict) -> None:
+    """Log a job's side results and keep them as one JSON line at ``path``."""
+    text = json.dumps(values, default=float)
+    log.info("%s %s", name, text)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)

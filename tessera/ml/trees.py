@@ -177,32 +177,36 @@ def adaboost_many(train: DataFrame, test: DataFrame, features: list[str], label:
 
 
 def random_threshold_trees(train: DataFrame, test: DataFrame, features: list[str], label: str, trees: int = 10,
-                           thresholds: int = 32, seed: int = 42) -> DataFrame:
+                           thresholds: int = 32, seed: int = 42, key: str = "row_no",
+                           parallelism: int = 4) -> DataFrame:
     """Extremely randomised trees, approximated: for each tree every feature gets ``thresholds``
     cut points drawn uniformly between its training minimum and maximum, and the tree (all
     training rows, no bootstrap, grown to depth 30) may split only at those cut points, choosing
-    the best of them.  The draw is per tree and feature rather than per node.  The prediction is
-    the trees' mean.  Returns ``test`` with ``prediction``."""
+    the best of them.  The draw is per tree and feature rather than per node.  The trees are fitted
+    concurrently; the prediction is their mean.  Returns ``test`` with ``prediction``."""
+    from concurrent.futures import ThreadPoolExecutor
+
     bounds = train.agg(*[F.min(f).alias(f"lo_{f}") for f in features], *[F.max(f).alias(f"hi_{f}") for f in features]).first()
     rng = np.random.default_rng(seed)
-    tr = cut_lineage(train)
+    cuts = [[np.sort(rng.uniform(float(bounds[f"lo_{f}"]), float(bounds[f"hi_{f}"]), thresholds)) for f in features]
+            for _ in range(trees)]
+    tr = cut_lineage(train.select(key, label, *features))
     te = cut_lineage(test)
-    total = None
-    for t in range(trees):
-        cols = []
-        for f in features:
-            lo, hi = float(bounds[f"lo_{f}"]), float(bounds[f"hi_{f}"])
-            cuts = np.sort(rng.uniform(lo, hi, thresholds))
-            cols.append(sum((F.col(f).cast("double") > F.lit(float(c))).cast("int") for c in cuts).alias(f"_b_{f}"))
-        btr = tr.select("*", *cols)
-        bte = te.select("*", *cols)
-        binned = [f"_b_{f}" for f in features]
+    binned = [f"_b_{f}" for f in features]
+
+    def one(t: int) -> DataFrame:
+        cols = [sum((F.col(f).cast("double") > F.lit(float(c))).cast("int") for c in cuts[t][i]).alias(f"_b_{f}")
+                for i, f in enumerate(features)]
         dt = DecisionTreeRegressor(featuresCol="features", labelCol=label, maxDepth=MAX_DEPTH,
-                                   maxBins=thresholds + 1, minInstancesPerNode=1, seed=seed + t,
-                                   predictionCol=f"_t{t}")
-        model = dt.fit(assemble(btr, binned))
-        te = model.transform(assemble(bte, binned)).drop("features", *binned)
-        total = F.col(f"_t{t}") if total is None else total + F.col(f"_t{t}")
-        if (t + 1) % 5 == 0:
-            te = cut_lineage(te)
-    return te.withColumn("prediction", total / F.lit(float(trees))).drop(*[f"_t{t}" for t in range(trees)])
+                                   maxBins=thresholds + 1, minInstancesPerNode=1, seed=seed + t, predictionCol="_p")
+        model = dt.fit(assemble(tr.select("*", *cols), binned))
+        return cut_lineage(model.transform(assemble(te.select(key, *features).select("*", *cols), binned))
+                           .select(key, "_p"))
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        parts = list(pool.map(one, range(trees)))
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+    mean = allp.groupBy(key).agg(F.avg("_p").alias("prediction"))
+    return te.join(mean, key)

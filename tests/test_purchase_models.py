@@ -5,7 +5,6 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tessera.ml import linear
 from tessera.plans import purchase_models as plans
 from tests.conftest import duck, rows_of, sql_rows
 

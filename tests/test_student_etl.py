@@ -1,9 +1,7 @@
-import json
 import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import student_etl as plans
 from tessera.sources.json_schema import infer_schema, schema_rows

@@ -65,3 +65,14 @@ def test_schema_inference_on_admissions(spark, data_root):
     assert got["student_id"] == "string"  # sometimes a string in the file
     assert got["contact"] == "struct<email:string,phone:string>"
     assert got["subjects"] == "array<string>"
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_schema_inference_agrees_with_spark_json_reader(spark, data_root, tmp_path, where):
+    d = os.path.join(data_root, where)
+    lines = spark.read.parquet(f"{d}/admission_json.parquet")
+    lines.write.text(str(tmp_path / "lines"))
+    inferred = spark.read.json(str(tmp_path / "lines"))
+    want = {f.name: f.dataType.simpleString() for f in inferred.schema.fields if f.name != "_corrupt_record"}
+    got = dict(r for r in (tuple(x) for x in plans.admission_schema_inference(spark, d).collect()))
+    assert got == want

@@ -40,7 +40,9 @@ def _brute_newest(cells, family=b"emp"):
     return newest
 
 
-def test_pivot_and_full_load_brute_force(spark, tiny):
+@pytest.mark.parametrize("where", ["sf0.001", "odd"])
+def test_pivot_and_full_load_brute_force(spark, data_root, where):
+    tiny = os.path.join(data_root, where)
     cells = spark.read.parquet(f"{tiny}/university_cells.parquet").collect()
     newest = _brute_newest(cells)
     quals = plans.EMPLOYEE_QUALIFIERS + ["status"]
@@ -58,7 +60,9 @@ def test_pivot_and_full_load_brute_force(spark, tiny):
     assert sorted(tuple(r) for r in plans.configured_wide_load(spark, tiny).collect()) == full
 
 
-def test_unacknowledged_load_and_rerun(spark, tiny, tmp_path):
+@pytest.mark.parametrize("where", ["sf0.001", "odd"])
+def test_unacknowledged_load_and_rerun(spark, data_root, tmp_path, where):
+    tiny = os.path.join(data_root, where)
     cells = spark.read.parquet(f"{tiny}/university_cells.parquet")
     newest = _brute_newest(cells.collect())
     status = {}

@@ -32,22 +32,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a temporary folder only for local sessions without one."""
+    """The shared checkpoint folder; a new temporary folder only for local sessions without one.
+
+    ``spark.checkpoint.dir`` is fixed when a session starts, so a folder chosen here is kept in the
+    Spark context, where later calls find it.
+    """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if root:
-        if sc.getCheckpointDir() is None:
+        if current is None:
             sc.setCheckpointDir(root)
         return root.rstrip("/")
-    existing = sc.getCheckpointDir()
-    if existing:
-        return existing.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    root = tempfile.mkdtemp(prefix="tessera-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root
+    if current is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-ckpt-"))
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:

@@ -14,8 +14,6 @@ TABLES = ["university_cells", "text_lines", "admission_json", "exam_json", "card
 def spark():
     s = build_session("local[4]", 4)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-test-"))
     s.conf.set("tessera.work.dir", tempfile.mkdtemp(prefix="tessera-work-"))
     yield s
 

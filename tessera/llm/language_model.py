@@ -21,11 +21,11 @@ from ..session import cut_lineage
 from ..sources.tables import read_table
 from .text_arrays import TextBlock, blocks, mix
 
-CLASSES = 256
-SHARED = 32
+CLASSES = 64
+SHARED = 16
 KNOWN_WORDS = 65_536
-HIDDEN = 16
-STEP_WORDS = 8192
+HIDDEN = 8
+STEP_WORDS = 2048
 RATE = 0.1
 WINDOW = (-2, -1, 1, 2)
 _SHAPES = ((len(WINDOW), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
@@ -105,32 +105,36 @@ def windows(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def forward(flat: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and the log-probability of every class."""
+def forward(flat: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hidden values, the exponentials of all classes' logits and their sums."""
     embed, bias, out, out_bias = _views(flat)
-    hidden = np.tanh(sum(embed[k][around[k]] for k in range(len(WINDOW))) + bias)
-    logits = hidden @ out + out_bias
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return hidden, logits
+    hidden = bias + embed[0][around[0]]
+    for k in range(1, len(WINDOW)):
+        hidden += embed[k][around[k]]
+    np.tanh(hidden, out=hidden)
+    odds = hidden @ out
+    odds += out_bias
+    np.minimum(odds, 80, out=odds)
+    np.exp(odds, out=odds)
+    return hidden, odds, odds @ np.ones(CLASSES, np.float32)
 
 
 def train_step(flat: np.ndarray, squares: np.ndarray, around: np.ndarray, target: np.ndarray) -> None:
     """One Adagrad step on a batch of words, in place."""
-    hidden, log_p = forward(flat, around)
-    error = np.exp(log_p)
-    error[np.arange(len(target)), target] -= 1
-    error /= len(target)
+    hidden, error, total = forward(flat, around)
+    error /= (total * len(target))[:, None]
+    error[np.arange(len(target)), target] -= np.float32(1 / len(target))
     gradient = np.zeros_like(flat)
     embed, bias, out, out_bias = _views(gradient)
-    out[:], out_bias[:] = hidden.T @ error, error.sum(axis=0)
+    out[:], out_bias[:] = hidden.T @ error, np.ones(len(target), np.float32) @ error
     back = (error @ _views(flat)[2].T) * (1 - hidden * hidden)
     bias[:] = back.sum(axis=0)
+    columns = np.ascontiguousarray(back.T, np.float64)
     for k in range(len(WINDOW)):
         for h in range(HIDDEN):
-            embed[k, :, h] = np.bincount(around[k], weights=back[:, h], minlength=CLASSES + 1)
+            embed[k, :, h] = np.bincount(around[k], weights=columns[h], minlength=CLASSES + 1)
     squares += gradient * gradient
-    flat -= RATE * gradient / (np.sqrt(squares) + 1e-6)
+    flat -= np.float32(RATE) * gradient / (np.sqrt(squares) + np.float32(1e-6))
 
 
 def _train_task(vocabulary: Vocabulary, start: np.ndarray):
@@ -181,8 +185,8 @@ class WindowModel:
             around, log_p = windows(classes, block.text_of_words()), log_p.copy()
             for low in range(0, len(classes), STEP_WORDS):
                 target = classes[low:low + STEP_WORDS]
-                log_p[low:low + STEP_WORDS] += forward(self.parameters, around[:, low:low + STEP_WORDS])[1][
-                    np.arange(len(target)), target]
+                _, odds, sums = forward(self.parameters, around[:, low:low + STEP_WORDS])
+                log_p[low:low + STEP_WORDS] += np.log(odds[np.arange(len(target)), target] / sums)
             total = np.bincount(block.text_of_words(), weights=log_p, minlength=len(run))
             parts.append(pd.DataFrame({"n_words": block.n_words, "log_likelihood": total}))
         return pd.concat(parts, ignore_index=True)

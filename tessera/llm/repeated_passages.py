@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..session import cut_lineage
 from ..sources.tables import read_table
@@ -31,31 +33,26 @@ _NO_ID = np.iinfo(np.int64).max
 
 
 def _stage_task(batches):
-    """Batches of texts: ids, lengths and the compressed bytes of a few megabytes of documents."""
-    import zstandard
-
-    pack, count, task = zstandard.ZstdCompressor(level=3).compress, 0, TaskContext.get().partitionId() << 32
+    """Batches of a few megabytes of documents, in the order of their ids, each packed into one row."""
+    count, task = 0, TaskContext.get().partitionId() << 32
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False) if not batch.column(0).null_count else np.array(
-            [_NO_ID if i is None else i for i in batch.column(0).to_pylist()], np.int64)
-        ids = ids.astype(np.int64)
+        ids = pc.fill_null(batch.column(0), _NO_ID)
         for start, texts in blocks(batch.column(1).to_pylist()):
-            order = np.argsort(ids[start:start + len(texts)], kind="stable")
-            texts = [texts[i] for i in order]
-            sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+            order = np.argsort(ids.slice(start, len(texts)).to_numpy(), kind="stable")
+            part = batch.slice(start, len(texts)).take(pa.array(order))
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, part.schema, options=options) as writer:
+                writer.write_batch(part)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([task + count]), pa.array([ids[start + order].tobytes()]), pa.array([sizes.tobytes()]),
-                 pa.array([pack(b"".join(texts))], pa.large_binary()).cast(pa.binary()), pa.array([int(sizes.sum())])],
-                ["batch", "ids", "sizes", "texts", "n_bytes"])
+                [pa.array([task + count]), pa.array([out.getvalue().to_pybytes()], pa.binary()),
+                 pa.array([sum(map(len, texts))])], ["batch", "documents", "n_bytes"])
             count += 1
 
 
-def _unstage(ids: bytes, sizes: bytes, texts: bytes) -> tuple[np.ndarray, list[bytes]]:
-    import zstandard
-
-    ends = np.cumsum(np.frombuffer(sizes, np.int64))
-    data = zstandard.ZstdDecompressor().decompress(texts, max_output_size=int(ends[-1]) + 1)
-    return np.frombuffer(ids, np.int64), [data[a:b] for a, b in zip(ends - np.frombuffer(sizes, np.int64), ends)]
+def _unstage(packed: bytes) -> tuple[np.ndarray, list[bytes], pa.RecordBatch]:
+    part = pa.ipc.open_stream(packed).read_next_batch()
+    return pc.fill_null(part.column(0), _NO_ID).to_numpy(), [x or b"" for x in part.column(1).to_pylist()], part
 
 
 class SuffixRuns:
@@ -124,14 +121,14 @@ def _send_task(length: int, parts: int):
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids, texts = _unstage(row["ids"], row["sizes"], row["texts"])
+                ids, texts, _ = _unstage(row["documents"])
                 runs = SuffixRuns(texts, length, parts)
                 order = np.argsort(runs.part, kind="stable")
                 used, at = np.unique(runs.part[order], return_index=True)
                 rows = []
                 for part, chosen in zip(used, np.split(order, at[1:]) if len(used) else []):
                     first = runs.first[chosen]
-                    low = (runs.starts[first] - runs.anchors[first] + runs.reach).astype(np.uint8 if runs.reach < 256 else np.int32)
+                    low = runs.starts[first] - runs.anchors[first] + runs.reach
                     rows.append((int(part), row["batch"], ids[runs.text_of(runs.starts[first])].tobytes(),
                                  low.astype(np.int32).tobytes(), runs.counts[first].astype(np.int32).tobytes(),
                                  runs.contexts(first).tobytes()))
@@ -231,17 +228,17 @@ def _runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
-def _cut_task(length: int, parts: int):
+def _cut_task(length: int, parts: int, whole_characters: bool):
     import zlib
 
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids, texts = _unstage(row["ids"], row["sizes"], row["texts"])
+                ids, texts, source = _unstage(row["documents"])
                 runs = SuffixRuns(texts, length, parts)
                 removed = np.zeros(len(runs.block.data) + 1, np.int64)
                 if len(runs.starts):
-                    marks, base = np.zeros(0, bool), np.zeros(len(runs.first), np.int64)
+                    base = np.zeros(len(runs.first), np.int64)
                     pieces, size = [], 0
                     counts = runs.counts[runs.first]
                     answers = {m["part"]: m["marks"] for m in row["answers"] or ()}
@@ -263,38 +260,47 @@ def _cut_task(length: int, parts: int):
                     np.subtract.at(removed, starts + length, 1)
                 gone = np.cumsum(removed)[:-1] > 0
                 rows = []
-                for doc_id, text, a, b in zip(ids.tolist(), texts, runs.block.starts, runs.block.ends):
+                missing = source.column(1).is_null().to_pylist()
+                for text, null, a, b in zip(texts, missing, runs.block.starts, runs.block.ends):
                     starts, ends = _runs_of(gone[a:b])
-                    kept = text if not len(starts) else b"".join(
-                        text[x:y] for x, y in zip(np.append(0, ends), np.append(starts, len(text))))
-                    rows.append((None if doc_id == _NO_ID else doc_id, len(text), starts, ends, kept))
-                columns = list(zip(*rows))
-                kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                                 ["doc_id", "n_bytes", "span_starts", "span_ends", "kept"])
+                    kept = [text[x:y] for x, y in zip(np.append(0, ends), np.append(starts, len(text)))]
+                    if whole_characters and len(starts):
+                        kept = [x.decode("utf-8", "ignore").encode() for x in kept]
+                    rows.append((len(text), starts, ends, None if null else b"".join(kept)))
+                kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+                yield pa.RecordBatch.from_arrays(
+                    [source.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds)), source.column(2)],
+                    ["doc_id", "n_bytes", "span_starts", "span_ends", "kept", "others"])
     return run
 
 
-def cut_repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
-    """One row per document: doc_id, n_bytes, span_starts, span_ends (removed runs of bytes) and kept (bytes).
+def cut_repeated_passages(documents: DataFrame, length: int = 50, whole_characters: bool = False,
+                          carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, n_bytes, span_starts, span_ends (removed runs of bytes), kept (bytes) and others.
 
-    Texts are UTF-8 bytes; null is empty, and texts shorter than ``length`` stay whole.  Strings are
+    Texts are UTF-8 bytes; a null text is empty and stays null, and texts shorter than ``length`` stay whole.  Strings are
     judged on the input, not on what is left.  Repeated rows have the same id, so neither removes
-    the other.  A null doc_id counts as the largest.  Other columns are ignored and an empty table
-    gives an empty result.
+    the other.  A null doc_id counts as the largest.  An empty table gives an empty result.
+
+    With ``whole_characters``, ``kept`` also lacks the characters of which only some bytes repeat, so
+    it stays valid text.  ``others`` is a struct of the columns named in ``carry``; all others are
+    ignored.
     """
-    staged = cut_lineage(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes"))
-                         .mapInArrow(_stage_task, "batch long, ids binary, sizes binary, texts binary, n_bytes long"))
+    others = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(False)
+    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes"), others.alias("others"))
+    staged = cut_lineage(texts.mapInArrow(_stage_task, "batch long, documents binary, n_bytes long"))
     parts = int((staged.agg(F.sum("n_bytes")).first()[0] or 0) // PART_BYTES) + 1
     marks = (staged.drop("n_bytes").mapInArrow(_send_task(length, parts), "part long, batch long, runs binary")
              .groupBy("part").applyInArrow(_index_task(length), "batch long, part long, marks binary"))
     answers = marks.groupBy("batch").agg(F.collect_list(F.struct("part", "marks")).alias("answers"))
+    schema = StructType.fromDDL("doc_id long, n_bytes long, span_starts array<long>, span_ends array<long>, kept binary")
     return staged.drop("n_bytes").join(answers, "batch", "left").mapInArrow(
-        _cut_task(length, parts), "doc_id long, n_bytes long, span_starts array<long>, span_ends array<long>, kept binary")
+        _cut_task(length, parts, whole_characters), schema.add("others", texts.schema["others"].dataType))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 50 bytes or more of an earlier one, and a digest of the rest."""
     cut = cut_repeated_passages(read_table(spark, data_dir, "documents"))
+    cut = cut.withColumn("kept", F.coalesce("kept", F.lit(b"")))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                       F.size("span_starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

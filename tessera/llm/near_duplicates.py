@@ -39,7 +39,7 @@ def _sketch_task(shingle_words: int, rows: int):
                 ends = np.cumsum(sizes)
                 digest = []
                 for seed in (21, 22):
-                    sums = np.concatenate(([0], np.cumsum(mix(shingles, seed)))).astype(np.uint64)
+                    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles, seed))))
                     digest.append(pa.array((sums[ends] - sums[ends - sizes]).view(np.int64)))
                 bands = band_hashes(fast_sketches(owner, shingles, n, BINS), rows)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * bands.shape[1], pa.int32()),

@@ -38,7 +38,7 @@ def _stage_task(batches):
     options = pa.ipc.IpcWriteOptions(compression="zstd")
     for batch in batches:
         ids = pc.fill_null(batch.column(0), _NO_ID)
-        for start, texts in blocks(batch.column(1).to_pylist()):
+        for start, texts in blocks(batch.column(1).to_pylist(), PART_BYTES):
             order = np.argsort(ids.slice(start, len(texts)).to_numpy(), kind="stable")
             part = batch.slice(start, len(texts)).take(pa.array(order))
             out = pa.BufferOutputStream()

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 4096
 
 _SPACE = np.zeros(256, bool)
@@ -50,12 +50,12 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:n], _powers[1][:n]
 
 
-def blocks(texts: list[bytes | None]) -> Iterator[tuple[int, list[bytes]]]:
-    """(index of the first text, texts) in runs of a few megabytes; a longer text is a run of its own."""
+def blocks(texts: list[bytes | None], most_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """(index of the first text, texts) in runs of ``most_bytes``; a longer text is a run of its own."""
     start, size, run = 0, 0, []
     for i, text in enumerate(texts):
         text = text or b""
-        if run and (size + len(text) > BLOCK_BYTES or len(run) == BLOCK_TEXTS):
+        if run and (size + len(text) > most_bytes or len(run) == BLOCK_TEXTS):
             yield start, run
             start, size, run = i, 0, []
         run.append(text)

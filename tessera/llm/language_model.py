@@ -21,10 +21,10 @@ from ..session import cut_lineage
 from ..sources.tables import read_table
 from .text_arrays import TextBlock, blocks, mix
 
-CLASSES = 64
+CLASSES = 128
 SHARED = 16
 KNOWN_WORDS = 65_536
-HIDDEN = 8
+HIDDEN = 16
 STEP_WORDS = 2048
 RATE = 0.1
 WINDOW = (-2, -1, 1, 2)

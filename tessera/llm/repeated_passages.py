@@ -5,7 +5,10 @@ smaller id.  Suffixes are compared where they can match: every string of that le
 its minimizer, the lowest-hashed short substring in it, so equal strings always reach the same
 task, and a task sees each passage of a batch of texts once.
 
-In a task, batches arrive one after another.  A new batch gets a suffix array (its suffixes, cut at
+Most strings occur once.  A first exchange of short minimizer hashes tells each batch of texts which
+of its passages can repeat at all, and only those are sent to the index.
+
+In an index task, batches arrive one after another.  A new batch gets a suffix array (its suffixes, cut at
 ``length`` bytes, in order).  Arrays of about equal size are merged, which scans both for equal
 entries: the one from the later document is marked as repeated and leaves the index.  Each suffix
 so takes part in a logarithmic number of merges.  The marks go back to the batches, which cut their
@@ -26,19 +29,20 @@ from ..session import cut_lineage
 from ..sources.tables import read_table
 from .text_arrays import TextBlock, blocks, mix
 
-SEED_BYTES = 10
+SEED_BYTES = 16
+BATCH_BYTES = 2 << 20
 PART_BYTES = 4 << 20
 LEVEL_SUFFIXES = 1 << 17
 _NO_ID = np.iinfo(np.int64).max
 
 
 def _stage_task(batches):
-    """Batches of a few megabytes of documents, in the order of their ids, each packed into one row."""
+    """Batches of about two megabytes of documents, in the order of their ids, each packed into one row."""
     count, task = 0, TaskContext.get().partitionId() << 32
     options = pa.ipc.IpcWriteOptions(compression="zstd")
     for batch in batches:
         ids = pc.fill_null(batch.column(0), _NO_ID)
-        for start, texts in blocks(batch.column(1).to_pylist(), PART_BYTES):
+        for start, texts in blocks(batch.column(1).to_pylist(), BATCH_BYTES):
             order = np.argsort(ids.slice(start, len(texts)).to_numpy(), kind="stable")
             part = batch.slice(start, len(texts)).take(pa.array(order))
             out = pa.BufferOutputStream()
@@ -60,7 +64,8 @@ class SuffixRuns:
 
     ``starts`` and ``counts`` give every run's first suffix and number of suffixes, ``which`` its
     number among the distinct runs, and ``first`` the run that stands for each distinct one: that
-    of the smallest document, as texts are in the order of their ids.
+    of the smallest document, as texts are in the order of their ids.  Distinct runs are in the order
+    of their part of the index.
     """
 
     def __init__(self, texts: list[bytes], length: int, parts: int):
@@ -73,12 +78,11 @@ class SuffixRuns:
             valid[a:max(a, b)] = True
         self.at = np.flatnonzero(valid)
         if not len(self.at):
-            self.starts = self.counts = self.anchors = self.which = self.first = self.part = np.zeros(0, np.int64)
+            self.starts = self.counts = self.anchors = self.which = self.first = self.part = self.keys = np.zeros(0, np.int64)
             return
-        places = np.arange(len(data) - seed + 1)
-        hashes = self._seed_hashes(data, seed)
+        hashes = self.block.window_hashes(seed)
         bits = np.uint64(len(data).bit_length())
-        lowest = ((hashes >> bits) << bits) | places.astype(np.uint64)
+        lowest = ((hashes >> bits) << bits) | np.arange(len(hashes), dtype=np.uint64)
         width = 1
         while 2 * width <= self.reach + 1:
             lowest = np.minimum(lowest[:-width], lowest[width:])
@@ -91,15 +95,14 @@ class SuffixRuns:
         self.counts = np.diff(np.append(edge, len(self.at)))
         spans = self.block.span_hashes(self.starts, self.starts + self.counts + length - 1, False)
         _, self.first, self.which = np.unique(spans, return_index=True, return_inverse=True)
-        self.part = (mix(hashes[self.anchors[self.first]], 3) % np.uint64(parts)).astype(np.int64)
-
-    @staticmethod
-    def _seed_hashes(data: np.ndarray, seed: int) -> np.ndarray:
-        total = np.zeros(len(data) - seed + 1, np.uint64)
-        for j in range(seed):
-            total *= np.uint64(0x100000001B3)
-            total += data[j:len(data) - seed + 1 + j]
-        return mix(total)
+        minimizers = mix(hashes[self.anchors[self.first]], 3)
+        self.part = ((minimizers & np.uint64(0xFFFFFFFF)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        self.keys = (minimizers >> np.uint64(32)).astype(np.uint32)
+        order = np.argsort(self.part, kind="stable")
+        self.first, self.part, self.keys = self.first[order], self.part[order], self.keys[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.which = place[self.which]
 
     def text_of(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.block.starts, places, side="right") - 1
@@ -114,30 +117,96 @@ class SuffixRuns:
         return rows * ((column >= low) & (column < low + self.counts[runs][:, None] + self.length - 1))
 
 
-def _send_task(length: int, parts: int):
-    """For each part of the index, a batch's distinct runs."""
-    import zlib
+def _rows_by_part(part: np.ndarray, batch: int, *values: np.ndarray) -> list[tuple]:
+    """(part, batch, values of the part, packed) for every part; ``part`` is ascending."""
+    import zstandard
+
+    pack = zstandard.ZstdCompressor(level=3).compress
+    used, at = np.unique(part, return_index=True)
+    ends = np.append(at[1:], len(part))
+    return [(int(p), batch, pack(b"".join([int(b - a).to_bytes(8, "little"), *(v[a:b].tobytes() for v in values)])))
+            for p, a, b in zip(used, at, ends)]
+
+
+def _unpack(packed: bytes, *kinds: tuple[type, int]) -> list[np.ndarray]:
+    """The arrays of a row of ``_rows_by_part``, given their types and widths."""
+    import zstandard
+
+    data = zstandard.ZstdDecompressor().decompress(packed)
+    n, at, out = int.from_bytes(data[:8], "little"), 8, []
+    for kind, width in kinds:
+        out.append(np.frombuffer(data, kind, n * width, at))
+        at += out[-1].nbytes
+    return out
+
+
+def _part_batches(rows: list[tuple]):
+    for low in range(0, len(rows), 256):
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows[low:low + 256]), (
+            pa.int64(), pa.int64(), pa.binary()))], ["part", "batch", "runs"])
+
+
+def _answer(answers: list[dict] | None, kind: str, sizes: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """The bits that the parts of the index sent back, in the order of the runs: ``sizes`` bits for each."""
+    import zstandard
 
+    unpack = zstandard.ZstdDecompressor().decompress
+    found = {a["part"]: a["bits"] for a in answers or () if a["kind"] == kind}
+    used, at = np.unique(parts, return_index=True)
+    counts = np.add.reduceat(sizes, at) if len(at) else []
+    bits = [np.unpackbits(np.frombuffer(unpack(found[int(p)]), np.uint8), count=int(n)) for p, n in zip(used, counts)]
+    return np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool)
+
+
+def _answers(table: pa.Table, kind: str, bits: np.ndarray, sizes: list[int]) -> pa.Table:
+    import zstandard
+
+    pack = zstandard.ZstdCompressor(level=3).compress
+    packed = [pack(np.packbits(x).tobytes()) for x in np.split(bits, np.cumsum(sizes)[:-1])]
+    return pa.table({"batch": table.column("batch"), "part": table.column("part"), "kind": pa.array([kind] * len(packed)),
+                     "bits": pa.array(packed, pa.binary())})
+
+
+def _offer_task(length: int, parts: int):
+    """For each part of the index, the minimizer hashes of a batch's distinct runs."""
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                _, texts, _ = _unstage(row["documents"])
+                runs = SuffixRuns(texts, length, parts)
+                yield from _part_batches(_rows_by_part(runs.part, row["batch"], runs.keys))
+    return run
+
+
+def _shared(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values, kind="stable")
+    same = values[order][1:] == values[order][:-1]
+    shared = np.zeros(len(values), bool)
+    shared[order[1:][same]] = True
+    shared[order[:-1][same]] = True
+    return shared
+
+
+def _shared_keys(table: pa.Table) -> pa.Table:
+    """Which of the offered minimizers another run of the corpus has too."""
+    keys = [_unpack(x.as_py(), (np.uint32, 1))[0] for x in table.column("runs")]
+    return _answers(table, "shared", _shared(np.concatenate(keys)), [len(k) for k in keys])
+
+
+def _send_task(length: int, parts: int):
+    """For each part of the index, a batch's distinct runs with a shared minimizer."""
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, texts, _ = _unstage(row["documents"])
                 runs = SuffixRuns(texts, length, parts)
-                order = np.argsort(runs.part, kind="stable")
-                used, at = np.unique(runs.part[order], return_index=True)
-                rows = []
-                for part, chosen in zip(used, np.split(order, at[1:]) if len(used) else []):
-                    first = runs.first[chosen]
-                    low = runs.starts[first] - runs.anchors[first] + runs.reach
-                    rows.append((int(part), row["batch"], ids[runs.text_of(runs.starts[first])].tobytes(),
-                                 low.astype(np.int32).tobytes(), runs.counts[first].astype(np.int32).tobytes(),
-                                 runs.contexts(first).tobytes()))
-                for low in range(0, len(rows), 64):
-                    columns = list(zip(*rows[low:low + 64]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                         pa.array([zlib.compress(b"".join((len(i).to_bytes(8, "little"), i, s, c, x)), 1)
-                                   for i, s, c, x in zip(*columns[2:])], pa.binary())], ["part", "batch", "runs"])
+                shared = _answer(row["answers"], "shared", np.ones(len(runs.first), np.int64), runs.part)
+                first = runs.first[shared]
+                low = runs.starts[first] - runs.anchors[first] + runs.reach
+                yield from _part_batches(_rows_by_part(
+                    runs.part[shared], row["batch"], ids[runs.text_of(runs.starts[first])], low.astype(np.int32),
+                    runs.counts[first].astype(np.int32), runs.contexts(first)))
     return run
 
 
@@ -172,54 +241,60 @@ class SuffixLevels:
         return suffixes[kept], owners[kept], slots[kept]
 
 
+def _slots(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """first[i], first[i] + 1, ... counts[i] values for every i."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(int(counts.sum()))
+
+
 def mark_repeats(contexts: np.ndarray, lows: np.ndarray, counts: np.ndarray, owners: np.ndarray,
                  length: int) -> np.ndarray:
-    """For every suffix of the runs in turn: does it start in a document with a smaller id than the run's?"""
-    total = int(counts.sum())
-    repeated = np.zeros(total, bool)
-    first_slot = np.cumsum(counts) - counts
+    """For every suffix of the runs in turn: does it start in a document with a smaller id than the run's?
+
+    Equal runs are settled at once: the one of the smallest document stands for all.  The suffixes
+    of those that still share a minimizer go through the suffix arrays.
+    """
+    repeated, first_slot = np.zeros(int(counts.sum()), bool), np.cumsum(counts) - counts
+    if not len(counts):
+        return repeated
+    whole = contexts.view(f"S{contexts.shape[1]}").ravel()
+    order = np.argsort(whole, kind="stable")
+    new = np.ones(len(order), bool)
+    new[1:] = whole[order][1:] != whole[order][:-1]
+    for values in (lows, counts):
+        new[1:] |= values[order][1:] != values[order][:-1]
+    group = np.cumsum(new) - 1
+    later = owners[order] > np.minimum.reduceat(owners[order], np.flatnonzero(new))[group]
+    repeated[_slots(first_slot[order[later]], counts[order[later]])] = True
+    level = np.flatnonzero(~later)
+    stands = order[level[np.unique(group[level], return_index=True)[1]]]
+
     seed = min(SEED_BYTES, length)
-    anchors = np.ascontiguousarray(contexts[:, length - seed:length]).view(f"S{seed}").ravel()
-    order = np.argsort(anchors, kind="stable")
-    same = anchors[order][1:] == anchors[order][:-1]
-    shared = np.zeros(len(anchors), bool)
-    shared[order[1:][same]] = True
-    shared[order[:-1][same]] = True
-    chosen = np.flatnonzero(shared)
+    seeds = np.ascontiguousarray(contexts[stands, length - seed:length]).view(f"S{seed}").ravel()
+    chosen = stands[_shared(seeds)]
     windows = np.lib.stride_tricks.sliding_window_view(contexts, length, axis=1)
-    levels, sizes = SuffixLevels(repeated), np.cumsum(counts[chosen])
-    cuts = np.searchsorted(sizes, np.arange(LEVEL_SUFFIXES, int(sizes[-1]) if len(sizes) else 0, LEVEL_SUFFIXES))
-    for runs in np.split(chosen, np.unique(cuts)):
+    levels, ends = SuffixLevels(repeated), np.cumsum(counts[chosen])
+    for runs in np.split(chosen, np.unique(np.searchsorted(ends, np.arange(LEVEL_SUFFIXES, int(ends[-1]) if len(ends) else 0, LEVEL_SUFFIXES)))):
         if len(runs):
-            n = counts[runs]
-            within = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-            rows = np.repeat(runs, n)
-            suffixes = windows[rows, lows[rows] + within].reshape(-1).view(f"S{length}")
-            levels.add(suffixes, owners[rows], first_slot[rows] + within)
+            rows = np.repeat(runs, counts[runs])
+            suffixes = windows[rows, _slots(lows[runs], counts[runs])].reshape(-1).view(f"S{length}")
+            levels.add(suffixes, owners[rows], _slots(first_slot[runs], counts[runs]))
     levels.finish()
+
+    same = order[level]
+    repeated[_slots(first_slot[same], counts[same])] |= repeated[_slots(first_slot[stands[group[level]]], counts[same])]
     return repeated
 
 
 def _index_task(length: int):
     """One part of the index: all batches' runs in, their marks out."""
-    import zlib
-
     wide = 2 * length - min(SEED_BYTES, length)
 
     def run(table: pa.Table) -> pa.Table:
-        found, owners, lows, counts, contexts = [], [], [], [], []
-        for packed in table.column("runs"):
-            data = zlib.decompress(packed.as_py())
-            n = int.from_bytes(data[:8], "little") // 8
-            owners.append(np.frombuffer(data, np.int64, n, 8))
-            lows.append(np.frombuffer(data, np.int32, n, 8 + 8 * n))
-            counts.append(np.frombuffer(data, np.int32, n, 8 + 12 * n))
-            contexts.append(np.frombuffer(data, np.uint8, n * wide, 8 + 16 * n).reshape(n, wide))
-            found.append(int(counts[-1].sum()))
-        repeated = mark_repeats(np.concatenate(contexts), np.concatenate(lows).astype(np.int64),
-                                np.concatenate(counts).astype(np.int64), np.concatenate(owners), length)
-        marks = [zlib.compress(np.packbits(x).tobytes(), 1) for x in np.split(repeated, np.cumsum(found)[:-1])]
-        return pa.table({"batch": table.column("batch"), "part": table.column("part"), "marks": pa.array(marks, pa.binary())})
+        owners, lows, counts, contexts = zip(*(
+            _unpack(x.as_py(), (np.int64, 1), (np.int32, 1), (np.int32, 1), (np.uint8, wide)) for x in table.column("runs")))
+        marks = mark_repeats(np.concatenate(contexts).reshape(-1, wide), np.concatenate(lows).astype(np.int64),
+                             np.concatenate(counts).astype(np.int64), np.concatenate(owners), length)
+        return _answers(table, "repeated", marks, [int(c.sum()) for c in counts])
     return run
 
 
@@ -229,35 +304,23 @@ def _runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_task(length: int, parts: int, whole_characters: bool):
-    import zlib
-
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 ids, texts, source = _unstage(row["documents"])
                 runs = SuffixRuns(texts, length, parts)
-                removed = np.zeros(len(runs.block.data) + 1, np.int64)
+                removed = np.zeros(len(runs.block.data) + 1, np.int32)
                 if len(runs.starts):
-                    base = np.zeros(len(runs.first), np.int64)
-                    pieces, size = [], 0
                     counts = runs.counts[runs.first]
-                    answers = {m["part"]: m["marks"] for m in row["answers"] or ()}
-                    order = np.argsort(runs.part, kind="stable")
-                    used, at = np.unique(runs.part[order], return_index=True)
-                    for part, chosen in zip(used, np.split(order, at[1:])):
-                        n = int(counts[chosen].sum())
-                        base[chosen] = size + np.cumsum(counts[chosen]) - counts[chosen]
-                        pieces.append(np.unpackbits(np.frombuffer(zlib.decompress(answers[int(part)]), np.uint8), count=n))
-                        size += n
-                    marks = np.concatenate(pieces).astype(bool)
-                    n = runs.counts
-                    within = np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
-                    flagged = marks[np.repeat(base[runs.which], n) + within]
+                    shared = _answer(row["answers"], "shared", np.ones(len(counts), np.int64), runs.part)
+                    marks = np.zeros(int(counts.sum()), bool)
+                    marks[np.repeat(shared, counts)] = _answer(row["answers"], "repeated", counts[shared], runs.part[shared])
+                    first_mark = (np.cumsum(counts) - counts)[runs.which]
                     owner = ids[runs.text_of(runs.starts)]
-                    later = owner > owner[runs.first][runs.which]
-                    starts = (np.repeat(runs.starts, n) + within)[flagged | np.repeat(later, n)]
-                    np.add.at(removed, starts, 1)
-                    np.subtract.at(removed, starts + length, 1)
+                    later = np.repeat(owner > owner[runs.first][runs.which], runs.counts)
+                    starts = _slots(runs.starts, runs.counts)[later | marks[_slots(first_mark, runs.counts)]]
+                    removed[starts] += 1
+                    removed[starts + length] -= 1
                 gone = np.cumsum(removed)[:-1] > 0
                 rows = []
                 missing = source.column(1).is_null().to_pylist()
@@ -288,13 +351,20 @@ def cut_repeated_passages(documents: DataFrame, length: int = 50, whole_characte
     """
     others = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(False)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes"), others.alias("others"))
-    staged = cut_lineage(texts.mapInArrow(_stage_task, "batch long, documents binary, n_bytes long"))
+    staged = cut_lineage(texts.mapInArrow(_stage_task, "batch long, documents binary, n_bytes long").repartition("batch"))
     parts = int((staged.agg(F.sum("n_bytes")).first()[0] or 0) // PART_BYTES) + 1
-    marks = (staged.drop("n_bytes").mapInArrow(_send_task(length, parts), "part long, batch long, runs binary")
-             .groupBy("part").applyInArrow(_index_task(length), "batch long, part long, marks binary"))
-    answers = marks.groupBy("batch").agg(F.collect_list(F.struct("part", "marks")).alias("answers"))
+    staged = staged.drop("n_bytes")
+    offers, reply = "part long, batch long, runs binary", "batch long, part long, kind string, bits binary"
+
+    def by_batch(answers: DataFrame) -> DataFrame:
+        return answers.groupBy("batch").agg(F.collect_list(F.struct("part", "kind", "bits")).alias("answers"))
+
+    shared = cut_lineage(staged.mapInArrow(_offer_task(length, parts), offers).groupBy("part").applyInArrow(_shared_keys, reply))
+    repeated = (staged.hint("merge").join(by_batch(shared), "batch").mapInArrow(_send_task(length, parts), offers)
+                .groupBy("part").applyInArrow(_index_task(length), reply))
+    answers = by_batch(shared.unionByName(repeated))
     schema = StructType.fromDDL("doc_id long, n_bytes long, span_starts array<long>, span_ends array<long>, kept binary")
-    return staged.drop("n_bytes").join(answers, "batch", "left").mapInArrow(
+    return staged.hint("merge").join(answers, "batch", "left").mapInArrow(
         _cut_task(length, parts, whole_characters), schema.add("others", texts.schema["others"].dataType))
 
 

@@ -81,17 +81,25 @@ class TextBlock:
         self.n_words = np.searchsorted(self.word_starts, self.ends) - self.first_word
         self._sums: dict[bool, np.ndarray] = {}
 
-    def span_hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
-        """One hash for the bytes of each span; equal bytes give equal hashes wherever they stand."""
-        power, inverse = _power_tables(len(self.data))
+    def _prefix_sums(self, fold_case: bool) -> np.ndarray:
         if fold_case not in self._sums:
             sums = np.zeros(len(self.data) + 1, np.uint64)
-            np.cumsum((_BYTE_CODE_FOLDED if fold_case else _BYTE_CODE)[self.data] * power, out=sums[1:])
+            codes = (_BYTE_CODE_FOLDED if fold_case else _BYTE_CODE)[self.data]
+            np.cumsum(codes * _power_tables(len(self.data))[0], out=sums[1:])
             self._sums[fold_case] = sums
-        sums = self._sums[fold_case]
+        return self._sums[fold_case]
+
+    def span_hashes(self, starts: np.ndarray, ends: np.ndarray, fold_case: bool) -> np.ndarray:
+        """One hash for the bytes of each span; equal bytes give equal hashes wherever they stand."""
+        sums, inverse = self._prefix_sums(fold_case), _power_tables(len(self.data))[1]
         return mix((sums[ends] - sums[starts]) * inverse[np.minimum(starts, len(self.data) - 1)]
                    + (ends - starts).astype(np.uint64))
 
+    def window_hashes(self, size: int) -> np.ndarray:
+        """A hash of the ``size`` bytes that start at each place."""
+        sums, inverse = self._prefix_sums(False), _power_tables(len(self.data))[1]
+        return mix((sums[size:] - sums[:-size]) * inverse[:len(self.data) - size + 1])
+
     def word_hashes(self, fold_case: bool = False) -> np.ndarray:
         return self.span_hashes(self.word_starts, self.word_ends, fold_case)
 

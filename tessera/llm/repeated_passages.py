@@ -39,7 +39,7 @@ _NO_ID = np.iinfo(np.int64).max
 def _stage_task(batches):
     """Batches of about two megabytes of documents, in the order of their ids, each packed into one row."""
     count, task = 0, TaskContext.get().partitionId() << 32
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))
     for batch in batches:
         ids = pc.fill_null(batch.column(0), _NO_ID)
         for start, texts in blocks(batch.column(1).to_pylist(), BATCH_BYTES):
@@ -351,7 +351,7 @@ def cut_repeated_passages(documents: DataFrame, length: int = 50, whole_characte
     """
     others = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(False)
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes"), others.alias("others"))
-    staged = cut_lineage(texts.mapInArrow(_stage_task, "batch long, documents binary, n_bytes long").repartition("batch"))
+    staged = cut_lineage(texts.mapInArrow(_stage_task, "batch long, documents binary, n_bytes long"))
     parts = int((staged.agg(F.sum("n_bytes")).first()[0] or 0) // PART_BYTES) + 1
     staged = staged.drop("n_bytes")
     offers, reply = "part long, batch long, runs binary", "batch long, part long, kind string, bits binary"

@@ -22,7 +22,9 @@ from ..sources.tables import read_table
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 OPEN_BINS = 1024
-_CACHED_WORDS = 1_000_000
+TEXTS = 200
+_CACHED_WORDS = 300_000
+_LEARN_WORDS = 5_000
 
 
 class WordTokenizer:
@@ -60,8 +62,9 @@ class WordTokenizer:
             self.clear()
         split = [(t or b"").split() for t in texts]
         new = set().union(*split).difference(self.number)
-        if new:
-            self._learn(sorted(new))
+        new = sorted(new)
+        for low in range(0, len(new), _LEARN_WORDS):
+            self._learn(new[low:low + _LEARN_WORDS])
         out = []
         for words in split:
             n = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
@@ -114,9 +117,9 @@ def _piece_task(path: str, capacity: int, end_token: int, keep_ids: bool):
         end = np.array([end_token], np.uint32)
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for low in range(0, len(texts), 500):
+            for low in range(0, len(texts), TEXTS):
                 rows = []
-                for doc_id, ids in zip(doc_ids[low:low + 500], tokenizer.encode(texts[low:low + 500])):
+                for doc_id, ids in zip(doc_ids[low:low + TEXTS], tokenizer.encode(texts[low:low + TEXTS])):
                     ids = np.concatenate((ids, end)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         part = ids[start:start + capacity]

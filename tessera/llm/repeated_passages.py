@@ -30,14 +30,14 @@ from ..sources.tables import read_table
 from .text_arrays import TextBlock, blocks, mix
 
 SEED_BYTES = 16
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 PART_BYTES = 4 << 20
 LEVEL_SUFFIXES = 1 << 17
 _NO_ID = np.iinfo(np.int64).max
 
 
 def _stage_task(batches):
-    """Batches of about two megabytes of documents, in the order of their ids, each packed into one row."""
+    """Batches of about a megabyte of documents, in the order of their ids, each packed into one row."""
     count, task = 0, TaskContext.get().partitionId() << 32
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 9))
     for batch in batches:
@@ -167,17 +167,24 @@ def _answers(table: pa.Table, kind: str, bits: np.ndarray, sizes: list[int]) ->
                      "bits": pa.array(packed, pa.binary())})
 
 
-def _offer_task(length: int, parts: int):
-    """For each part of the index, the minimizer hashes of a batch's distinct runs."""
+def _per_row(work):
+    """A task that runs ``work`` on one staged batch at a time, so only that batch's arrays are in memory."""
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                _, texts, _ = _unstage(row["documents"])
-                runs = SuffixRuns(texts, length, parts)
-                yield from _part_batches(_rows_by_part(runs.part, row["batch"], runs.keys))
+                yield from work(row)
     return run
 
 
+def _offer_task(length: int, parts: int):
+    """For each part of the index, the minimizer hashes of a batch's distinct runs."""
+    def offered(row: dict) -> list[tuple]:
+        runs = SuffixRuns(_unstage(row["documents"])[1], length, parts)
+        return _rows_by_part(runs.part, row["batch"], runs.keys)
+
+    return _per_row(lambda row: _part_batches(offered(row)))
+
+
 def _shared(values: np.ndarray) -> np.ndarray:
     """Which values occur more than once."""
     order = np.argsort(values, kind="stable")
@@ -196,18 +203,16 @@ def _shared_keys(table: pa.Table) -> pa.Table:
 
 def _send_task(length: int, parts: int):
     """For each part of the index, a batch's distinct runs with a shared minimizer."""
-    def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, texts, _ = _unstage(row["documents"])
-                runs = SuffixRuns(texts, length, parts)
-                shared = _answer(row["answers"], "shared", np.ones(len(runs.first), np.int64), runs.part)
-                first = runs.first[shared]
-                low = runs.starts[first] - runs.anchors[first] + runs.reach
-                yield from _part_batches(_rows_by_part(
-                    runs.part[shared], row["batch"], ids[runs.text_of(runs.starts[first])], low.astype(np.int32),
-                    runs.counts[first].astype(np.int32), runs.contexts(first)))
-    return run
+    def sent(row: dict) -> list[tuple]:
+        ids, texts, _ = _unstage(row["documents"])
+        runs = SuffixRuns(texts, length, parts)
+        shared = _answer(row["answers"], "shared", np.ones(len(runs.first), np.int64), runs.part)
+        first = runs.first[shared]
+        low = runs.starts[first] - runs.anchors[first] + runs.reach
+        return _rows_by_part(runs.part[shared], row["batch"], ids[runs.text_of(runs.starts[first])], low.astype(np.int32),
+                             runs.counts[first].astype(np.int32), runs.contexts(first))
+
+    return _per_row(lambda row: _part_batches(sent(row)))
 
 
 class SuffixLevels:
@@ -304,37 +309,36 @@ def _runs_of(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cut_task(length: int, parts: int, whole_characters: bool):
-    def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids, texts, source = _unstage(row["documents"])
-                runs = SuffixRuns(texts, length, parts)
-                removed = np.zeros(len(runs.block.data) + 1, np.int32)
-                if len(runs.starts):
-                    counts = runs.counts[runs.first]
-                    shared = _answer(row["answers"], "shared", np.ones(len(counts), np.int64), runs.part)
-                    marks = np.zeros(int(counts.sum()), bool)
-                    marks[np.repeat(shared, counts)] = _answer(row["answers"], "repeated", counts[shared], runs.part[shared])
-                    first_mark = (np.cumsum(counts) - counts)[runs.which]
-                    owner = ids[runs.text_of(runs.starts)]
-                    later = np.repeat(owner > owner[runs.first][runs.which], runs.counts)
-                    starts = _slots(runs.starts, runs.counts)[later | marks[_slots(first_mark, runs.counts)]]
-                    removed[starts] += 1
-                    removed[starts + length] -= 1
-                gone = np.cumsum(removed)[:-1] > 0
-                rows = []
-                missing = source.column(1).is_null().to_pylist()
-                for text, null, a, b in zip(texts, missing, runs.block.starts, runs.block.ends):
-                    starts, ends = _runs_of(gone[a:b])
-                    kept = [text[x:y] for x, y in zip(np.append(0, ends), np.append(starts, len(text)))]
-                    if whole_characters and len(starts):
-                        kept = [x.decode("utf-8", "ignore").encode() for x in kept]
-                    rows.append((len(text), starts, ends, None if null else b"".join(kept)))
-                kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
-                yield pa.RecordBatch.from_arrays(
-                    [source.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds)), source.column(2)],
-                    ["doc_id", "n_bytes", "span_starts", "span_ends", "kept", "others"])
-    return run
+    def cut(row: dict) -> list[pa.RecordBatch]:
+        ids, texts, source = _unstage(row["documents"])
+        runs = SuffixRuns(texts, length, parts)
+        removed = np.zeros(len(runs.block.data) + 1, np.int32)
+        if len(runs.starts):
+            counts = runs.counts[runs.first]
+            shared = _answer(row["answers"], "shared", np.ones(len(counts), np.int64), runs.part)
+            marks = np.zeros(int(counts.sum()), bool)
+            marks[np.repeat(shared, counts)] = _answer(row["answers"], "repeated", counts[shared], runs.part[shared])
+            first_mark = (np.cumsum(counts) - counts)[runs.which]
+            owner = ids[runs.text_of(runs.starts)]
+            later = np.repeat(owner > owner[runs.first][runs.which], runs.counts)
+            starts = _slots(runs.starts, runs.counts)[later | marks[_slots(first_mark, runs.counts)]]
+            removed[starts] += 1
+            removed[starts + length] -= 1
+        gone = np.cumsum(removed)[:-1] > 0
+        rows = []
+        missing = source.column(1).is_null().to_pylist()
+        for text, null, a, b in zip(texts, missing, runs.block.starts, runs.block.ends):
+            starts, ends = _runs_of(gone[a:b])
+            kept = [text[x:y] for x, y in zip(np.append(0, ends), np.append(starts, len(text)))]
+            if whole_characters and len(starts):
+                kept = [x.decode("utf-8", "ignore").encode() for x in kept]
+            rows.append((len(text), starts, ends, None if null else b"".join(kept)))
+        kinds = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()]
+        return [pa.RecordBatch.from_arrays(
+            [source.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds)), source.column(2)],
+            ["doc_id", "n_bytes", "span_starts", "span_ends", "kept", "others"])]
+
+    return _per_row(cut)
 
 
 def cut_repeated_passages(documents: DataFrame, length: int = 50, whole_characters: bool = False,

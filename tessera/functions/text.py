@@ -21,7 +21,7 @@ def tokenize_whitespace(line: Column) -> Column:
 def tokenize_space(line: Column) -> Column:
     """Split at every single space, keeping leading and inner empty tokens and dropping trailing
     ones: ``"a  b "`` gives ``[a, "", b]``, ``""`` gives ``[""]``, all spaces give ``[]``."""
-    stripped = F.regexp_replace(line, r" +\z", "")
+    stripped = F.rtrim(line)
     return (F.when((F.length(line) > 0) & (F.length(stripped) == 0), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
 

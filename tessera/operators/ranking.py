@@ -1,82 +1,40 @@
 """Row positions without a single-partition window.
 
 Spark rows have no order, and ``row_number()`` over an unpartitioned window moves every row into
-one task.  ``row_position`` instead range-partitions the rows by the ordering key, numbers them
-inside each partition (a vectorised pass over the sorted partition), and adds the count of all
-earlier partitions, taken from a small per-partition size table.  Positions are exact and depend
-only on the key, never on the input's partitioning.
+one task.  ``row_position`` range-partitions the rows by the ordering key and sorts each partition.
+``monotonically_increasing_id`` then holds a row's place in its partition, and the row counts of the
+earlier partitions, one row each, give the rest.  Positions are exact and depend only on the key,
+never on the input's partitioning.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from tessera.session import cut_lineage
 
-# Above this many (partition, group) entries the offset table is joined without a broadcast.
-MAX_BROADCAST_OFFSETS = 200_000
-
-
-def _number_partition(group_cols: list[str]):
-    def number(batches):
-        last_key, count = None, 0
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(_local=pd.Series(dtype="int64"))
-                continue
-            if group_cols:
-                keys = list(map(tuple, pdf[group_cols].itertuples(index=False, name=None)))
-                starts = [i == 0 and keys[0] != last_key or i > 0 and keys[i] != keys[i - 1]
-                          for i in range(len(keys))]
-                seg = pd.Series(starts).cumsum()
-                local = pd.Series(range(len(keys))).groupby(seg).cumcount() + 1
-                if keys[0] == last_key:
-                    local[seg == 0] += count
-                last_key = keys[-1]
-                count = int(local.iloc[-1])
-            else:
-                local = pd.Series(range(1, len(pdf) + 1)) + count
-                count = int(local.iloc[-1])
-            yield pdf.assign(_local=local.astype("int64").values)
-    return number
-
-
-def _sort_key(v):
-    return (v is None, v)
-
 
 def row_position(df: DataFrame, order_cols: list[str], group_cols: list[str] | None = None,
                  name: str = "pos", num_partitions: int | None = None) -> DataFrame:
     """Adds ``name``: the 1-based position of each row ordered by ``order_cols`` (which must make
     rows unique within a group), restarting for each combination of ``group_cols`` (meant for
     groups of small cardinality such as fold or resample numbers)."""
-    group_cols = list(group_cols or [])
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = group_cols + list(order_cols)
-    parted = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-              .withColumn("_part", F.spark_partition_id()))
-    out_schema = T.StructType(parted.schema.fields + [T.StructField("_local", T.LongType(), False)])
-    local = cut_lineage(parted.mapInPandas(_number_partition(group_cols), out_schema))
-    sizes = local.groupBy("_part", *group_cols).agg(F.max("_local").alias("_n"))
-    # one row per (partition, group): small, so the offsets are summed on the driver
-    size_rows = sizes.limit(MAX_BROADCAST_OFFSETS + 1).collect()
-    if len(size_rows) <= MAX_BROADCAST_OFFSETS:
-        running, offs = {}, []
-        for r in sorted(size_rows, key=lambda r: (tuple(_sort_key(r[g]) for g in group_cols), r["_part"])):
-            g = tuple(r[c] for c in group_cols)
-            offs.append((r["_part"], *g, running.get(g, 0)))
-            running[g] = running.get(g, 0) + r["_n"]
-        schema = T.StructType([T.StructField("_part", T.IntegerType())]
-                              + [sizes.schema[c] for c in group_cols] + [T.StructField("_off", T.LongType())])
-        offsets = F.broadcast(spark.createDataFrame(offs, schema))
-    else:
-        before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select("_part", *group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (local.join(offsets, ["_part", *group_cols])
-            .withColumn(name, (F.col("_off") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_off"))
+    groups = list(group_cols or [])
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = groups + list(order_cols)
+    placed = cut_lineage(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                         .withColumn("_part", F.spark_partition_id()).withColumn("_id", F.monotonically_increasing_id()))
+    sizes = placed.groupBy("_part", *groups).agg(F.count("*").alias("_n"), F.min("_id").alias("_first"))
+    places = sorted(sizes.collect(), key=lambda r: r["_part"])  # one row per partition and group
+    earlier, offsets = {}, []
+    for r in places:
+        group = tuple(r[g] for g in groups)
+        offsets.append((r["_part"], *group, earlier.get(group, 0) - r["_first"] + 1))
+        earlier[group] = earlier.get(group, 0) + r["_n"]
+    types = ", ".join(["_p int", *(f"_g{i} {df.schema[g].dataType.simpleString()}" for i, g in enumerate(groups)), "_offset long"])
+    offsets = df.sparkSession.createDataFrame(offsets, types)
+    same = F.col("_part") == F.col("_p")
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    return placed.join(offsets, same).select(*df.columns, (F.col("_id") + F.col("_offset")).cast("bigint").alias(name))

@@ -10,6 +10,7 @@ from tessera.operators.loads import LoadLog
 from tessera.session import fresh_run_dir
 from tessera.sources.json_records import ADMISSION, EXAM, invalid_lines, newest_per_key, newest_valid
 from tessera.sources.json_schema import infer_schema, schema_rows
+from tessera.operators.sql import sql_transform
 from tessera.sources.sinks import quarantine, sink_documents, sink_parquet
 from tessera.sources.tables import read_table
 from tessera.streaming.exam_ingest import current_exams, start_exam_ingest
@@ -61,7 +62,8 @@ def admission_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(schema_rows(schema), "field string, type string")
 
 
-def student_exam_etl(spark: SparkSession, data_dir: str, document_uri: str | None = None) -> DataFrame:
+def student_exam_etl(spark: SparkSession, data_dir: str, document_uri: str | None = None,
+                     document_format: str = "json") -> DataFrame:
     """Stage the master as Parquet, join exam results to it (inner, on student id) and publish one
     document per exam to the ``dsresult`` collection; a rerun replaces documents by exam id."""
     run = fresh_run_dir(spark, "student_exam_etl")
@@ -73,7 +75,34 @@ def student_exam_etl(spark: SparkSession, data_dir: str, document_uri: str | Non
     # the joined rows are staged once; publishing and the returned frame both read the stage
     sink_parquet(joined, f"{run}/exam_results")
     staged = spark.read.parquet(f"{run}/exam_results")
-    sink_documents(staged, document_uri or f"{run}/documents", DOCUMENT_DATABASE, DOCUMENT_COLLECTION, "exam_id")
+    sink_documents(staged, document_uri or f"{run}/documents", DOCUMENT_DATABASE, DOCUMENT_COLLECTION, "exam_id",
+                   document_format)
+    return staged
+
+
+MASTER_SQL = "SELECT student_id, program FROM admissionmaster WHERE fees_paid > 0"
+RESULT_SQL = """
+SELECT m.program, e.subject, COUNT(*) AS exams, COUNT(e.score) AS scored, AVG(e.score) AS mean_score
+FROM studentmaster m JOIN exammaster e ON m.student_id = e.student_id
+GROUP BY m.program, e.subject
+"""
+
+
+def student_sql_etl(spark: SparkSession, data_dir: str, master_sql: str = MASTER_SQL, result_sql: str = RESULT_SQL,
+                    document_uri: str | None = None, document_format: str = "json") -> DataFrame:
+    """The batch job with the caller's SQL: one statement over ``admissionmaster``, whose result is
+    staged as ``studentmaster``, and one that joins it to ``exammaster``.  Every result row becomes a
+    document; nothing is published if a statement fails."""
+    run = fresh_run_dir(spark, "student_sql_etl")
+    master = sql_transform(spark, master_sql, admissionmaster=admission_records(spark, data_dir, run))
+    sink_parquet(master, f"{run}/student_master")
+    result = sql_transform(spark, result_sql, studentmaster=spark.read.parquet(f"{run}/student_master"),
+                           exammaster=exam_records(spark, data_dir, run))
+    sink_parquet(result, f"{run}/result")
+    staged = spark.read.parquet(f"{run}/result")
+    documents = staged.withColumn("document_id", F.sha2(F.to_json(F.struct(*staged.columns)), 256))
+    sink_documents(documents, document_uri or f"{run}/documents", DOCUMENT_DATABASE, DOCUMENT_COLLECTION, "document_id",
+                   document_format)
     return staged
 
 
@@ -93,7 +122,7 @@ class AdmissionMasterMerge:
         return last["path"] if last else None
 
     def merge(self, lines: DataFrame, batch_name: str) -> None:
-        quarantine(invalid_lines(lines, ADMISSION).withColumn("batch", F.lit(batch_name)), self.root, "admission_json")
+        quarantine(invalid_lines(lines, ADMISSION), self.root, "admission_json", batch_name)
         incoming = newest_valid(lines, ADMISSION, keep_line=True)
         current = self.current_path()
         if current:

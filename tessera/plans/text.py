@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import text as ops
-from tessera.session import fresh_run_dir
+from tessera.functions.text import tokenize_whitespace
+from tessera.session import cut_lineage, fresh_run_dir
 from tessera.sources.sinks import sink_key_value_text, write_report
 from tessera.sources.tables import read_table
 
@@ -40,20 +41,36 @@ FROM text_lines
 """
 
 
+TEXT_CONCORDANCE_SQL = r"""
+SELECT word, path, count(*) AS cnt, list_sort(list(DISTINCT line_no)) AS line_nos
+FROM (SELECT path, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+GROUP BY word, path
+"""
+
+
 def _lines(spark, data_dir):
     return read_table(spark, data_dir, "text_lines").select("path", "line_no", "line")
 
 
 def word_count_whitespace(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Word count by whitespace runs, written as ``word<TAB>cnt`` lines sorted by the word's UTF-8
-    bytes; the write fails if the output folder exists.  Returns the counts as written."""
+    """Word count by whitespace runs, also written as ``word<TAB>cnt`` lines sorted by the word's
+    UTF-8 bytes; the write fails if the output folder exists."""
     out_path = out_path or f"{fresh_run_dir(spark, 'word_count')}/counts"
-    counts = ops.word_count_whitespace(_lines(spark, data_dir))
+    counts = cut_lineage(ops.word_count_whitespace(_lines(spark, data_dir)))
     sink_key_value_text(counts, "word", "cnt", out_path)
-    # Read the written file back: tokens hold no tab, CR or LF, so the last tab splits each line.
-    written = spark.read.text(out_path)
-    return written.select(F.regexp_extract("value", r"(?s)^(.*)\t(\d+)$", 1).alias("word"),
-                          F.regexp_extract("value", r"(?s)^(.*)\t(\d+)$", 2).cast("bigint").alias("cnt"))
+    return counts
+
+
+def concordance(lines: DataFrame) -> DataFrame:
+    """(word, path, cnt, line_nos) from lines with path and line_no: where every word occurs."""
+    per_line = (lines.select("path", "line_no", F.explode(tokenize_whitespace(F.col("line"))).alias("word"))
+                .groupBy("word", "path", "line_no").agg(F.count("*").alias("n")))
+    return per_line.groupBy("word", "path").agg(F.sum("n").alias("cnt"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+
+
+def text_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A look-up index of the text files: for every word, its files and line numbers."""
+    return concordance(_lines(spark, data_dir))
 
 
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import parse_cell_time_literal
@@ -94,21 +94,47 @@ def cell_key_range(spark: SparkSession, data_dir: str, lo: int = KEY_RANGE[0], h
 # ---- full loads --------------------------------------------------------------------------------
 
 def wide_table_load(cells: DataFrame, warehouse: Warehouse, run_dir: str, family: str = FAMILY,
-                    qualifiers: list[str] = EMPLOYEE_QUALIFIERS, target: str = "employee") -> DataFrame:
-    """Append the newest values of ``qualifiers`` for every row key having all of them; row keys
-    missing any go to quarantine with the missing names.  Returns the appended rows."""
-    wide = cut_lineage(scan.scan_wide_columns(cells, family, qualifiers))
-    complete = F.lit(True)
-    for q in qualifiers:
-        complete = complete & F.col(q).isNotNull()
+                    qualifiers: list[str] = EMPLOYEE_QUALIFIERS, target: str = "employee",
+                    on_missing: str = "drop", every_row: bool = True) -> DataFrame:
+    """Append the newest values of ``qualifiers`` per row key; returns the appended rows.
+
+    ``on_missing`` says what a row key without some of them does: ``drop`` sends it to quarantine
+    with the missing names, ``null`` loads it with nulls, ``fail`` ends the job before anything is
+    written.  With ``every_row``, row keys that have none of the qualifiers are judged too.
+    """
+    if on_missing not in ("drop", "null", "fail"):
+        raise ValueError(f"on_missing is {on_missing!r}, not drop, null or fail")
+    wide = cut_lineage(scan.scan_wide_columns(cells, family, qualifiers, every_row=every_row))
     missing = F.array_compact(F.array(*[F.when(F.col(q).isNull(), F.lit(q)) for q in qualifiers]))
-    quarantine(wide.where(~complete).select("rowkey", missing.alias("missing_qualifiers")), run_dir, target)
-    return warehouse.append(wide.where(complete).select(*qualifiers), target)
-
-
-def employee_wide_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full load: newest emp values of five qualifiers per row key appended to ``employee``."""
-    run = fresh_run_dir(spark, "employee_wide_load")
+    incomplete = wide.where(F.size(missing) > 0).select("rowkey", missing.alias("missing_qualifiers"))
+    if on_missing == "fail" and (first := incomplete.first()):
+        raise ValueError(f"row key {bytes(first.rowkey)!r} lacks {', '.join(first.missing_qualifiers)}")
+    if on_missing == "drop":
+        quarantine(incomplete, run_dir, target)
+        wide = wide.where(F.size(missing) == 0)
+    return warehouse.append(wide.select(*qualifiers), target)
+
+
+def wide_load_missing_policy(spark: SparkSession, data_dir: str, on_missing: str = "null",
+                             root: str | None = None) -> DataFrame:
+    """Full load of every row key with one of the five qualifiers; by default missing ones load as null.
+    Loads with the same ``root`` append to the same warehouse."""
+    root = root or fresh_run_dir(spark, "wide_load_missing_policy")
+    return wide_table_load(_cells(spark, data_dir), Warehouse(spark, f"{root}/warehouse"), root,
+                           on_missing=on_missing, every_row=False)
+
+
+def cell_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The first ``n`` decoded cells by row key and qualifier, with their position."""
+    first = cell_ops.decodable(scan.newest_cells(_cells(spark, data_dir), FAMILY)).orderBy("rowkey", "qualifier").limit(n)
+    pos = F.row_number().over(Window.orderBy("rowkey", "qualifier"))  # over n rows
+    return cell_ops.decode_cells(first.withColumn("pos", pos), "pos")
+
+
+def employee_wide_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Full load: newest emp values of five qualifiers per row key appended to ``employee``.  Loads
+    with the same ``root`` append to the same warehouse."""
+    run = root or fresh_run_dir(spark, "employee_wide_load")
     return wide_table_load(_cells(spark, data_dir), Warehouse(spark, f"{run}/warehouse"), run)
 
 
@@ -192,8 +218,7 @@ class CellResumeLoad:
                     .where((F.col("ts_ms") > F.lit(entry["lo"])) & (F.col("ts_ms") <= F.lit(entry["hi"])))
                     .dropDuplicates(["rowkey", "family", "qualifier", "ts_ms"]))
         versions = cut_lineage(versions)
-        quarantine(cell_ops.undecodable(versions).withColumn("batch", F.lit(entry["batch"])),
-                   self.root, f"employees_batch_{entry['batch']}")
+        quarantine(cell_ops.undecodable(versions), self.root, "employees", entry["batch"])
         overwrite_partition(cell_ops.decode_cells(versions).withColumn("batch", F.lit(entry["batch"])),
                             self.target_path, "batch")
         self.log.commit(entry)
@@ -216,9 +241,10 @@ class CellResumeLoad:
         return self.spark.read.parquet(self.target_path).drop("batch")
 
 
-def cell_resume_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resumable weekly load of emp cell versions; returns the target after the run."""
-    job = CellResumeLoad(spark, fresh_run_dir(spark, "cell_resume_load"))
+def cell_resume_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Resumable weekly load of emp cell versions; returns the target after the run.  A run with the
+    ``root`` of an earlier one resumes from its mark."""
+    job = CellResumeLoad(spark, root or fresh_run_dir(spark, "cell_resume_load"))
     job.run(_cells(spark, data_dir))
     return job.target()
 

@@ -19,10 +19,20 @@ ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 
 
 def parse_objects(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``_v``: the parsed object, or null when the line is not one JSON object."""
+    """Adds ``_v``: the parsed object, or null when the line is not one JSON object.
+
+    The parser ignores what follows a value, so a line is parsed as the only element of an array:
+    text or a second object after the first makes it malformed.  A line that itself closes the
+    array is parsed once more as the value of a field.  Of repeated fields the last one counts.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(line_col)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    closes = text.rlike(r"\}[ \t\r\n]*\]")
+    single = F.variant_get(wrapped, "$[1]", "variant").isNull() & (
+        ~closes | F.try_parse_json(F.concat(F.lit('{"line":'), text, F.lit("}"))).isNotNull())
     is_object = text.rlike(r"^[ \t\r\n]*\{")
-    return lines.withColumn(V, F.when(is_object, F.try_parse_json(text)))
+    return lines.withColumn(V, F.when(is_object & single, F.variant_get(wrapped, "$[0]", "variant")))
 
 
 def _path(field: str) -> str:
@@ -53,10 +63,6 @@ def text(field: str) -> Column:
     return F.when(kind(field) == "STRING", F.variant_get(F.col(V), _path(field), "string"))
 
 
-def boolean(field: str) -> Column:
-    return F.when(kind(field) == "BOOLEAN", F.variant_get(F.col(V), _path(field), "boolean"))
-
-
 def timestamp(field: str) -> Column:
     """ISO-8601 UTC text as a timestamp; anything else is null."""
     s = text(field)

@@ -71,9 +71,8 @@ def _parse(s: str, i: int = 0):
         return NULL, j
     if name in ("BIGINT", "INT", "SMALLINT", "TINYINT"):
         return ("bigint",), j
-    if name.startswith("DECIMAL"):
-        scale = int(name[name.index(",") + 1:-1])
-        return (("bigint",) if scale == 0 and int(name[8:name.index(",")]) <= 18 else ("double",)), j
+    if name.startswith("DECIMAL"):  # integers of 64 bits are BIGINT, so this one has a fraction, if only ".0"
+        return ("double",), j
     if name in ("DOUBLE", "FLOAT"):
         return ("double",), j
     if name == "BOOLEAN":

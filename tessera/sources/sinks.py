@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import cut_lineage
+
 LOAD_ID = "load_id"
 log = logging.getLogger(__name__)
 
@@ -36,13 +38,14 @@ def sink_key_value_text(df: DataFrame, key: str, value: str, path: str, order_by
 
 
 def sink_documents(df: DataFrame, uri: str, database: str, collection: str, key: str,
-                   fmt: str = "json") -> str:
-    """Publish one document per row, replacing earlier documents with the same key.
+                   fmt: str = "json", buckets: int = 64) -> str:
+    """Publish one document per row, replacing earlier documents with the same key and keeping all others.
 
     With ``fmt="mongodb"`` (connector on the classpath) rows are upserted by ``key`` as ``_id``.
-    The ``json`` fallback keeps the collection as a folder of JSON documents partitioned by a hash
-    bucket of the key; the buckets a run touches are rewritten whole, so a rerun replaces its
-    documents and never duplicates them.
+    The ``json`` fallback keeps the collection as a folder of JSON lines in ``buckets`` partitions
+    by a hash of the key.  Only the buckets that hold a published key are rewritten: their stored
+    documents without a new version are merged with the new ones.  A collection keeps the number of
+    buckets it was created with; choose it so that a bucket fits a task.
     """
     docs = df.withColumn("_id", F.col(key))
     if fmt == "mongodb":
@@ -51,9 +54,18 @@ def sink_documents(df: DataFrame, uri: str, database: str, collection: str, key:
          .option("operationType", "replace").option("idFieldList", "_id").save())
         return f"{uri}/{database}.{collection}"
     path = f"{uri.rstrip('/')}/{database}/{collection}"
-    bucketed = docs.withColumn("_bucket", F.pmod(F.xxhash64("_id"), F.lit(64)))
-    (bucketed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("_bucket").json(path))
+    new = docs.select(F.to_json(F.struct("*")).alias("value"), F.col("_id").cast("string").alias("_id"),
+                      F.pmod(F.xxhash64(F.col("_id").cast("string")), F.lit(buckets)).cast("int").alias("_bucket"))
+    try:
+        stored = df.sparkSession.read.schema("value string, _bucket int").text(path)
+    except AnalysisException:  # the first publication
+        stored = None
+    if stored is not None:
+        kept = (stored.join(new.select("_bucket").distinct(), "_bucket", "left_semi")
+                .withColumn("_id", F.get_json_object("value", "$._id")).join(new.select("_id"), "_id", "left_anti"))
+        new = cut_lineage(new.unionByName(kept))
+    (new.drop("_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("_bucket").text(path))
     return path
 
 
@@ -71,8 +83,10 @@ class Warehouse:
     def append(self, df: DataFrame, table: str, load_id: str | None = None) -> DataFrame:
         """Append rows (creating the table if absent); returns the appended rows as stored."""
         load_id = load_id or uuid.uuid4().hex[:16]
-        df.withColumn(LOAD_ID, F.lit(load_id)).write.mode("append").partitionBy(LOAD_ID).parquet(self.path(table))
-        return self.read(table).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+        tagged = df.withColumn(LOAD_ID, F.lit(load_id))
+        tagged.write.mode("append").partitionBy(LOAD_ID).parquet(self.path(table))
+        # a load without rows leaves no file to take the columns from
+        return self.spark.read.schema(tagged.schema).parquet(self.path(table)).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
     def overwrite(self, df: DataFrame, table: str) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(table))
@@ -89,10 +103,16 @@ class Warehouse:
         return self.spark.read.parquet(self.path(table))
 
 
-def quarantine(df: DataFrame, root: str, name: str) -> str:
-    """Write rejected rows (with their reason) to ``<root>/quarantine/<name>``; returns the path."""
+def quarantine(df: DataFrame, root: str, name: str, batch: str | int | None = None) -> str:
+    """Write rejected rows (with their reason) to ``<root>/quarantine/<name>``; returns the path.
+
+    With ``batch``, the rows replace those of an earlier run of the same batch.
+    """
     path = f"{root.rstrip('/')}/quarantine/{name}"
-    df.write.mode("append").parquet(path)
+    if batch is None:
+        df.write.mode("append").parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(f"{path}/batch={batch}")
     return path
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from ..sources.tables import read_table
 from .text_arrays import TextBlock, blocks, mix
+from .texts import byte_texts
 
 CLASSES = 128
 SHARED = 16
@@ -163,7 +164,7 @@ class WindowModel:
     @classmethod
     def fit(cls, documents: DataFrame, passes: int = 1) -> WindowModel:
         """Count words and train on every text of ``documents``; only the 65,536 most frequent words are looked up."""
-        texts = documents.select(F.col("text").cast("binary").alias("bytes"))
+        texts = byte_texts(documents).select("bytes")
         counts = cut_lineage(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
         totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
         top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()

@@ -24,6 +24,7 @@ from ..sources.tables import read_table
 from .components import connected_components
 from .sketches import band_hashes, fast_sketches
 from .text_arrays import TextBlock, blocks, mix, shingle_sets
+from .texts import byte_texts
 
 BINS = 128
 BLOCK_SETS = 256
@@ -128,7 +129,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     With 25 bands of 5 rows, a pair at similarity 0.85 is missed as a candidate with probability
     4e-7, at 0.80 with 5e-5, and it may still meet through a third text.
     """
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes"))
+    texts = byte_texts(documents)
     sketches = cut_lineage(texts.mapInArrow(
         _sketch_task(shingle_words, rows_per_band),
         "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"))

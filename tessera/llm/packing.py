@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .texts import byte_texts
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -156,7 +157,7 @@ def packed_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE
     an empty result.  ``ids`` is null unless ``keep_ids`` is set: the ids then travel with the
     pieces.  ``tokenizer`` is a file that executors can read.
     """
-    pieces = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes")).mapInArrow(
+    pieces = byte_texts(documents).mapInArrow(
         _piece_task(tokenizer, capacity, end_token, keep_ids),
         "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
     order = F.xxhash64("doc_id", "piece", "ids_crc32")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from .text_arrays import TextBlock, blocks, mix, ngram_hashes
+from .texts import byte_texts
 
 BUCKETS = 1 << 16
 LABELLED_SAMPLE = 20_000
@@ -145,7 +146,7 @@ class QualityRules:
                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
                   .withColumn("held_out", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2)) == 1))
         picked = F.broadcast(picked)
-        texts = documents.select("doc_id", F.col("text").cast("binary").alias("bytes"))
+        texts = byte_texts(documents)
         counts = (texts.join(picked, "doc_id", "left")
                   .select("bytes", F.expr("coalesce(quality = 1 AND NOT held_out, false)").alias("trusted"))
                   .mapInArrow(_count_grams, "bucket long, raw long, trusted long")

@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 from ..session import cut_lineage
 from ..sources.tables import read_table
 from .text_arrays import TextBlock, blocks, mix
+from .texts import byte_texts
 
 SEED_BYTES = 16
 BATCH_BYTES = 1 << 20
@@ -354,7 +355,7 @@ def cut_repeated_passages(documents: DataFrame, length: int = 50, whole_characte
     ignored.
     """
     others = F.struct(*(F.col(c) for c in carry)) if carry else F.lit(False)
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("bytes"), others.alias("others"))
+    texts = byte_texts(documents, others.alias("others"))
     staged = cut_lineage(texts.mapInArrow(_stage_task, "batch long, documents binary, n_bytes long"))
     parts = int((staged.agg(F.sum("n_bytes")).first()[0] or 0) // PART_BYTES) + 1
     staged = staged.drop("n_bytes")

@@ -24,7 +24,7 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 OPEN_BINS = 1024
 TEXTS = 200
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 150_000
 _LEARN_WORDS = 5_000
 
 

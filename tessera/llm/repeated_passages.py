@@ -174,6 +174,7 @@ def _per_row(work):
         for batch in batches:
             for row in batch.to_pylist():
                 yield from work(row)
+        pa.default_memory_pool().release_unused()  # the worker lives on
     return run
 
 

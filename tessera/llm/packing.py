@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 OPEN_BINS = 1024
 TEXTS = 200
-_CACHED_WORDS = 150_000
+_CACHED_WORDS = 400_000
 _LEARN_WORDS = 5_000
 
 
@@ -39,14 +40,17 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
         self.number: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
+    def _forget(self, keep: int) -> None:
+        """Drop all but the first ``keep`` words: frequent words are met early."""
+        self.number = dict(islice(self.number.items(), keep))
+        self.starts, self.sizes = self.starts[:keep].copy(), self.sizes[:keep].copy()
+        self.ids = self.ids[:int(self.sizes.sum())].copy()
+
     def _learn(self, words: list[bytes]) -> None:
         found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
                                                                 add_special_tokens=False)]
@@ -60,7 +64,7 @@ class WordTokenizer:
 
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         if len(self.number) > _CACHED_WORDS:
-            self.clear()
+            self._forget(_CACHED_WORDS // 2)
         split = [(t or b"").split() for t in texts]
         new = set().union(*split).difference(self.number)
         new = sorted(new)

@@ -167,7 +167,10 @@ class WindowModel:
         texts = byte_texts(documents).select("bytes")
         counts = cut_lineage(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
         totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+        # rare words are left out before sorting, so tasks together return little more than the words kept
+        share = max(0.0, 1 - 1.1 * KNOWN_WORDS / max(totals[1], 1))
+        least = counts.agg(F.percentile_approx("n", share, 100_000)).first()[0] or 0
+        top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
         vocabulary = Vocabulary(top.word.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64), *totals)
         parameters = start_parameters(vocabulary)
         for _ in range(passes):

@@ -9,7 +9,9 @@ is needed and none is left, the fullest open bin closes.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -27,24 +29,51 @@ OPEN_BINS = 1024
 TEXTS = 200
 _CACHED_WORDS = 400_000
 _LEARN_WORDS = 5_000
+# A letter or digit and the ASCII punctuation after it; apostrophes can belong to a contraction.
+_BEFORE_PUNCTUATION = re.compile(rb"(?<=[a-z0-9])(?=[!-&(-/:-@\[-`{-~])")
+# Byte-level vocabularies write a printable Latin-1 byte as itself and the n-th other byte as character 256 + n.
+_OTHER_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_OTHER_BYTES)}
+
+
+def is_latin_letters(word: str) -> bool:
+    """Lower-case Latin letters in one code point each, which normalisation leaves as they are."""
+    return word.isalpha() and max(word) < "\u0250" and word == word.lower()
 
 
 class WordTokenizer:
     """Token ids of whole texts from a tokenizer that never joins text across white space.
 
     Each distinct word between spaces and control characters is tokenised once and its ids are
-    reused, which gives the ids of the whole text for such a vocabulary.
+    reused, which gives the ids of the whole text for such a vocabulary.  A vocabulary that also
+    ignores case and parts words from punctuation needs fewer distinct words: texts are then
+    lower-cased and parted before the look-up, unless they may hold a special token.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.parts_words = self._ids("Stone7.,B") == self._ids("stone7 .,b")
+        self.plain_letters = self._ids("caf\u00e9") == self._letter_ids("caf\u00e9")
         self.number: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _letter_ids(self, word: str) -> list[int]:
+        """Ids of a word of lower-case Latin letters, straight from the vocabulary."""
+        characters = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return [t.id for t in self.tokenizer.model.tokenize(characters)]
+
+    def _words(self, text: bytes | None) -> list[bytes]:
+        if text and self.parts_words and b"<|" not in text:
+            text = _BEFORE_PUNCTUATION.sub(b" ", text.lower())
+        return (text or b"").split()
+
     def _forget(self, keep: int) -> None:
         """Drop all but the first ``keep`` words: frequent words are met early."""
         self.number = dict(islice(self.number.items(), keep))
@@ -52,8 +81,11 @@ class WordTokenizer:
         self.ids = self.ids[:int(self.sizes.sum())].copy()
 
     def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words],
-                                                                add_special_tokens=False)]
+        texts = {w: w.decode("utf-8", "replace") for w in words}
+        letters = [w for w, text in texts.items() if self.plain_letters and is_latin_letters(text)]
+        found = [self._letter_ids(texts.pop(w)) for w in letters]
+        found += [e.ids for e in self.tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)]
+        words = [*letters, *texts]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         starts = len(self.ids) + np.cumsum(sizes) - sizes
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
@@ -65,7 +97,7 @@ class WordTokenizer:
     def encode(self, texts: list[bytes | None]) -> list[np.ndarray]:
         if len(self.number) > _CACHED_WORDS:
             self._forget(_CACHED_WORDS // 2)
-        split = [(t or b"").split() for t in texts]
+        split = [self._words(t) for t in texts]
         new = set().union(*split).difference(self.number)
         new = sorted(new)
         for low in range(0, len(new), _LEARN_WORDS):
@@ -80,6 +112,12 @@ class WordTokenizer:
         return out
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker; later tasks find the words that earlier ones learnt."""
+    return WordTokenizer(path)
+
+
 class OpenBins:
     """Bins of one task that still take pieces."""
 
@@ -118,7 +156,7 @@ class OpenBins:
 
 def _piece_task(path: str, capacity: int, end_token: int, keep_ids: bool):
     def run(batches):
-        tokenizer = WordTokenizer(path)
+        tokenizer = worker_tokenizer(path)
         end = np.array([end_token], np.uint32)
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 from tessera.llm.language_model import WindowModel, score_documents
 from tessera.llm.mixing import mixed_documents
-from tessera.llm.packing import OpenBins, default_tokenizer, packed_pieces
+from tessera.llm.packing import OpenBins, WordTokenizer, default_tokenizer, packed_pieces
 from tessera.llm.quality import keep_good_documents, quality_verdicts
 from tessera.sources.tables import read_table
 
@@ -103,6 +103,17 @@ def test_packing_keeps_every_token_once(odd_documents, no_documents):
     assert packed_pieces(no_documents, default_tokenizer()).count() == 0
 
 
+def test_words_have_the_ids_of_the_whole_text():
+    # corrupted and odd texts, made up for the test
+    texts = ["Don't stop'S, <|ENDOFTEXT|> a<|endoftext|>b", "rock&'s 'tis dogs', x''s,y", "\u0130 \u0130A, KK.\u00df\u03a3 \u03a3.",
+             "\u00e9,\u00e9 a\u0338 \u226e e\u0301te\u0301 \u00c9T\u00c9", "a.\u0301b a_b-c~d 12,3", "x\x00y\x1cz q", "\\a]b[c^d`e{f}", "", None]
+    words = WordTokenizer(default_tokenizer())
+    plain = Tokenizer.from_file(default_tokenizer())
+    for _ in range(2):
+        found = words.encode([None if t is None else t.encode() for t in texts])
+        assert [ids.tolist() for ids in found] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_open_bins_take_the_best_fit_and_close_the_fullest():
     bins = OpenBins(10, 2)
     assert [bins.place(n) for n in (6, 7, 3, 8, 4, 10)] == [(0, 0), (1, 0), (1, 7), (2, 0), (0, 6), (3, 0)]

@@ -22,15 +22,17 @@ from tessera.session import cut_lineage
 
 MAX_DEPTH = 30
 MAX_BINS = 256
+MIN_PARTITIONS = 8
+PARTITION_ROWS = 500_000
 CHECKPOINT_EVERY = 10
 
 
 def assemble(df: DataFrame, features: list[str], out: str = "features", key: str = "row_no") -> DataFrame:
-    """Feature vector column, on a layout fixed by the row key: hash partitions of ``key``, sorted
-    within.  MLlib's seeded sampling (bootstrap, split candidates) draws per partition, so a fixed
-    layout makes a seeded fit repeat exactly however the input was partitioned."""
+    """Feature vector column, on a layout fixed by the rows: hash partitions of ``key``, as many as the
+    number of rows asks for, sorted within.  MLlib's seeded sampling (bootstrap, split candidates)
+    draws per partition, so a seeded fit repeats exactly whatever the input's or session's partitions."""
     if key in df.columns:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n = max(MIN_PARTITIONS, math.ceil(df.count() / PARTITION_ROWS))
         df = df.repartition(n, key).sortWithinPartitions(key)
     return VectorAssembler(inputCols=features, outputCol=out).transform(df)
 

@@ -12,27 +12,32 @@ from tessera.sources.json_records import ADMISSION, EXAM, invalid_lines, newest_
 from tessera.sources.json_schema import infer_schema, schema_rows
 from tessera.operators.sql import sql_transform
 from tessera.sources.sinks import quarantine, sink_documents, sink_parquet
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, scan_text
 from tessera.streaming.exam_ingest import current_exams, start_exam_ingest
 
 DOCUMENT_DATABASE = "university"
 DOCUMENT_COLLECTION = "dsresult"
 
 
-def _lines(spark, data_dir, table):
+def _lines(spark, data_dir, table, files=None):
+    """Lines of a table, or of JSON-lines files where ``files`` names some."""
+    if files:
+        return scan_text(spark, files).withColumnRenamed("value", "line")
     return read_table(spark, data_dir, table).select("line")
 
 
-def admission_records(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def admission_records(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                      files: str | None = None) -> DataFrame:
     """Valid admission records, newest per student; invalid lines quarantined under ``run_dir``."""
-    lines = _lines(spark, data_dir, "admission_json")
+    lines = _lines(spark, data_dir, "admission_json", files)
     if run_dir:
         quarantine(invalid_lines(lines, ADMISSION), run_dir, "admission_json")
     return newest_valid(lines, ADMISSION)
 
 
-def exam_records(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    lines = _lines(spark, data_dir, "exam_json")
+def exam_records(spark: SparkSession, data_dir: str, run_dir: str | None = None,
+                 files: str | None = None) -> DataFrame:
+    lines = _lines(spark, data_dir, "exam_json", files)
     if run_dir:
         quarantine(invalid_lines(lines, EXAM), run_dir, "exam_json")
     return newest_valid(lines, EXAM)
@@ -89,15 +94,17 @@ GROUP BY m.program, e.subject
 
 
 def student_sql_etl(spark: SparkSession, data_dir: str, master_sql: str = MASTER_SQL, result_sql: str = RESULT_SQL,
-                    document_uri: str | None = None, document_format: str = "json") -> DataFrame:
+                    document_uri: str | None = None, document_format: str = "json",
+                    admission_files: str | None = None, exam_files: str | None = None) -> DataFrame:
     """The batch job with the caller's SQL: one statement over ``admissionmaster``, whose result is
     staged as ``studentmaster``, and one that joins it to ``exammaster``.  Every result row becomes a
-    document; nothing is published if a statement fails."""
+    document; nothing is published if a statement fails.  The inputs may be given as JSON-lines
+    files instead of tables."""
     run = fresh_run_dir(spark, "student_sql_etl")
-    master = sql_transform(spark, master_sql, admissionmaster=admission_records(spark, data_dir, run))
+    master = sql_transform(spark, master_sql, admissionmaster=admission_records(spark, data_dir, run, admission_files))
     sink_parquet(master, f"{run}/student_master")
     result = sql_transform(spark, result_sql, studentmaster=spark.read.parquet(f"{run}/student_master"),
-                           exammaster=exam_records(spark, data_dir, run))
+                           exammaster=exam_records(spark, data_dir, run, exam_files))
     sink_parquet(result, f"{run}/result")
     staged = spark.read.parquet(f"{run}/result")
     documents = staged.withColumn("document_id", F.sha2(F.to_json(F.struct(*staged.columns)), 256))

@@ -9,7 +9,7 @@ from tessera.operators import text as ops
 from tessera.functions.text import tokenize_whitespace
 from tessera.session import cut_lineage, fresh_run_dir
 from tessera.sources.sinks import sink_key_value_text, write_report
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, scan_text_lines
 
 SEARCH_NEEDLE = "Spark"
 
@@ -73,6 +73,11 @@ def text_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
     return concordance(_lines(spark, data_dir))
 
 
+def text_folder_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """The same index for a folder of text files."""
+    return concordance(scan_text_lines(spark, folder))
+
+
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count splitting each line at every single space, the empty token included."""
     return ops.word_count_space(_lines(spark, data_dir))

@@ -95,7 +95,7 @@ def cell_key_range(spark: SparkSession, data_dir: str, lo: int = KEY_RANGE[0], h
 
 def wide_table_load(cells: DataFrame, warehouse: Warehouse, run_dir: str, family: str = FAMILY,
                     qualifiers: list[str] = EMPLOYEE_QUALIFIERS, target: str = "employee",
-                    on_missing: str = "drop", every_row: bool = True) -> DataFrame:
+                    on_missing: str = "fail", every_row: bool = True) -> DataFrame:
     """Append the newest values of ``qualifiers`` per row key; returns the appended rows.
 
     ``on_missing`` says what a row key without some of them does: ``drop`` sends it to quarantine
@@ -135,7 +135,7 @@ def employee_wide_load(spark: SparkSession, data_dir: str, root: str | None = No
     """Full load: newest emp values of five qualifiers per row key appended to ``employee``.  Loads
     with the same ``root`` append to the same warehouse."""
     run = root or fresh_run_dir(spark, "employee_wide_load")
-    return wide_table_load(_cells(spark, data_dir), Warehouse(spark, f"{run}/warehouse"), run)
+    return wide_table_load(_cells(spark, data_dir), Warehouse(spark, f"{run}/warehouse"), run, on_missing="drop")
 
 
 def configured_wide_load_from(spark: SparkSession, config_path: str, resolve, run_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def configured_wide_load_from(spark: SparkSession, config_path: str, resolve, ru
     cfg = read_job_config(spark, config_path)
     cells = resolve(str(cfg[TABLE_KEY]))
     log.info("loading table %s from host %s", cfg[TABLE_KEY], cfg[HOST_KEY])
-    return wide_table_load(cells, Warehouse(spark, f"{run_dir}/warehouse"), run_dir)
+    return wide_table_load(cells, Warehouse(spark, f"{run_dir}/warehouse"), run_dir, on_missing="drop")
 
 
 def configured_wide_load(spark: SparkSession, data_dir: str) -> DataFrame:

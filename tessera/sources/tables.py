@@ -3,7 +3,8 @@ selections applied later reach the file scan (Parquet pushdown, column pruning).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -20,6 +21,22 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(path, line_no, line) of every line of the text files at ``path``.
+
+    Large files are read in blocks by several tasks, so a line's number is its place in its block
+    plus the lines of the blocks before it.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("path", "block").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+              .select("path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    return lines.join(blocks, ["path", "block"]).select(
+        "path", (F.col("id") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
+
+
 def scan_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """JSON lines; with no schema Spark infers one in a distributed pass."""
     reader = spark.read

@@ -8,6 +8,7 @@ from tessera.functions.text import tokenize_space, tokenize_whitespace
 from tessera.plans import streams
 from tessera.plans import text as plans
 from tessera.streaming import word_count as wc
+from tessera.plans.text import text_folder_concordance
 from tests.conftest import duck, rows_of, sql_rows
 
 # Hand-built lines covering doubled, leading and trailing spaces, tabs, vertical tabs and form feeds.
@@ -69,3 +70,17 @@ def test_word_count_stream_restart(spark, tiny):
     expected = sql_rows(duck(tiny), plans.WORD_COUNT_WHITESPACE_SQL)
     assert rows_of(wc.current_counts(spark, res)) == expected
     assert rows_of(streams.word_count_stream(spark, tiny)) == expected
+
+
+def test_concordance_of_a_folder_numbers_lines_across_blocks(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("".join(f"w{i % 7} x\n" for i in range(500)))
+    (tmp_path / "b.txt").write_text("x\n\nx x\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        got = {(r.word, r.path[-5:]): (r.cnt, r.line_nos) for r in text_folder_concordance(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got[("x", "b.txt")] == (3, [1, 3])
+    assert got[("x", "a.txt")] == (500, list(range(1, 501)))
+    assert got[("w3", "a.txt")][1] == list(range(4, 501, 7))

@@ -84,11 +84,13 @@ def test_replies_follow_what_they_quote(spark):
     rows = [(1, "user", "Hello  there"), (2, "assistant", "Hi!\nOn Monday, Ann wrote:\n> hello there"),
             (3, "user", "Thanks\n> Hi!\n> > Hello there"), (4, "user", "Hello there"),
             (5, "assistant", "Welcome\n> Hello there"), (6, "user", "Trimmed\n> Welcome"), (7, "user", None), (8, "user", ""),
-            (9, "user", "Unknown\n> never said"), (None, "user", "Hello there"), (4, "user", "Hello there")]
+            (9, "user", "Unknown\n> never said"), (None, "user", "Hello there"), (4, "user", "Hello there"),
+            (10, "user", "Older levels trimmed\n> Thanks\n>> hi!")]
     messages = spark.createDataFrame([(*r, 0) for r in rows], "message_id long, role string, text string, parent_id int")
     found = link_replies(messages)
     assert found.count() == len(rows)
     assert {r.message_id: (r.conversation_id, r.reply_level, r.parent_id, r.text) for r in found.collect() if r.message_id} == {
         1: (1, 0, None, "Hello  there"), 2: (1, 1, 1, "Hi!"), 3: (1, 2, 2, "Thanks"), 4: (4, 0, None, "Hello there"),
-        5: (4, 1, 4, "Welcome"), 6: (4, 2, 5, "Trimmed"), 7: (7, 0, None, ""), 8: (8, 0, None, ""), 9: (9, 0, None, "Unknown")}
+        5: (4, 1, 4, "Welcome"), 6: (4, 2, 5, "Trimmed"), 7: (7, 0, None, ""), 8: (8, 0, None, ""), 9: (9, 0, None, "Unknown"),
+        10: (1, 3, 3, "Older levels trimmed")}
     assert link_replies(messages.where("false")).count() == 0

@@ -98,15 +98,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     parents = parsed.select("message_id").distinct().join(find_parents(parsed), "message_id", "left")
     reach = cut_lineage(parents.where("message_id IS NOT NULL").select(
         "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"),
-        F.when(F.col("parent_id").isNull(), 0).otherwise(1).cast("long").alias("reply_level")))
-    while True:  # each pass doubles how far up a message sees
-        above = reach.select(F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("reply_level").alias("more"))
-        moved = cut_lineage(reach.join(above, "top").select(
-            "message_id", "parent_id", F.col("higher").alias("top"), (F.col("reply_level") + F.col("more")).alias("reply_level"),
-            (F.col("higher") != F.col("top")).alias("moved")))
-        reach = moved.drop("moved")
-        if moved.where("moved").isEmpty():
-            break
-    return (parsed.select("message_id", "role", "text").join(reach, "message_id", "left")
+        F.col("parent_id").isNotNull().cast("long").alias("reply_level"), F.col("parent_id").isNull().alias("settled")))
+    settled, rising = reach.where("settled"), reach.where("NOT settled")
+    while not rising.isEmpty():  # each pass doubles how far up a message sees; those that see the first message are done
+        above = settled.unionByName(rising).select(F.col("message_id").alias("top"), F.col("top").alias("higher"),
+                                                   F.col("reply_level").alias("more"), "settled")
+        moved = cut_lineage(rising.drop("settled").join(above, "top").select(
+            "message_id", "parent_id", F.col("higher").alias("top"), (F.col("reply_level") + F.col("more")).alias("reply_level"), "settled"))
+        settled, rising = settled.unionByName(moved.where("settled")), moved.where("NOT settled")
+    return (parsed.select("message_id", "role", "text").join(settled.drop("settled"), "message_id", "left")
             .select(F.col("top").alias("conversation_id"), F.coalesce("reply_level", F.lit(0).cast("long")).alias("reply_level"),
                     "message_id", "parent_id", "role", "text"))

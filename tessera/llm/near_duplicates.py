@@ -24,7 +24,7 @@ from ..sources.tables import read_table
 from .components import connected_components
 from .sketches import band_hashes, fast_sketches
 from .text_arrays import TextBlock, blocks, mix, shingle_sets
-from .texts import byte_texts
+from .texts import byte_texts, give_back_memory
 
 BINS = 128
 BLOCK_SETS = 256
@@ -47,6 +47,7 @@ def _sketch_task(shingle_words: int, rows: int):
                                                  pa.array(bands.ravel().view(np.int64)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, n), pa.array(sizes), *digest, lists],
                                                  ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            give_back_memory()
     return run
 
 

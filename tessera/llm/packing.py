@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .texts import byte_texts
+from .texts import byte_texts, give_back_memory
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -158,6 +158,7 @@ def _piece_task(path: str, capacity: int, end_token: int, keep_ids: bool):
     def run(batches):
         tokenizer = worker_tokenizer(path)
         end = np.array([end_token], np.uint32)
+        give_back_memory()
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for low in range(0, len(texts), TEXTS):
@@ -172,6 +173,7 @@ def _piece_task(path: str, capacity: int, end_token: int, keep_ids: bool):
                 kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                                  ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+            give_back_memory()
     return run
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from ..session import cut_lineage
 from ..sources.tables import read_table
 from .text_arrays import TextBlock, blocks, mix
-from .texts import byte_texts
+from .texts import byte_texts, give_back_memory
 
 SEED_BYTES = 16
 BATCH_BYTES = 1 << 20
@@ -174,7 +174,7 @@ def _per_row(work):
         for batch in batches:
             for row in batch.to_pylist():
                 yield from work(row)
-        pa.default_memory_pool().release_unused()  # the worker lives on
+                give_back_memory()
     return run
 
 
@@ -301,7 +301,10 @@ def _index_task(length: int):
             _unpack(x.as_py(), (np.int64, 1), (np.int32, 1), (np.int32, 1), (np.uint8, wide)) for x in table.column("runs")))
         marks = mark_repeats(np.concatenate(contexts).reshape(-1, wide), np.concatenate(lows).astype(np.int64),
                              np.concatenate(counts).astype(np.int64), np.concatenate(owners), length)
-        return _answers(table, "repeated", marks, [int(c.sum()) for c in counts])
+        sizes = [int(c.sum()) for c in counts]
+        del owners, lows, counts, contexts
+        give_back_memory()
+        return _answers(table, "repeated", marks, sizes)
     return run
 
 

@@ -38,5 +38,6 @@ def start_exam_ingest(spark: SparkSession, source_glob: str, checkpoint: str, ta
 
 def current_exams(spark: SparkSession, target: str) -> DataFrame:
     """The target as of now: per exam id the record with the latest ``taken_at`` (null earliest;
-    ties to the greater line) over all ingested batches."""
-    return newest_per_key(spark.read.parquet(target).drop("batch_id"), EXAM)
+    ties to the greater line) over all ingested batches; no rows if no valid line has arrived."""
+    columns = newest_valid(spark.createDataFrame([], LINE_SCHEMA), EXAM, keep_line=True).schema
+    return newest_per_key(spark.read.schema(columns).parquet(target), EXAM)

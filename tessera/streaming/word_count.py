@@ -37,7 +37,7 @@ def start_word_count_stream(spark: SparkSession, source_glob: str, checkpoint: s
 
 
 def current_counts(spark: SparkSession, result_path: str) -> DataFrame:
-    """The newest count of every word in the result table."""
-    deltas = spark.read.parquet(result_path)
+    """The newest count of every word in the result table; no rows if no word has arrived."""
+    deltas = spark.read.schema("word string, cnt long, batch_id long").parquet(result_path)
     return deltas.groupBy("word").agg(F.max_by("cnt", "batch_id").alias("cnt"))
 

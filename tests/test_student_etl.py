@@ -76,3 +76,13 @@ def test_schema_inference_agrees_with_spark_json_reader(spark, data_root, tmp_pa
     want = {f.name: f.dataType.simpleString() for f in inferred.schema.fields if f.name != "_corrupt_record"}
     got = dict(r for r in (tuple(x) for x in plans.admission_schema_inference(spark, d).collect()))
     assert got == want
+
+
+def test_exam_ingest_without_valid_lines(spark, tmp_path):
+    """The lines are made up for this test."""
+    spark.createDataFrame([("not json",), ('{"exam_id": null}',)], "line string").write.parquet(f"{tmp_path}/in/exams.parquet")
+    args = (f"{tmp_path}/in/*.parquet", f"{tmp_path}/checkpoint", f"{tmp_path}/target", f"{tmp_path}/quarantine")
+    exam_ingest.start_exam_ingest(spark, *args).awaitTermination()
+    got = exam_ingest.current_exams(spark, f"{tmp_path}/target")
+    assert got.count() == 0 and {"exam_id", "student_id", "taken_at"} <= set(got.columns)
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 2

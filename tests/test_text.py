@@ -84,3 +84,10 @@ def test_concordance_of_a_folder_numbers_lines_across_blocks(spark, tmp_path):
     assert got[("x", "b.txt")] == (3, [1, 3])
     assert got[("x", "a.txt")] == (500, list(range(1, 501)))
     assert got[("w3", "a.txt")][1] == list(range(4, 501, 7))
+
+
+def test_word_count_stream_without_words(spark, tmp_path):
+    spark.createDataFrame([("a.txt", 1, " "), ("a.txt", 2, "")], "path string, line_no long, line string") \
+        .write.parquet(f"{tmp_path}/in/lines.parquet")
+    wc.start_word_count_stream(spark, f"{tmp_path}/in/*.parquet", f"{tmp_path}/checkpoint", f"{tmp_path}/counts").awaitTermination()
+    assert wc.current_counts(spark, f"{tmp_path}/counts").count() == 0

@@ -187,10 +187,11 @@ class WindowModel:
             block = TextBlock(run)
             classes, log_p = self.vocabulary.look_up(block.word_hashes(True))
             around, log_p = windows(classes, block.text_of_words()), log_p.copy()
-            for low in range(0, len(classes), STEP_WORDS):
-                target = classes[low:low + STEP_WORDS]
-                _, odds, sums = forward(self.parameters, around[:, low:low + STEP_WORDS])
-                log_p[low:low + STEP_WORDS] += np.log(odds[np.arange(len(target)), target] / sums)
+            for first, n in zip(block.first_word, block.n_words):  # text by text, so that rounding depends on the text alone
+                for low in range(first, first + n, STEP_WORDS):
+                    step = slice(low, min(low + STEP_WORDS, first + n))
+                    _, odds, sums = forward(self.parameters, around[:, step])
+                    log_p[step] += np.log(odds[np.arange(len(odds)), classes[step]] / sums)
             total = np.bincount(block.text_of_words(), weights=log_p, minlength=len(run))
             parts.append(pd.DataFrame({"n_words": block.n_words, "log_likelihood": total}))
         return pd.concat(parts, ignore_index=True)

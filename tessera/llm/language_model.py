@@ -1,12 +1,13 @@
 """Masked pseudo-likelihood scores from a small bidirectional network.
 
 The network predicts every word from the two words on either side of it; the sum of the
-conditional log-probabilities scores a text.  Words are grouped into classes: the most frequent
-ones have a class each, the others share classes by hash.  The network gives P(class | window), and
-word counts over the whole corpus give P(word | class).
+conditional log-probabilities scores a text.  Words are the leaves of a binary tree, frequent ones
+near its root, and the network gives the odds at every fork on the way to a word.  The most frequent
+words have a leaf each.  The others share leaves by hash, and word counts over the whole corpus give
+P(word | leaf).
 
 Every task trains the common start on all of its texts with numpy, and the parameters are averaged
-with the number of words as weights (iterative parameter mixing), so no text leaves its task.
+with the number of their uses as weights (iterative parameter mixing), so no text leaves its task.
 """
 
 from __future__ import annotations
@@ -22,14 +23,16 @@ from ..sources.tables import read_table
 from .text_arrays import TextBlock, blocks, mix
 from .texts import byte_texts
 
-CLASSES = 128
-SHARED = 16
+CLASSES = 1024
+SHARED = 64
 KNOWN_WORDS = 65_536
+SHARED_LEAVES = 1024
 HIDDEN = 16
 STEP_WORDS = 2048
 RATE = 0.1
 WINDOW = (-2, -1, 1, 2)
-_SHAPES = ((len(WINDOW), CLASSES + 1, HIDDEN), (HIDDEN,), (HIDDEN, CLASSES), (CLASSES,))
+PART = 32_768
+BUSY_FORKS = 256
 
 
 def _count_words(batches):
@@ -53,48 +56,76 @@ def _count_words(batches):
     yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
+def word_tree(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A Huffman tree: where each leaf's way starts and ends, the forks and turns of all ways, and the forks' log-odds."""
+    n = len(weights)
+    order = np.argsort(weights, kind="stable").tolist()
+    mass = np.concatenate((weights, np.zeros(n - 1))).tolist()
+    parent, first = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool)
+    log_odds = np.zeros(n - 1, np.float32)
+    leaf, inner = 0, n
+    for fork in range(n, 2 * n - 1):
+        pair = []
+        for _ in range(2):
+            if inner >= fork or (leaf < n and mass[order[leaf]] <= mass[inner]):
+                pair.append(order[leaf])
+                leaf += 1
+            else:
+                pair.append(inner)
+                inner += 1
+        parent[pair], first[pair[0]] = fork, True
+        mass[fork] = mass[pair[0]] + mass[pair[1]]
+        log_odds[fork - n] = np.log(mass[pair[0]] / mass[pair[1]])
+    leaves, at, steps = np.arange(n), np.arange(n), []
+    while len(at):
+        steps.append((leaves, parent[at] - n, first[at]))
+        below = parent[at] < 2 * n - 2
+        leaves, at = leaves[below], parent[at][below]
+    leaves, forks, turns = (np.concatenate(x) for x in zip(*steps))
+    order = np.argsort(leaves, kind="stable")
+    ends = np.concatenate(([0], np.cumsum(np.bincount(leaves, minlength=n))))
+    return ends, forks[order].astype(np.int32), turns[order], log_odds
+
+
 class Vocabulary:
-    """Classes of all words and log P(word | class)."""
+    """Classes of the words around a word, and the leaves of the words to predict."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, all_words: int, all_types: int):
-        """``words`` are the hashes of the most frequent words, by falling count."""
-        own = CLASSES - SHARED
-        shared_class = self._shared(words)
-        rest = max(all_words - int(counts.sum()), 0) + 1
-        mass = np.bincount(shared_class[own:] - own, weights=counts[own:], minlength=SHARED) + rest / SHARED
-        classes = np.where(np.arange(len(words)) < own, np.arange(len(words)), shared_class)
-        log_p = np.where(np.arange(len(words)) < own, 0.0, np.log(np.maximum(counts, 1) / mass[shared_class - own]))
-        order = np.argsort(words)
-        self.words, self.classes, self.log_p = words[order], classes[order], log_p[order]
-        self.rest_log_p = np.log(1 / max(all_types - len(words), 1) * rest / mass)
-        frequency = np.concatenate((counts[:own], np.zeros(max(own - len(counts), 0)), mass)) + 1
-        self.log_frequency = np.log(frequency / frequency.sum())
-
-    @staticmethod
-    def _shared(words: np.ndarray) -> np.ndarray:
-        return (CLASSES - SHARED + (mix(words, 31) % np.uint64(SHARED))).astype(np.int64)
+    def __init__(self, words: np.ndarray, counts: np.ndarray, shared: np.ndarray):
+        """``words`` are the hashes of the most frequent words, by falling count; ``shared`` counts the others by leaf."""
+        self.ends, self.forks, self.turns, self.log_frequency = word_tree(
+            np.concatenate((counts, np.maximum(shared, 1 / SHARED_LEAVES))))
+        self.places = np.argsort(words)
+        self.words, self.shared_log_p = words[self.places], -np.log(np.maximum(shared, 1))
 
     def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        classes = self._shared(words)
-        log_p = self.rest_log_p[classes - (CLASSES - SHARED)]
+        """(class, leaf) of every word; leaves from ``len(self.words)`` on are shared."""
+        leaves = len(self.words) + (words % np.uint64(len(self.shared_log_p))).astype(np.int64)
         if len(self.words):
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-            known = self.words[at] == words
-            classes = np.where(known, self.classes[at], classes)
-            log_p = np.where(known, self.log_p[at], log_p)
-        return classes, log_p
+            leaves = np.where(self.words[at] == words, self.places[at], leaves)
+        own = CLASSES - SHARED
+        return np.where(leaves < min(own, len(self.words)), leaves, own + (mix(words, 31) % np.uint64(SHARED)).astype(np.int64)), leaves
+
+    def ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The forks and turns to all ``leaves`` in a row, whose they are, and where each way starts."""
+        lengths = self.ends[leaves + 1] - self.ends[leaves]
+        starts = np.cumsum(lengths) - lengths
+        at = np.arange(int(lengths.sum())) + np.repeat(self.ends[leaves] - starts, lengths)
+        return self.forks[at], self.turns[at], np.repeat(np.arange(len(leaves)), lengths), starts
 
 
 def start_parameters(vocabulary: Vocabulary) -> np.ndarray:
-    random = np.random.default_rng(5)
-    parts = [random.normal(0, 0.3, _SHAPES[0]), np.zeros(_SHAPES[1]), random.normal(0, 0.1, _SHAPES[2]),
-             vocabulary.log_frequency]
-    return np.concatenate([p.ravel() for p in parts]).astype(np.float32)
+    around = np.random.default_rng(5).normal(0, 0.3, len(WINDOW) * (CLASSES + 1) * HIDDEN)
+    forks = len(vocabulary.log_frequency)
+    return np.concatenate((around, np.zeros(HIDDEN + forks * HIDDEN), vocabulary.log_frequency)).astype(np.float32)
 
 
 def _views(flat: np.ndarray) -> list[np.ndarray]:
-    ends = np.cumsum([int(np.prod(s)) for s in _SHAPES])
-    return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), _SHAPES)]
+    """Vectors of the classes by place in the window, their bias, vectors of the forks and their log-odds."""
+    around = len(WINDOW) * (CLASSES + 1) * HIDDEN
+    forks = (len(flat) - around - HIDDEN) // (HIDDEN + 1)
+    embed, bias, out, odds = np.split(flat, np.cumsum([around, HIDDEN, forks * HIDDEN]))
+    return [embed.reshape(len(WINDOW), CLASSES + 1, HIDDEN), bias, out.reshape(forks, HIDDEN), odds]
 
 
 def windows(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -106,55 +137,122 @@ def windows(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
     return out
 
 
-def forward(flat: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hidden values, the exponentials of all classes' logits and their sums."""
-    embed, bias, out, out_bias = _views(flat)
+def hidden_values(flat: np.ndarray, around: np.ndarray) -> np.ndarray:
+    embed, bias, _, _ = _views(flat)
     hidden = bias + embed[0][around[0]]
     for k in range(1, len(WINDOW)):
         hidden += embed[k][around[k]]
-    np.tanh(hidden, out=hidden)
-    odds = hidden @ out
-    odds += out_bias
-    np.minimum(odds, 80, out=odds)
-    np.exp(odds, out=odds)
-    return hidden, odds, odds @ np.ones(CLASSES, np.float32)
-
-
-def train_step(flat: np.ndarray, squares: np.ndarray, around: np.ndarray, target: np.ndarray) -> None:
-    """One Adagrad step on a batch of words, in place."""
-    hidden, error, total = forward(flat, around)
-    error /= (total * len(target))[:, None]
-    error[np.arange(len(target)), target] -= np.float32(1 / len(target))
-    gradient = np.zeros_like(flat)
-    embed, bias, out, out_bias = _views(gradient)
-    out[:], out_bias[:] = hidden.T @ error, np.ones(len(target), np.float32) @ error
-    back = (error @ _views(flat)[2].T) * (1 - hidden * hidden)
-    bias[:] = back.sum(axis=0)
+    return np.tanh(hidden, out=hidden)
+
+
+def _logits(hidden: np.ndarray, out: np.ndarray, odds: np.ndarray, forks: np.ndarray, word: np.ndarray):
+    """The log-odds at ``forks``, which of them are near the root, and the values and vectors of the others.
+
+    The last forks are nearest to the root.  Most words pass some of them, so these are multiplied as a matrix.
+    """
+    base = max(len(out) - BUSY_FORKS, 0)
+    busy = np.flatnonzero(forks >= base)
+    rest = np.flatnonzero(forks < base)
+    logits = odds.take(forks)
+    logits[busy] += (hidden @ out[base:].T)[word[busy], forks[busy] - base]
+    near, vectors = hidden.take(word[rest], axis=0), out.take(forks[rest], axis=0)
+    logits[rest] += np.einsum("ij,ij->i", near, vectors)
+    return logits, base, busy, rest, near, vectors
+
+
+def word_log_p(flat: np.ndarray, vocabulary: Vocabulary, around: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """log P(leaf | window) of every word."""
+    _, _, out, odds = _views(flat)
+    forks, turns, word, starts = vocabulary.ways(leaves)
+    logits = _logits(hidden_values(flat, around), out, odds, forks, word)[0]
+    return -np.add.reduceat(np.log1p(np.exp(np.minimum(np.where(turns, -logits, logits), 80))), starts)
+
+
+def _sums(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of the sorted ``keys`` and the sum of the rows of each."""
+    if not len(keys):
+        return keys, rows
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    return keys[first], np.add.reduceat(rows, first, axis=0)
+
+
+def _move(values: np.ndarray, squares: np.ndarray, at: np.ndarray | slice, gradient: np.ndarray) -> None:
+    squares[at] += gradient * gradient
+    values[at] -= np.float32(RATE) * gradient / np.sqrt(squares[at])
+
+
+def train_step(flat: np.ndarray, squares: np.ndarray, uses: np.ndarray, vocabulary: Vocabulary, around: np.ndarray,
+               leaves: np.ndarray) -> None:
+    """One Adagrad step on a batch of words, in place; ``uses`` counts the words that passed each fork."""
+    hidden = hidden_values(flat, around)
+    embed, bias, out, odds = _views(flat)
+    embed_squares, bias_squares, out_squares, odds_squares = _views(squares)
+    forks, turns, word, _ = vocabulary.ways(leaves)
+    logits, base, busy, rest, near, vectors = _logits(hidden, out, odds, forks, word)
+    error = 1 / (1 + np.exp(-np.clip(logits, -80, 80))) - turns
+    error = error.astype(np.float32)
+    uses += np.bincount(forks, minlength=len(uses))
+    dense = np.zeros((len(leaves), len(out) - base), np.float32)
+    dense[word[busy], forks[busy] - base] = error[busy]
+    back = dense @ out[base:]
+    vectors *= error[rest][:, None]
+    near *= error[rest][:, None]
+    words, sums = _sums(vectors, word[rest])
+    back[words] += sums
+    back *= 1 - hidden * hidden
+    order = np.argsort(forks[rest])
+    used, sums = _sums(near.take(order, axis=0), forks[rest][order])
+    _move(out, out_squares, used, sums)
+    _move(out, out_squares, slice(base, None), dense.T @ hidden)
+    _move(odds, odds_squares, slice(None), np.bincount(forks, weights=error, minlength=len(odds)).astype(np.float32))
+    _move(bias, bias_squares, slice(None), back.sum(axis=0))
     columns = np.ascontiguousarray(back.T, np.float64)
     for k in range(len(WINDOW)):
-        for h in range(HIDDEN):
-            embed[k, :, h] = np.bincount(around[k], weights=columns[h], minlength=CLASSES + 1)
-    squares += gradient * gradient
-    flat -= np.float32(RATE) * gradient / (np.sqrt(squares) + np.float32(1e-6))
+        gradient = np.stack([np.bincount(around[k], weights=c, minlength=CLASSES + 1) for c in columns], axis=1)
+        _move(embed[k], embed_squares[k], slice(None), gradient.astype(np.float32))
 
 
 def _train_task(vocabulary: Vocabulary, start: np.ndarray):
     def run(batches):
-        flat, squares, seen = start.copy(), np.zeros_like(start), 0
+        flat, squares, seen = start.copy(), np.ones_like(start), 0
+        uses = np.zeros(len(vocabulary.log_frequency), np.float32)
         for batch in batches:
             for _, texts in blocks(batch.column(0).to_pylist()):
                 block = TextBlock(texts)
-                classes, _ = vocabulary.look_up(block.word_hashes(True))
+                classes, leaves = vocabulary.look_up(block.word_hashes(True))
                 around = windows(classes, block.text_of_words())
                 for low in range(0, len(classes), STEP_WORDS):
-                    train_step(flat, squares, around[:, low:low + STEP_WORDS], classes[low:low + STEP_WORDS])
+                    step = slice(low, low + STEP_WORDS)
+                    train_step(flat, squares, uses, vocabulary, around[:, step], leaves[step])
                 seen += len(classes)
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([seen]), pa.array([flat.astype(float)], pa.list_(pa.float64()))],
-                                             ["seen", "parameters"])
+            weights = np.full_like(flat, seen)
+            _, _, out, odds = _views(weights)
+            out[:], odds[:] = uses[:, None] + np.float32(1e-3), uses + np.float32(1e-3)
+            for part, low in enumerate(range(0, len(flat), PART)):
+                yield pa.RecordBatch.from_arrays([pa.array([part]), *(pa.array([x[low:low + PART].tobytes()], pa.binary())
+                                                                      for x in (flat, weights))], ["part", "numbers", "weights"])
     return run
 
 
+def _average_task(batches):
+    """The weighted mean of each part of the parameters."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, *pair in zip(*(c.to_pylist() for c in batch.columns)):
+            numbers, weights = (np.frombuffer(x, np.float32).astype(float) for x in pair)
+            sums[part] = sums.get(part, 0) + np.stack((numbers * weights, weights))
+    for part, (total, weights) in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([(total / weights).astype(np.float32).tobytes()], pa.binary())],
+                                         ["part", "numbers"])
+
+
+def count_words(documents: DataFrame) -> DataFrame:
+    """(word, n): the hash of every word of ``documents`` and how often it occurs."""
+    texts = byte_texts(documents).select("bytes")
+    return cut_lineage(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+
+
 class WindowModel:
     """A trained network with its vocabulary."""
 
@@ -162,45 +260,58 @@ class WindowModel:
         self.vocabulary, self.parameters = vocabulary, parameters
 
     @classmethod
-    def fit(cls, documents: DataFrame, passes: int = 1) -> WindowModel:
-        """Count words and train on every text of ``documents``; only the 65,536 most frequent words are looked up."""
+    def fit(cls, documents: DataFrame, passes: int = 1, counts: DataFrame | None = None) -> WindowModel:
+        """Train on every text of ``documents``; ``counts`` are its word counts, if known.
+
+        The 65,536 most frequent words have leaves of their own.
+        """
         texts = byte_texts(documents).select("bytes")
-        counts = cut_lineage(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-        totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        counts = count_words(documents) if counts is None else counts
         # rare words are left out before sorting, so tasks together return little more than the words kept
-        share = max(0.0, 1 - 1.1 * KNOWN_WORDS / max(totals[1], 1))
+        share = max(0.0, 1 - 1.1 * KNOWN_WORDS / max(counts.count(), 1))
         least = counts.agg(F.percentile_approx("n", share, 100_000)).first()[0] or 0
         top = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-        vocabulary = Vocabulary(top.word.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.int64), *totals)
+        words, numbers = top.word.to_numpy(np.int64), top.n.to_numpy(np.int64)
+        leaf = F.pmod("word", F.lit(SHARED_LEAVES)).alias("leaf")
+        shared = np.zeros(SHARED_LEAVES)
+        for row in counts.groupBy(leaf).agg(F.sum("n").alias("n")).collect():
+            shared[row.leaf] = row.n
+        shared -= np.bincount(words % SHARED_LEAVES, weights=numbers, minlength=SHARED_LEAVES)
+        vocabulary = Vocabulary(words.view(np.uint64), numbers, shared)
         parameters = start_parameters(vocabulary)
         for _ in range(passes):
-            mean = (texts.mapInArrow(_train_task(vocabulary, parameters), "seen long, parameters array<double>")
-                    .select("seen", F.posexplode("parameters").alias("place", "value")).groupBy("place")
-                    .agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value")).toPandas())
+            mean = (texts.mapInArrow(_train_task(vocabulary, parameters), "part long, numbers binary, weights binary")
+                    .repartition("part").mapInArrow(_average_task, "part long, numbers binary").collect())
             parameters = parameters.copy()
-            parameters[mean.place.to_numpy(np.int64)] = mean.value
+            for part, numbers in mean:
+                parameters[part * PART:(part + 1) * PART] = np.frombuffer(numbers, np.float32)
         return cls(vocabulary, parameters)
 
     def score_texts(self, texts: list[bytes | None]) -> pd.DataFrame:
+        """n_words, log_likelihood and rare_words, the hashes of words on shared leaves, which count as seen once."""
         parts = []
         for _, run in blocks(texts):
             block = TextBlock(run)
-            classes, log_p = self.vocabulary.look_up(block.word_hashes(True))
-            around, log_p = windows(classes, block.text_of_words()), log_p.copy()
+            words = block.word_hashes(True)
+            classes, leaves = self.vocabulary.look_up(words)
+            around, rare = windows(classes, block.text_of_words()), leaves >= len(self.vocabulary.words)
+            log_p = np.zeros(len(words))
+            log_p[rare] = self.vocabulary.shared_log_p[leaves[rare] - len(self.vocabulary.words)]
+            rare_words = []
             for first, n in zip(block.first_word, block.n_words):  # text by text, so that rounding depends on the text alone
                 for low in range(first, first + n, STEP_WORDS):
                     step = slice(low, min(low + STEP_WORDS, first + n))
-                    _, odds, sums = forward(self.parameters, around[:, step])
-                    log_p[step] += np.log(odds[np.arange(len(odds)), classes[step]] / sums)
+                    log_p[step] += word_log_p(self.parameters, self.vocabulary, around[:, step], leaves[step])
+                rare_words.append(words[first:first + n][rare[first:first + n]].view(np.int64))
             total = np.bincount(block.text_of_words(), weights=log_p, minlength=len(run))
-            parts.append(pd.DataFrame({"n_words": block.n_words, "log_likelihood": total}))
+            parts.append(pd.DataFrame({"n_words": block.n_words, "log_likelihood": total, "rare_words": rare_words}))
         return pd.concat(parts, ignore_index=True)
 
     def score(self, text: str) -> Column:
-        """A struct (n_words, log_likelihood) for a text column."""
+        """A struct (n_words, log_likelihood, rare_words) for a text column."""
         model = self
 
-        @F.pandas_udf("n_words long, log_likelihood double")
+        @F.pandas_udf("n_words long, log_likelihood double, rare_words array<long>")
         def score(column: pd.Series) -> pd.DataFrame:
             return model.score_texts(column.tolist() if len(column) else [None])
 
@@ -210,12 +321,12 @@ class WindowModel:
 def score_documents(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, log_likelihood and mean_log_likelihood per word.
 
-    The model is trained on all of ``documents``.  Null and blank texts have no words, a
-    log-likelihood of zero and a null mean.  Repeated rows score alike, a null doc_id is returned as
-    it is, other columns are ignored and an empty table gives an empty result.
+    The model is trained on all of ``documents``; words on shared leaves count as seen once.  Null and blank texts have no words, a log-likelihood of zero and a null
+    mean.  Repeated rows score alike, a null doc_id is returned as it is, other columns are ignored
+    and an empty table gives an empty result.
     """
     model = WindowModel.fit(documents)
-    return (documents.select("doc_id", model.score("text").alias("s")).select("doc_id", "s.*")
+    return (documents.select("doc_id", model.score("text").alias("s")).select("doc_id", "s.n_words", "s.log_likelihood")
             .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words")))
 
 

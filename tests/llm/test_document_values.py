@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tessera.llm import language_model
 from tessera.llm.language_model import WindowModel, score_documents
 from tessera.llm.mixing import mixed_documents
 from tessera.llm.packing import OpenBins, WordTokenizer, default_tokenizer, packed_pieces
@@ -66,6 +67,22 @@ def test_language_model_scores_odd_rows(odd_documents, no_documents):
     assert score_documents(no_documents).count() == 0
 
 
+def test_context_tells_words_beyond_the_most_frequent_apart():
+    """Each of 3000 equally frequent words follows one of two signs."""
+    words = np.arange(1, 3003, dtype=np.uint64)
+    vocabulary = language_model.Vocabulary(words, np.concatenate(([150_000] * 2, [100] * 3000)), np.zeros(language_model.SHARED_LEAVES))
+    flat = language_model.start_parameters(vocabulary)
+    squares, uses, random = np.ones_like(flat), np.zeros(len(vocabulary.log_frequency), np.float32), np.random.default_rng(1)
+    around = np.full((4, 2048), language_model.CLASSES)
+    for _ in range(300):
+        target = random.integers(2000, 3002, 2048)
+        around[1] = target % 2
+        language_model.train_step(flat, squares, uses, vocabulary, around, target)
+    right = language_model.word_log_p(flat, vocabulary, around, target)
+    around[1] = 1 - around[1]
+    assert (right - language_model.word_log_p(flat, vocabulary, around, target)).mean() > 0.5
+
+
 def test_mix_reaches_its_targets(spark, sf, odd_documents, no_documents):
     documents = read_table(spark, sf, "documents")
     mixed = mixed_documents(documents)

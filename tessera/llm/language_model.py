@@ -321,12 +321,21 @@ class WindowModel:
 def score_documents(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_words, log_likelihood and mean_log_likelihood per word.
 
-    The model is trained on all of ``documents``; words on shared leaves count as seen once.  Null and blank texts have no words, a log-likelihood of zero and a null
+    The model is trained on all of ``documents``, and every word has the probability that its count
+    gives it on its leaf.  Null and blank texts have no words, a log-likelihood of zero and a null
     mean.  Repeated rows score alike, a null doc_id is returned as it is, other columns are ignored
     and an empty table gives an empty result.
     """
-    model = WindowModel.fit(documents)
-    return (documents.select("doc_id", model.score("text").alias("s")).select("doc_id", "s.n_words", "s.log_likelihood")
+    counts = count_words(documents)
+    model = WindowModel.fit(documents, counts=counts)
+    scored = cut_lineage(documents.select("doc_id", model.score("text").alias("s"))
+                         .select("doc_id", "s.*", F.monotonically_increasing_id().alias("row")))
+    # whole billionths, so that sums do not depend on the order of rows
+    more = (scored.select("row", F.explode("rare_words").alias("word"))
+            .join(counts.where("n > 1").select("word", F.round(F.log("n") * 1e9).cast("long").alias("more")), "word")
+            .groupBy("row").agg((F.sum("more") / 1e9).alias("more")))
+    return (scored.join(more, "row", "left")
+            .select("doc_id", "n_words", (F.col("log_likelihood") + F.coalesce("more", F.lit(0.0))).alias("log_likelihood"))
             .withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_words")))
 
 

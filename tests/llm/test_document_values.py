@@ -67,6 +67,15 @@ def test_language_model_scores_odd_rows(odd_documents, no_documents):
     assert score_documents(no_documents).count() == 0
 
 
+def test_rare_words_count_by_their_frequency(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "KNOWN_WORDS", 4)
+    monkeypatch.setattr(language_model, "SHARED_LEAVES", 1)
+    common = "one two three four " * 50
+    rows = [(0, common + "seldom " * 20 + "once"), (1, "seldom"), (2, "once")]
+    found = {r.doc_id: r.log_likelihood for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert abs(found[1] - found[2] - np.log(21 / 2)) < 1e-6
+
+
 def test_context_tells_words_beyond_the_most_frequent_apart():
     """Each of 3000 equally frequent words follows one of two signs."""
     words = np.arange(1, 3003, dtype=np.uint64)

@@ -162,9 +162,21 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents with one left of each group, with all their columns."""
-    dropped = near_duplicate_groups(documents, percent=percent).where("NOT kept AND doc_id IS NOT NULL")
-    return documents.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """The documents with one left of each group, the one with the smallest doc_id, with all their columns.
+
+    Rows are told apart by a number of their own, so repeated rows and rows without doc_id are
+    dropped like other copies.  Blank texts are copies only if they share a doc_id.
+    """
+    rows = cut_lineage(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+    groups = near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "document.text"), percent=percent)
+    doc_id = F.col("document.doc_id")
+    blank = F.col("n_shingles") == 0
+    left = (groups.select(F.col("doc_id").alias("row"), "n_shingles", "component_id")
+            .join(rows.select("row", doc_id.alias("doc_id")), "row")
+            .groupBy(blank.alias("blank"), F.when(blank, F.col("doc_id")).alias("id"),
+                     F.when(~blank | F.col("doc_id").isNull(), F.col("component_id")).alias("component"))
+            .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))["row"].alias("row")))
+    return rows.join(left.select("row"), "row", "left_semi").select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

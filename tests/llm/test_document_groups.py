@@ -64,6 +64,13 @@ def test_one_document_stays_of_each_group(odd_documents, no_documents):
     assert near_duplicate_groups(no_documents).count() == 0
 
 
+def test_repeated_and_unnamed_copies_go(spark):
+    text, other = prose(1, 90), prose(2, 90)
+    rows = [(5, text), (5, text), (None, text), (3, text + " more"), (None, other), (None, other), (7, ""), (7, ""), (8, ""), (None, None)]
+    left = drop_near_duplicates(spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], "doc_id long, text string, row int"))
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(3, text + " more"), (None, other), (7, ""), (8, ""), (None, None)])
+
+
 def test_sketches_fill_and_estimate_similarity():
     a, b = np.arange(3000, dtype=np.uint64), np.arange(1000, 4000, dtype=np.uint64)
     sets = np.concatenate((np.zeros(3000, int), np.ones(3000, int), [2]))

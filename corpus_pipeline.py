@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.mixing import mixed_documents
+from tessera.llm.mixing import source_copies
 from tessera.llm.near_duplicates import drop_near_duplicates
 from tessera.llm.packing import default_tokenizer, packed_pieces
 from tessera.llm.quality import keep_good_documents
@@ -44,8 +44,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
-    copies = mixed_documents(docs).select("doc_id", "copies").dropDuplicates(["doc_id"])
-    return (docs.join(copies, docs.doc_id.eqNullSafe(copies.doc_id)).drop(copies.doc_id)
+    copies = source_copies(docs).select(F.struct("source", "doc_id").alias("mixed"), "copies").dropDuplicates(["mixed"])
+    same = F.col("source").eqNullSafe(F.col("mixed.source")) & F.col("doc_id").eqNullSafe(F.col("mixed.doc_id"))
+    return (docs.join(copies, same)
             .withColumn("copy", F.explode(F.expr("array_repeat(1, int(copies))"))).select(*docs.columns))
 
 

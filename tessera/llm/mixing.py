@@ -62,9 +62,9 @@ def _cut(rows: DataFrame, digit: str) -> DataFrame:
                                                       .alias("wanted"))).alias("cut")))
 
 
-def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
-                    most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken and copies.
+def source_copies(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
+                  most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
+    """One row per document: doc_id, source, size, source_size, target, taken and copies.
 
     ``size`` is the number of words, ``copies`` how often the mix holds the document and ``taken``
     their product.  Random numbers come from a hash of doc_id and seed: reruns agree.  A null text
@@ -100,7 +100,7 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIG
                            WHEN second > cut_2.second THEN 0
                            ELSE int(coalesce(rank <= last_rank, false)) END""")
     ranked = cut_lineage(rows.join(cuts, "source_key", "left").withColumn("extra", extra.cast("long"))
-                         .select("source_key", "doc_id", "size", "source_size", "target", "certain", "wanted", "rank", "extra"))
+                         .select("source_key", "doc_id", "source", "size", "source_size", "target", "certain", "wanted", "rank", "extra"))
     gaps = ranked.groupBy("source_key").agg((F.max("wanted") - F.sum(F.col("size") * F.col("extra"))).alias("gap"))
     miss = F.abs(F.col("size") - F.col("gap"))
     closing = (ranked.where("extra = 0 AND size > 0 AND doc_id IS NOT NULL").join(gaps, "source_key")
@@ -108,7 +108,13 @@ def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIG
                .agg(F.min_by("doc_id", F.struct(miss, "rank", "doc_id")).alias("closing")))
     copies = F.col("certain") + F.greatest("extra", F.expr("bigint(coalesce(doc_id = closing, false))"))
     return (ranked.join(closing, "source_key", "left").withColumn("copies", copies)
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))
+            .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))
+
+
+def mixed_documents(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
+                    most_copies: int = MOST_COPIES, seed: int = 7) -> DataFrame:
+    """What source_copies returns, without the source."""
+    return source_copies(documents, weights, most_copies, seed).drop("source")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

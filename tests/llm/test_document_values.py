@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import mix_sources
 from tessera.llm import language_model
 from tessera.llm.language_model import WindowModel, score_documents
 from tessera.llm.mixing import mixed_documents
@@ -109,6 +110,15 @@ def test_capped_sources_pass_their_excess_on(spark):
     assert {round(r.target, 6) for r in found.collect()} == {60, 640, 320}
 
 
+def test_copies_depend_on_the_source_too(spark):
+    """Source a is taken three times, b once or twice; both have a document 1 and one without doc_id."""
+    rows = [(i, "w " * 10, "a") for i in (None, 1)] + [(i, "w " * 10, "b") for i in (None, 1, *range(10, 58))]
+    rows += [(i, "w " * 10, None) for i in range(60, 110)]
+    found = Counter((r.source, r.doc_id) for r in mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect())
+    assert found["a", None] == found["a", 1] == 3
+    assert {found["b", None], found["b", 1]} <= {1, 2}
+
+
 def test_packing_keeps_every_token_once(odd_documents, no_documents):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     texts = {r.doc_id: r.text for r in odd_documents.where("doc_id IS NOT NULL").collect()}

@@ -1,7 +1,7 @@
 """URL filters from curated rules and a path-template tree, in DataFrame operations only.
 
-Each host's paths are generalised: a segment stays literal if it is common at its place on the host
-and becomes ``*`` otherwise.  The templates of a host form a tree.  Every node has the blocked and
+Each host's paths are generalised: a segment stays literal if several paths of the host have it at
+its place and becomes ``*`` otherwise.  The templates of a host form a tree.  Every node has the blocked and
 allowed pages below it; a branch whose share of blocked pages does not differ significantly from
 its parent's is merged into the parent.  A page follows its deepest unmerged node and is blocked
 when the smoothed share of blocked pages there is above one half.
@@ -16,7 +16,6 @@ from ..sources.tables import read_table
 
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
              ("org", "/fr/", "allow"))
-LITERAL_PERCENT = 5
 SMOOTHING = 2.0
 Z_SCORE = 1.96
 
@@ -45,8 +44,11 @@ def _segments() -> Column:
     return F.filter(F.split("path", "/"), lambda s: s != "")
 
 
-def template_verdicts(urls: DataFrame) -> DataFrame:
-    """(host, template, blocked_share) from ``urls``: host, template, n, blocked and allowed page counts."""
+def template_verdicts(urls: DataFrame, inherit: bool = True) -> DataFrame:
+    """(host, template, blocked_share) from ``urls``: host, template, blocked and allowed page counts.
+
+    Branches without labelled pages follow their parent if ``inherit`` is set and are allowed otherwise.
+    """
     steps = F.sequence(F.lit(0), F.size("template"))
     nodes = (urls.withColumn("depth", F.explode(steps))
              .select("host", F.slice("template", 1, F.col("depth")).alias("node"), "depth", "blocked", "allowed")
@@ -59,7 +61,7 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
                > Z_SCORE * F.sqrt(seen * parent_share * (1 - parent_share)))
     own = (nodes.withColumn("parent", F.when(F.col("depth") > 0, F.slice("node", 1, F.greatest(F.col("depth") - 1, F.lit(0)))))
            .join(parents, ["host", "parent"], "left")
-           .where((F.col("depth") == 0) | (seen == 0) | differs)
+           .where((F.col("depth") == 0) | differs | (F.lit(not inherit) & (seen == 0)))
            .select("host", "node", "depth", (F.col("blocked") / (seen + SMOOTHING)).alias("share")))
     return (urls.select("host", "template").distinct()
             .withColumn("depth", F.explode(steps))
@@ -67,40 +69,69 @@ def template_verdicts(urls: DataFrame) -> DataFrame:
             .join(own, ["host", "node"]).groupBy("host", "template").agg(F.max_by("share", "depth").alias("blocked_share")))
 
 
-def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = URL_RULES) -> DataFrame:
+def path_templates(paths: DataFrame) -> DataFrame:
+    """(host, path, template) of distinct hosts and paths that have segments."""
+    parts = paths.select("host", "path", F.posexplode(_segments()).alias("place", "segment"))
+    common = (parts.groupBy("host", "place", "segment").agg(F.count("*").alias("n")).where("n > 1")
+              .select("host", "place", "segment", F.col("segment").alias("literal")))
+    step = F.struct("place", F.coalesce("literal", F.lit("*")).alias("segment"))
+    return (parts.join(common, ["host", "place", "segment"], "left").groupBy("host", "path")
+            .agg(F.array_sort(F.collect_list(step))["segment"].alias("template")))
+
+
+def filter_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = URL_RULES,
+                labels: DataFrame | None = None) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, template and blocked_share.
 
     ``rules`` are (host, path, verdict).  A rule fits its host and all subdomains if the path starts
-    with the rule's path; the longest one decides.  Pages with a rule are the labelled pages from
-    which the templates learn; a template without labelled pages is allowed.  A null url, or one
-    without ``://``, has an empty host and path and is allowed.  Repeated rows get equal verdicts, a
-    null page_id is returned as it is, other columns are ignored and an empty table gives an empty
-    result.
+    with the rule's path; the longest one decides.  The templates learn from ``labels`` (page_id,
+    blocked); a template without labelled pages follows the nearest branch above it that has some,
+    and a host without any is allowed.  Without ``labels``, pages with a rule are the labelled ones;
+    as a rule says nothing about other branches, those are allowed.  A null url, or one without ``://``, has an empty host and path and is allowed.  Repeated rows get equal
+    verdicts, a null page_id is returned as it is, other columns are ignored and an empty table
+    gives an empty result.
     """
     rows = (pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
             .withColumn("found", best_rule(rules)))
-    paths = (rows.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.count_if(F.col("found.verdict") == "block").alias("blocked"),
-        F.count_if(F.col("found.verdict") == "allow").alias("allowed")))
-    places = (paths.select("host", "n", F.posexplode(_segments()).alias("place", "segment"))
-              .groupBy("host", "place", "segment").agg(F.sum("n").alias("n")))
-    totals = places.groupBy("host", "place").agg(F.sum("n").alias("total"))
-    literals = (places.join(totals, ["host", "place"]).where(f"n > 1 AND 100 * n >= {LITERAL_PERCENT} * total")
-                .groupBy("host").agg(F.collect_set(F.struct("place", "segment")).alias("literals")))
-    template = F.transform(_segments(), lambda s, i: F.when(
-        F.array_contains(F.coalesce("literals", F.array().cast("array<struct<place:int,segment:string>>")),
-                         F.struct(i.alias("place"), s.alias("segment"))), s).otherwise("*"))
-    urls = (paths.join(literals, "host", "left").withColumn("template", template)
-            .groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("blocked").alias("blocked"),
-                                             F.sum("allowed").alias("allowed")))
-    shares = template_verdicts(urls)
-    return (rows.join(literals, "host", "left").withColumn("template", template).drop("literals")
+    label = F.col("found.verdict") == "block"
+    known = rows
+    if labels is not None:
+        given = labels.where("blocked IS NOT NULL").groupBy("page_id").agg(F.bool_or("blocked").alias("given"))
+        known, label = rows.join(given, "page_id", "left"), F.col("given")
+    paths = known.withColumn("label", label).groupBy("host", "path").agg(
+        F.count_if("label").alias("blocked"), F.count_if(~F.col("label")).alias("allowed"))
+    templates = path_templates(paths)
+    template = F.coalesce("template", F.array().cast("array<string>"))
+    urls = (paths.join(templates, ["host", "path"], "left").withColumn("template", template)
+            .groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")))
+    shares = template_verdicts(urls, inherit=labels is not None)
+    return (rows.join(templates, ["host", "path"], "left").withColumn("template", template)
             .join(shares, ["host", "template"], "left")
             .select("page_id", "host", "path", F.col("found.rule").alias("rule"),
                     F.coalesce("found.verdict", F.when(F.col("blocked_share") > 0.5, "block").otherwise("allow")).alias("verdict"),
                     F.concat(F.lit("/"), F.array_join("template", "/")).alias("template"), "blocked_share"))
 
 
+def page_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """(page_id, blocked) of the pages that hold a labelled document; poor and toxic ones are blocked.
+
+    The number at the end of a page's path names its document, whose text must begin with the page's title.
+    """
+    def plain(text: Column) -> Column:
+        return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+    title = F.regexp_extract("html", r"(?s)<title>(.*?)</title>", 1)
+    for mark, sign in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#x27;", "'"), ("&#39;", "'"), ("&amp;", "&")):
+        title = F.replace(title, F.lit(mark), F.lit(sign))
+    held = pages.select("page_id", F.regexp_extract(url_path(F.col("url")), r"/(\d+)/?$", 1).try_cast("long").alias("doc_id"),
+                        plain(title).alias("title")).where("doc_id IS NOT NULL AND title <> ''")
+    judged = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")).where("blocked IS NOT NULL")
+    begins = documents.select("doc_id", plain(F.substring("text", 1, 1000)).alias("begin"))
+    return (held.join(judged, "doc_id").join(begins, "doc_id").where(F.startswith("begin", "title"))
+            .select("page_id", "blocked"))
+
+
 def page_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Host, path, rule and verdict of every page's address."""
-    return filter_urls(read_table(spark, data_dir, "pages"))
+    """Host, path, rule and verdict of every page's address; templates learn from the labelled documents."""
+    pages, documents, labels = (read_table(spark, data_dir, t) for t in ("pages", "documents", "labels"))
+    return filter_urls(pages, labels=page_labels(pages, documents, labels))

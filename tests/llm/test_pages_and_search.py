@@ -4,7 +4,7 @@ import numpy as np
 import zstandard
 
 from tessera.llm.quoted_threads import link_replies
-from tessera.llm.url_templates import filter_urls
+from tessera.llm.url_templates import filter_urls, page_labels
 from tessera.llm.vector_search import search_group, top_k
 from tessera.llm.warc import parse_records, read_bundles, write_bundles
 
@@ -53,6 +53,18 @@ def test_a_template_learns_from_its_labelled_pages(spark):
     assert found[1].template == "/win/*"
 
 
+def test_templates_learn_from_labelled_documents(spark):
+    """Pages, documents and labels are made up; /win is a rare section, and /new has no labels on a host of blocked pages."""
+    urls = [f"http://shop.com/{'win' if i < 8 else 'tag' if i < 16 else 'blog'}/{i}" for i in range(400)]
+    urls += [f"http://farm.com/{'old' if i < 430 else 'new'}/{i}" for i in range(400, 440)]
+    pages = spark.createDataFrame([(i, u, f"<title>Text &amp; {i}</title>") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    documents = spark.createDataFrame([(i, f"Text & {i} goes on") for i in range(440)], "doc_id long, text string")
+    bad = [i for i in range(430) if i < 8 or i >= 400]
+    labels = spark.createDataFrame([(i, int(i not in bad), 0) for i in range(430) if i % 8 != 1], "doc_id long, quality int, toxic int")
+    found = {r.page_id: r.verdict for r in filter_urls(pages, (), page_labels(pages, documents, labels)).collect()}
+    assert {i for i, verdict in found.items() if verdict == "block"} == {*range(8), *range(400, 440)}
+
+
 def test_search_equals_a_full_scan_and_skips_blocks(spark):
     random = np.random.default_rng(3)
     centres = random.normal(0, 1, (12, 16))

@@ -164,8 +164,8 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
 def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the bundles below ``folder``, also where each record lies.
 
-    payload_bytes and payload_digest describe the whole payload of revisits too; ``block`` is the
-    stored HTTP message.
+    payload_bytes and payload_digest are measured on the stored payload; revisits have none, and
+    theirs come from the record's headers.  ``block`` is the stored HTTP message.
     """
     def number(name: str | None) -> int | None:
         digits = (name or "").strip("<>").removeprefix(_PAGE)
@@ -177,9 +177,13 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
                 for frame, data in read_frames(bundle.as_py()):
                     rows = []
                     for offset, headers, block in parse_records(data):
-                        http = block[:block.index(b"\r\n\r\n")].decode().rpartition("Content-Length: ")[2]
-                        digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-                        rows.append((number(headers["WARC-Record-ID"]), int(http), digest, headers["WARC-Type"],
+                        http, _, payload = block.partition(b"\r\n\r\n")
+                        if headers["WARC-Type"] == "revisit":  # the payload lies elsewhere
+                            length = int(http.decode().rpartition("Content-Length: ")[2])
+                            digest = base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+                        else:
+                            length, digest = len(payload), hashlib.sha1(payload).hexdigest()
+                        rows.append((number(headers["WARC-Record-ID"]), length, digest, headers["WARC-Type"],
                                      number(headers.get("WARC-Refers-To")), posixpath.basename(path), frame, offset,
                                      block))
                     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(),

@@ -6,7 +6,7 @@ import zstandard
 from tessera.llm.quoted_threads import link_replies
 from tessera.llm.url_templates import filter_urls, page_labels
 from tessera.llm.vector_search import search_group, top_k
-from tessera.llm.warc import parse_records, read_bundles, write_bundles
+from tessera.llm.warc import parse_records, read_bundles, seek_table, warc_record, write_bundles
 
 
 def test_archives_return_every_payload(spark, tmp_path):
@@ -29,6 +29,15 @@ def test_archives_return_every_payload(spark, tmp_path):
     assert write_bundles(pages.where("false"), str(tmp_path)).count() == 0
 
 
+def test_archives_are_measured_as_stored(spark, tmp_path):
+    """The payload is changed on purpose after its record was made."""
+    record = warc_record(1, "u", b"payload", None).replace(b"payload", b"damaged").replace(b"Length: 7", b"Length: 9")
+    packed = zstandard.ZstdCompressor().compress(record)
+    (tmp_path / "pages-0.warc.zst").write_bytes(packed + seek_table([(len(packed), len(record))]))
+    found = read_bundles(spark, f"file://{tmp_path}").first()
+    assert (found.payload_bytes, found.payload_digest) == (7, hashlib.sha1(b"damaged").hexdigest())
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, "https://WWW.Example.NET/en/5?x"), (2, "http://example.net/de/5"), (3, "http://a.example.com/de/"),
             (4, "http://a.example.com/en/1"), (5, "http://x.org/fr/9#t"), (6, "http://notexample.net/en/1"), (7, None),

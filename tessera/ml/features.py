@@ -51,6 +51,11 @@ def usable(features: DataFrame) -> DataFrame:
     return features.where(cond)
 
 
+def assembled(features: list[str]) -> F.Column:
+    """The features of a row side by side, as one vector."""
+    return F.array(*(F.col(f).cast("double") for f in features))
+
+
 def seeded_key(seed_prefix: F.Column) -> F.Column:
     return md5_rank_key(F.concat(seed_prefix, F.col("row_no").cast("string")))
 

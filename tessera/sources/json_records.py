@@ -105,9 +105,12 @@ def validation_reason(spec: RecordSpec) -> Column:
 def split_valid(lines: DataFrame, spec: RecordSpec, line_col: str = "line"):
     """``(records, invalid)``: typed valid records (with the raw line) and invalid lines with
     their reason."""
-    parsed = parse_objects(lines, line_col).withColumn("_reason", validation_reason(spec))
-    records = parsed.where(F.col("_reason").isNull()).select(*spec.select(), F.col(line_col).alias("_line"))
-    invalid = parsed.where(F.col("_reason").isNotNull()).select(
+    # Filters that need a row number stay above the parse; the planner would otherwise move them to
+    # the scan and parse a line again for every mention of it.
+    parsed = (parse_objects(lines, line_col).withColumn("_reason", validation_reason(spec))
+              .withColumn("_row", F.monotonically_increasing_id()))
+    records = parsed.where("_reason IS NULL AND _row >= 0").select(*spec.select(), F.col(line_col).alias("_line"))
+    invalid = parsed.where("_reason IS NOT NULL AND _row >= 0").select(
         F.lit(spec.source).alias("source"), F.col(line_col).alias("line"), F.col("_reason").alias("reason"))
     return records, invalid
 

@@ -4,121 +4,52 @@ mix of numbers, booleans or text gives string, objects give structs of their mer
 by name, arrays give arrays of their merged element type, and a field seen only as null (or arrays
 seen only empty) gives string (or array<string>).  Nulls never change a type.
 
-Each line's own shape is computed on the executors (``schema_of_variant``) and the distinct
-shapes are counted there; only those distinct shapes, a small set, reach the driver to be merged.
+The types of all lines are merged on the executors; the driver receives the merged type alone.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.sources.json_records import V, parse_objects
 
-NULL = ("null",)
-
-
-def _parse(s: str, i: int = 0):
-    """Parse one variant shape string starting at ``i``; returns (type, next index)."""
-    def skip(j):
-        while j < len(s) and s[j] == " ":
-            j += 1
-        return j
-    i = skip(i)
-    if s.startswith("OBJECT<", i):
-        i += len("OBJECT<")
-        fields = {}
-        while True:
-            i = skip(i)
-            if s[i] == ">":
-                return ("struct", fields), i + 1
-            if s[i] == "`":
-                j = i + 1
-                name = []
-                while True:
-                    if s[j] == "`" and j + 1 < len(s) and s[j + 1] == "`":
-                        name.append("`")
-                        j += 2
-                    elif s[j] == "`":
-                        break
-                    else:
-                        name.append(s[j])
-                        j += 1
-                name, i = "".join(name), j + 1
-            else:
-                j = s.index(":", i)
-                name, i = s[i:j], j
-            i = skip(i)
-            assert s[i] == ":", s
-            t, i = _parse(s, i + 1)
-            fields[name] = t
-            i = skip(i)
-            if s[i] == ",":
-                i += 1
-    if s.startswith("ARRAY<", i):
-        t, i = _parse(s, i + len("ARRAY<"))
-        i = skip(i)
-        return ("array", t), i + 1
-    j = i
-    depth = 0
-    while j < len(s) and (depth > 0 or s[j] not in ",>"):
-        depth += s[j] == "("
-        depth -= s[j] == ")"
-        j += 1
-    name = s[i:j].strip()
-    if name == "VOID":
-        return NULL, j
-    if name in ("BIGINT", "INT", "SMALLINT", "TINYINT"):
-        return ("bigint",), j
-    if name.startswith("DECIMAL"):  # integers of 64 bits are BIGINT, so this one has a fraction, if only ".0"
-        return ("double",), j
-    if name in ("DOUBLE", "FLOAT"):
-        return ("double",), j
-    if name == "BOOLEAN":
-        return ("boolean",), j
-    return ("string",), j
-
+_NAME_OR_OBJECT = re.compile(r"`(?:[^`]|``)*`|OBJECT<")
 
-def merge(a, b):
-    if a == NULL:
-        return b
-    if b == NULL:
-        return a
-    if a[0] == "struct" and b[0] == "struct":
-        fields = dict(a[1])
-        for k, t in b[1].items():
-            fields[k] = merge(fields[k], t) if k in fields else t
-        return ("struct", fields)
-    if a[0] == "array" and b[0] == "array":
-        return ("array", merge(a[1], b[1]))
-    if a == b:
-        return a
-    if {a[0], b[0]} == {"bigint", "double"}:
-        return ("double",)
-    return ("string",)
 
-
-def to_spark(t) -> T.DataType:
-    if t == NULL:
-        return T.StringType()
-    if t[0] == "struct":
-        return T.StructType([T.StructField(k, to_spark(v)) for k, v in sorted(t[1].items())])
-    if t[0] == "array":
-        return T.ArrayType(to_spark(t[1]))
-    return {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
-            "string": T.StringType()}[t[0]]
+def _reader_type(merged: T.DataType) -> T.DataType:
+    """The type a JSON reader gives to a merged type; values of several kinds (a variant) are text."""
+    if isinstance(merged, T.StructType):
+        fields = sorted(merged.fields, key=lambda f: f.name)
+        return T.StructType([T.StructField(f.name, _reader_type(f.dataType)) for f in fields])
+    if isinstance(merged, T.ArrayType):
+        return T.ArrayType(_reader_type(merged.elementType))
+    if isinstance(merged, T.IntegralType):
+        return T.LongType()
+    if isinstance(merged, (T.FractionalType, T.DecimalType)):  # decimals are numbers with a fraction, if only ".0"
+        return T.DoubleType()
+    return merged if isinstance(merged, T.BooleanType) else T.StringType()
 
 
 def infer_schema(lines: DataFrame, line_col: str = "line") -> T.StructType:
     """The merged schema of all JSON-object lines; malformed lines add nothing."""
-    shapes = (parse_objects(lines, line_col).where(F.col(V).isNotNull())
-              .groupBy(F.schema_of_variant(F.col(V)).alias("shape")).count())
-    merged = ("struct", {})
-    for row in shapes.collect():
-        merged = merge(merged, _parse(row.shape)[0])
-    return to_spark(merged)
+    merged = parse_objects(lines, line_col).agg(F.schema_of_variant_agg(V)).first()[0]
+    ddl = _NAME_OR_OBJECT.sub(lambda m: "STRUCT<" if m[0] == "OBJECT<" else m[0], merged)
+    found = T.StructType.fromDDL(f"line {ddl}")["line"].dataType
+    return _reader_type(found) if isinstance(found, T.StructType) else T.StructType()
+
+
+def ddl_type(kind: T.DataType) -> str:
+    """The type as Spark reads it in a table definition; names that are no plain words are quoted."""
+    if isinstance(kind, T.StructType):
+        def name(n):
+            return n if re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", n) else f"`{n.replace('`', '``')}`"
+        return f"struct<{','.join(f'{name(f.name)}:{ddl_type(f.dataType)}' for f in kind.fields)}>"
+    return f"array<{ddl_type(kind.elementType)}>" if isinstance(kind, T.ArrayType) else kind.simpleString()
 
 
 def schema_rows(schema: T.StructType) -> list[tuple[str, str]]:
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    return [(f.name, ddl_type(f.dataType)) for f in schema.fields]

@@ -86,3 +86,14 @@ def test_exam_ingest_without_valid_lines(spark, tmp_path):
     got = exam_ingest.current_exams(spark, f"{tmp_path}/target")
     assert got.count() == 0 and {"exam_id", "student_id", "taken_at"} <= set(got.columns)
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 2
+
+
+def test_inferred_types_are_valid_definitions(spark):
+    """The names are made up for this test."""
+    lines = ['{"o": {"x y": 1, "a`b": {"OBJECT<": true}, "1st": [{"z": 1}, {"z": 1.5, "y-": null}]}, "e": {}}', '{"o": null}']
+    got = dict(schema_rows(infer_schema(spark.createDataFrame([(x,) for x in lines], "line string"))))
+    assert got == {"o": "struct<`1st`:array<struct<`y-`:string,z:double>>,`a``b`:struct<`OBJECT<`:boolean>,`x y`:bigint>",
+                   "e": "struct<>"}
+    assert spark.createDataFrame([], f"o {got['o']}").schema["o"].dataType["x y"].dataType.simpleString() == "bigint"
+    nothing = infer_schema(spark.createDataFrame([("no json",), ("",)], "line string"))
+    assert nothing.fields == []

@@ -1,19 +1,20 @@
-"""Writers.  A path-based warehouse keeps tables as Parquet folders below one root, so the same
-code runs on a laptop folder and on shared cluster storage."""
+"""Writers, and the warehouse of named tables."""
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
 
 LOAD_ID = "load_id"
+_NAMES = "table_names"
 log = logging.getLogger(__name__)
 
 
@@ -70,37 +71,80 @@ def sink_documents(df: DataFrame, uri: str, database: str, collection: str, key:
 
 
 class Warehouse:
-    """Tables as Parquet folders below ``root``.  Appends are tagged with a load id partition so a
-    run can read back exactly what it appended without recomputing it."""
+    """Tables that SQL finds by name, stored as Parquet below ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    They belong to a database of Spark's catalogue: the one given, or one named after ``root``.  A
+    catalogue that ends with its session knows them again once the warehouse is opened there.  Appended
+    rows carry the id of their load in the partition column ``load_id``, so a run can read back
+    what it appended without computing it again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database or f"warehouse_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def _name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
+
+    def _write(self, writer: DataFrameWriter, table: str) -> None:
+        """Write through the catalogue, which creates the table if it is new."""
+        self._open(table)
+        new = not self.spark.catalog.tableExists(self._name(table))
+        writer.format("parquet").option("path", self.path(table)).saveAsTable(self._name(table))
+        if new:
+            self.spark.createDataFrame([(table,)], "value string").coalesce(1).write.mode("append").text(self.path(_NAMES))
+
+    def _open(self, table: str) -> None:
+        """Make a stored table known to the catalogue."""
+        if not self.spark.catalog.databaseExists(self.database):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/database'")
+        if self.spark.catalog.tableExists(self._name(table)):
+            return
+        try:
+            partitioned = LOAD_ID in self.spark.read.parquet(self.path(table)).columns
+        except AnalysisException:  # nothing is stored yet
+            return
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._name(table)} USING parquet LOCATION '{self.path(table)}'")
+        if partitioned:
+            self.spark.catalog.recoverPartitions(self._name(table))
+
     def append(self, df: DataFrame, table: str, load_id: str | None = None) -> DataFrame:
         """Append rows (creating the table if absent); returns the appended rows as stored."""
         load_id = load_id or uuid.uuid4().hex[:16]
-        tagged = df.withColumn(LOAD_ID, F.lit(load_id))
-        tagged.write.mode("append").partitionBy(LOAD_ID).parquet(self.path(table))
-        # a load without rows leaves no file to take the columns from
-        return self.spark.read.schema(tagged.schema).parquet(self.path(table)).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+        self._write(df.withColumn(LOAD_ID, F.lit(load_id)).write.mode("append").partitionBy(LOAD_ID), table)
+        return self.read(table).where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
 
     def overwrite(self, df: DataFrame, table: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(table))
-        return self.spark.read.parquet(self.path(table))
+        """Replace the table's rows and columns."""
+        self._write(df.write.mode("overwrite"), table)
+        return self.read(table)
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+        self._open(table)
+        return self.spark.catalog.tableExists(self._name(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+        self._open(table)
+        return self.spark.table(self._name(table))
+
+    def sql(self, statement: str) -> DataFrame:
+        """The result of a statement that names the warehouse's tables."""
+        try:
+            names = self.spark.read.text(self.path(_NAMES)).distinct().collect()
+        except AnalysisException:
+            names = []
+        for r in names:
+            self._open(r.value)
+        before = self.spark.catalog.currentDatabase()
+        try:
+            self.spark.catalog.setCurrentDatabase(self.database if names else before)
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
 
 
 def quarantine(df: DataFrame, root: str, name: str, batch: str | int | None = None) -> str:

@@ -12,8 +12,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def scan_parquet(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
+    reader = spark.read.options(**options)
+    return (reader.schema(schema) if schema is not None else reader).parquet(path)
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
@@ -37,17 +38,17 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
         "path", (F.col("id") - F.col("first") + F.col("before") + 1).alias("line_no"), "line")
 
 
-def scan_json(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def scan_json(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
     """JSON lines; with no schema Spark infers one in a distributed pass."""
-    reader = spark.read
+    reader = spark.read.options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
-def scan_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """CSV with a header row; quoted fields may contain commas."""
-    reader = spark.read.option("header", True).option("escape", '"')
+def scan_csv(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
+    """CSV with a header row; quoted fields may contain commas and doubled quotes."""
+    reader = spark.read.options(**{"header": True, "escape": '"', **options})
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 

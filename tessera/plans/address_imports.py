@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import drop_delimiters
-from tessera.operators.loads import LoadLog, overwrite_partition
+from tessera.operators.loads import LoadLog, overwrite_partition, read_target
 from tessera.session import fresh_run_dir
 from tessera.sources.sinks import Warehouse, sink_parquet
 from tessera.sources.tables import read_table
 
 INITIAL_LAST_VALUE = dt.datetime(1900, 1, 1)
 LOOKBACK = dt.timedelta(days=7)
-IMPORT_COLUMNS = ["address_id", "address", "district", "city_id", "postal_code", "alast_update",
-                  "cityid", "city", "country_id", "clast_update"]
+IMPORT_TYPES = ("address_id bigint, address string, district string, city_id bigint, postal_code string, "
+                "alast_update timestamp, cityid bigint, city string, country_id bigint, clast_update timestamp")
+IMPORT_COLUMNS = [c.split()[0] for c in IMPORT_TYPES.split(", ")]
 
 
 def joined_addresses(address: DataFrame, city: DataFrame, clean: bool = True) -> DataFrame:
@@ -106,7 +107,7 @@ class AddressImport:
         if self.lookback is None:
             rows = joined.where(F.col("alast_update") > bound)
         else:
-            rows = joined.where(F.col("alast_update") > bound - F.make_dt_interval(F.lit(self.lookback.days)))
+            rows = joined.where(F.col("alast_update") > bound - F.lit(self.lookback))
             # a version loads once: in the earliest week that passes, and never if already stored
             first = rows.groupBy("address_id", "alast_update").agg(F.min("extract_week").alias("extract_week"))
             rows = rows.join(first, ["address_id", "alast_update", "extract_week"], "left_semi")
@@ -118,7 +119,7 @@ class AddressImport:
         return weeks
 
     def target(self) -> DataFrame:
-        return self.spark.read.parquet(self.target_path).select(*IMPORT_COLUMNS)
+        return read_target(self.spark, self.target_path, IMPORT_TYPES)
 
 
 def _tables(spark, data_dir):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.time import parse_cell_time_literal
 from tessera.operators import cells as cell_ops
-from tessera.operators.loads import LoadLog, overwrite_partition
+from tessera.operators.loads import LoadLog, overwrite_partition, read_target
 from tessera.session import cut_lineage, fresh_run_dir
 from tessera.sources import cells as scan
 from tessera.sources.config import HOST_KEY, TABLE_KEY, ConfigError, read_job_config, write_job_config
@@ -28,6 +28,8 @@ STATUS_QUALIFIER = "status"
 INCREMENTAL_THRESHOLD = "2016-08-25 14:27:02:001"
 # Decoded row-key range of the key-range selection: 'cs00' to 'cs05' read as integers.
 KEY_RANGE = (1668493360, 1668493365)
+CELL_COLUMNS = ("rowkey int, colFamily string, colQualifier string, colDatetime bigint, colDatetimeStr string, "
+                "colValue string, colType string")
 # Delivery statuses: 0 default, 1 sent, 2 acknowledged.
 UNACKNOWLEDGED = ["0", "1"]
 ACKNOWLEDGED = "2"
@@ -166,9 +168,8 @@ def incremental_cells(cells: DataFrame, family: str, threshold_ms: int) -> DataF
 def incremental_cell_load_into(cells: DataFrame, warehouse: Warehouse, run_dir: str, family: str,
                                threshold_ms: int, target: str = "employees") -> DataFrame:
     spark = cells.sparkSession
-    rows_read = scan.wide_row_count(cells, family).first()
-    write_report(spark, f"{run_dir}/reports/incremental_cell_load", "incremental_cell_load",
-                 {"wide_rows_read": rows_read["row_count"]})
+    rows_read = scan.in_family(cells, family).select("rowkey").distinct().count()
+    write_report(spark, f"{run_dir}/reports/incremental_cell_load", "incremental_cell_load", {"wide_rows_read": rows_read})
     newest = cut_lineage(incremental_cells(cells, family, threshold_ms))
     quarantine(cell_ops.undecodable(newest), run_dir, target)
     return warehouse.append(cell_ops.decode_cells(newest), target)
@@ -238,7 +239,7 @@ class CellResumeLoad:
         return entry["batch"]
 
     def target(self) -> DataFrame:
-        return self.spark.read.parquet(self.target_path).drop("batch")
+        return read_target(self.spark, self.target_path, CELL_COLUMNS)
 
 
 def cell_resume_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -251,7 +252,8 @@ def cell_resume_load(spark: SparkSession, data_dir: str, root: str | None = None
 
 class UnacknowledgedCellLoad:
     """Loads row keys whose delivery status is default or sent, skips acknowledged ones and row
-    keys already in the target, and records status 2 for every row key it loads."""
+    keys already in the target, and records status 2 for every row key in the target.  Keys that an
+    earlier run loaded before it was stopped get their status in the next one."""
 
     def __init__(self, spark: SparkSession, root: str, family: str = FAMILY,
                  qualifiers: list[str] = EMPLOYEE_QUALIFIERS, target: str = "employee_status_load"):
@@ -271,10 +273,15 @@ class UnacknowledgedCellLoad:
         if self.warehouse.exists(self.target):
             rows = rows.join(self.warehouse.read(self.target).select("rowkey"), "rowkey", "left_anti")
         loaded = self.warehouse.append(rows, self.target)
-        loaded.select("rowkey", F.lit(ACKNOWLEDGED).alias("status"),
-                      F.current_timestamp().alias("recorded_at")).write.mode("append").parquet(self.status_path)
+        self._acknowledge()
         return loaded
 
+    def _acknowledge(self) -> None:
+        recorded = cut_lineage(read_target(self.spark, self.status_path, "rowkey binary"))
+        new = self.warehouse.read(self.target).select("rowkey").join(recorded, "rowkey", "left_anti")
+        new.select("rowkey", F.lit(ACKNOWLEDGED).alias("status"),
+                   F.current_timestamp().alias("recorded_at")).write.mode("append").parquet(self.status_path)
+
 
 def unacknowledged_cell_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status-driven load on a first run against an empty target; returns the loaded rows."""

@@ -1,5 +1,6 @@
 """Jobs that find nothing, run again or run with plain settings.  All lines and cells are made up for these tests."""
 
+import datetime as dt
 import json
 import os
 import subprocess
@@ -8,7 +9,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import student_etl, text, wide_loads
+from tessera.plans import address_imports, student_etl, text, wide_loads
 from tessera.sources.json_records import parse_objects
 from tessera.sources.json_schema import infer_schema
 from tessera.sources.sinks import Warehouse, sink_documents
@@ -92,3 +93,45 @@ def test_concordance_and_preview(spark, tiny):
     assert rows_of(text.text_concordance(spark, tiny)) == sql_rows(duck(tiny), text.TEXT_CONCORDANCE_SQL)
     preview = wide_loads.cell_preview(spark, tiny).orderBy("pos").collect()
     assert [r.pos for r in preview] == list(range(1, 21)) and preview[0].colFamily == "emp"
+
+
+def test_loads_without_rows_return_their_columns(spark, tiny, tmp_path):
+    for table in ("address", "city", "university_cells"):
+        spark.read.parquet(f"{tiny}/{table}.parquet").where("false").write.parquet(f"{tmp_path}/{table}.parquet")
+    for job in (wide_loads.cell_resume_load, address_imports.address_incremental_import, address_imports.address_lookback_resume):
+        nothing, some = job(spark, str(tmp_path)), job(spark, tiny)
+        assert nothing.isEmpty() and nothing.dtypes == some.dtypes
+
+
+def test_keys_loaded_before_a_stop_get_their_status(spark, tmp_path, monkeypatch):
+    job = wide_loads.UnacknowledgedCellLoad(spark, str(tmp_path))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(job, "_acknowledge", lambda: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            job.run(cells(spark, [("k1", "name", "a"), ("k2", "status", "2")]))
+    loaded = job.run(cells(spark, [("k1", "name", "a"), ("k2", "status", "2"), ("k3", "status", "1")]))
+    assert [bytes(r.rowkey) for r in loaded.collect()] == [b"k3"]
+    assert job.run(cells(spark, [("k1", "name", "a")])).isEmpty()
+    recorded = spark.read.parquet(job.status_path).collect()
+    assert sorted((bytes(r.rowkey), r.status) for r in recorded) == [(b"k1", "2"), (b"k3", "2")]
+
+
+def test_extracts_merged_week_by_week(spark, tiny, tmp_path):
+    address = spark.read.parquet(f"{tiny}/address.parquet")
+    weeks = sorted(r[0] for r in address.select("extract_week").distinct().collect())[:5]
+    weekly, once = address_imports.AddressMerge(spark, f"{tmp_path}/a"), address_imports.AddressMerge(spark, f"{tmp_path}/b")
+    for week in [*weeks, weeks[0], weeks[2]]:  # two extracts arrive again
+        weekly.merge(address.where(F.col("extract_week") == week), f"week {week}")
+    once.merge(address.where(F.col("extract_week").isin(weeks)), "all")
+    assert rows_of(weekly.current()) == rows_of(once.current())
+
+
+def test_a_look_back_of_hours(spark, tiny, tmp_path):
+    """Late by 30 hours: a window of 36 hours catches the row, one of a day does not."""
+    row = "1L AS address_id, {} AS extract_week, 'a' AS address, 'd' AS district, 7L AS city_id, 'p' AS postal_code, TIMESTAMP '{}' AS last_update"
+    address = spark.sql("SELECT " + row.format(1, "2016-06-03 00:00:00") + " UNION ALL SELECT " + row.format(2, "2016-06-01 18:00:00"))
+    city = spark.sql("SELECT 7L AS city_id, 'c' AS city, 1L AS country_id, TIMESTAMP '2016-01-01' AS last_update")
+    for hours, n in ((24, 1), (36, 2)):
+        job = address_imports.AddressImport(spark, f"{tmp_path}/{hours}", lookback=dt.timedelta(hours=hours))
+        job.run(address, city)
+        assert job.target().count() == n

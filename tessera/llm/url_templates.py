@@ -126,7 +126,7 @@ def page_labels(pages: DataFrame, documents: DataFrame, labels: DataFrame) -> Da
     held = pages.select("page_id", F.regexp_extract(url_path(F.col("url")), r"/(\d+)/?$", 1).try_cast("long").alias("doc_id"),
                         plain(title).alias("title")).where("doc_id IS NOT NULL AND title <> ''")
     judged = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")).where("blocked IS NOT NULL")
-    begins = documents.select("doc_id", plain(F.substring("text", 1, 1000)).alias("begin"))
+    begins = documents.select("doc_id", plain(F.col("text")).alias("begin"))
     return (held.join(judged, "doc_id").join(begins, "doc_id").where(F.startswith("begin", "title"))
             .select("page_id", "blocked"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import text as ops
@@ -47,6 +47,19 @@ FROM (SELECT path, line_no, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS
 GROUP BY word, path
 """
 
+TEXT_FILE_KEYWORDS_SQL = r"""
+WITH counts AS (
+  SELECT path, word, count(*) AS cnt
+  FROM (SELECT path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines) GROUP BY path, word),
+spread AS (SELECT word, count(*) AS files FROM counts GROUP BY word),
+scored AS (
+  SELECT path, word, cnt, files, cnt * ln((SELECT count(DISTINCT path) FROM counts) / files) AS score
+  FROM counts JOIN spread USING (word))
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY round(score, 9) DESC, encode(word)) AS INT) AS position,
+  word, cnt, files, score
+FROM scored WHERE score > 0 QUALIFY position <= 10
+"""
+
 
 def _lines(spark, data_dir):
     return read_table(spark, data_dir, "text_lines").select("path", "line_no", "line")
@@ -78,6 +91,28 @@ def text_folder_concordance(spark: SparkSession, folder: str) -> DataFrame:
     return concordance(scan_text_lines(spark, folder))
 
 
+def file_keywords(lines: DataFrame, most: int = 10) -> DataFrame:
+    """(path, position, word, cnt, files, score): the words that best set each file apart.
+
+    A word scores its count in the file times the log of (files with words / files with this word).
+    Words of every file score 0 and are left out.  Scores that differ by rounding only are tied; the
+    smaller word comes first.
+    """
+    counts = cut_lineage(lines.select("path", F.explode(tokenize_whitespace(F.col("line"))).alias("word"))
+                         .groupBy("path", "word").agg(F.count("*").alias("cnt")))
+    n_files = counts.select("path").distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("files")).where(F.col("files") < n_files)
+    scored = counts.join(spread, "word").withColumn("score", F.col("cnt") * F.log(F.lit(float(n_files)) / F.col("files")))
+    order = Window.partitionBy("path").orderBy(F.round("score", 9).desc(), F.col("word").cast("binary"))
+    return (scored.withColumn("position", F.row_number().over(order)).where(F.col("position") <= most)
+            .select("path", "position", "word", "cnt", "files", "score"))
+
+
+def text_file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten words that show at a glance what each text file is about."""
+    return file_keywords(_lines(spark, data_dir))
+
+
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count splitting each line at every single space, the empty token included."""
     return ops.word_count_space(_lines(spark, data_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.time import parse_cell_time_literal
 from tessera.operators import cells as cell_ops
 from tessera.operators.loads import LoadLog, overwrite_partition, read_target
+from tessera.operators.sql import sql_transform
 from tessera.session import cut_lineage, fresh_run_dir
 from tessera.sources import cells as scan
 from tessera.sources.config import HOST_KEY, TABLE_KEY, ConfigError, read_job_config, write_job_config
@@ -28,6 +29,11 @@ STATUS_QUALIFIER = "status"
 INCREMENTAL_THRESHOLD = "2016-08-25 14:27:02:001"
 # Decoded row-key range of the key-range selection: 'cs00' to 'cs05' read as integers.
 KEY_RANGE = (1668493360, 1668493365)
+# Students whose row keys start with 'cs' and whose record is not acknowledged, by subject and grade.
+OPEN_STUDENTS_SQL = """
+SELECT subject, grade, COUNT(*) AS students, COUNT(DISTINCT city) AS cities FROM university
+WHERE rowkey >= X'6373' AND rowkey < X'6374' AND status <> '2' GROUP BY subject, grade
+"""
 CELL_COLUMNS = ("rowkey int, colFamily string, colQualifier string, colDatetime bigint, colDatetimeStr string, "
                 "colValue string, colType string")
 # Delivery statuses: 0 default, 1 sent, 2 acknowledged.
@@ -62,6 +68,12 @@ def wide_columns_pivot(spark: SparkSession, data_dir: str, family: str = FAMILY,
                                   qualifiers or EMPLOYEE_QUALIFIERS + [STATUS_QUALIFIER])
 
 
+def wide_table_sql(spark: SparkSession, data_dir: str, statement: str = OPEN_STUDENTS_SQL) -> DataFrame:
+    """The result of any SQL over table ``university``: a row per row key with its newest values as text.
+    Conditions on the row key reach the scan, all others see the newest values only."""
+    return sql_transform(spark, statement, university=wide_columns_pivot(spark, data_dir))
+
+
 def wide_row_count(spark: SparkSession, data_dir: str, family: str = FAMILY) -> DataFrame:
     """Wide rows (distinct row keys) and live cells a scan of the family returns."""
     return scan.wide_row_count(_cells(spark, data_dir), family)

@@ -95,13 +95,20 @@ def merge_word(ids: list[int], pairs: PairRanks) -> list[int]:
     return [i for i in ids if i >= 0]
 
 
-def merge_side_by_side(words: list[bytes], byte_ids: np.ndarray, pairs: PairRanks) -> tuple[np.ndarray, np.ndarray]:
-    """(ids of all words after all merges, number of ids of each); every word has a tree of its own."""
+def merge_side_by_side(words: list[bytes], byte_ids: np.ndarray, pairs: PairRanks,
+                       last_ids: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(ids of all words after all merges, number of ids of each); every word has a tree of its own.
+
+    Vocabularies that mark word ends have other ids for a word's last byte, ``last_ids``.
+    """
     sizes = np.fromiter(map(len, words), np.int64, len(words))
     leaves = 1 << int(sizes.max() - 1).bit_length()
     width, n = leaves + 1, len(words)
     ids = np.full((n, width), -1, np.int64)
-    ids[np.arange(width) < sizes[:, None]] = byte_ids[np.frombuffer(b"".join(words), np.uint8)]
+    data = np.frombuffer(b"".join(words), np.uint8)
+    ids[np.arange(width) < sizes[:, None]] = byte_ids[data]
+    if last_ids is not None:
+        ids[np.arange(n), sizes - 1] = last_ids[data[np.cumsum(sizes) - 1]]
     tree = np.full((n, 2 * leaves), _NONE)
     rank = pairs.ranks(ids[:, :-1], ids[:, 1:])
     tree[:, leaves:] = np.where(rank == _NONE, _NONE, rank * leaves + np.arange(leaves))

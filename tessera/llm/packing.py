@@ -8,6 +8,7 @@ is needed and none is left, the fullest open bin closes.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .byte_pairs import PairRanks, byte_characters, merge_side_by_side
 from .texts import byte_texts, give_back_memory
 
 SEQUENCE_TOKENS = 4096
@@ -28,12 +30,11 @@ END_TOKEN = 1
 OPEN_BINS = 1024
 TEXTS = 200
 _CACHED_WORDS = 400_000
-_LEARN_WORDS = 5_000
+_LEARN_WORDS = 20_000
 # A letter or digit and the ASCII punctuation after it; apostrophes can belong to a contraction.
 _BEFORE_PUNCTUATION = re.compile(rb"(?<=[a-z0-9])(?=[!-&(-/:-@\[-`{-~])")
-# Byte-level vocabularies write a printable Latin-1 byte as itself and the n-th other byte as character 256 + n.
-_OTHER_BYTES = [*range(33), *range(127, 161), 173]
-_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(_OTHER_BYTES)}
+_SHORT_WORD = 64
+_BYTE_CHARACTERS = dict(enumerate(byte_characters()))
 
 
 def is_latin_letters(word: str) -> bool:
@@ -56,6 +57,14 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.parts_words = self._ids("Stone7.,B") == self._ids("stone7 .,b")
         self.plain_letters = self._ids("caf\u00e9") == self._letter_ids("caf\u00e9")
+        if self.plain_letters:
+            with open(path, encoding="utf-8") as file:
+                model = json.load(file)["model"]
+            ids, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+            pairs = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
+            self.pairs = PairRanks([(ids[a], ids[b], ids[a + b]) for a, b in pairs])
+            self.byte_ids, self.last_ids = (np.array([ids.get(c + end, -1) for c in _BYTE_CHARACTERS.values()])
+                                            for end in ("", suffix))
         self.number: dict[bytes, int] = {}
         self.ids = np.zeros(0, np.uint32)
         self.starts = np.zeros(0, np.int64)
@@ -82,14 +91,18 @@ class WordTokenizer:
 
     def _learn(self, words: list[bytes]) -> None:
         texts = {w: w.decode("utf-8", "replace") for w in words}
-        letters = [w for w, text in texts.items() if self.plain_letters and is_latin_letters(text)]
-        found = [self._letter_ids(texts.pop(w)) for w in letters]
-        found += [e.ids for e in self.tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)]
-        words = [*letters, *texts]
+        letters = sorted((w for w, text in texts.items() if self.plain_letters and len(w) <= _SHORT_WORD
+                          and is_latin_letters(text)), key=len)
+        for word in letters:
+            del texts[word]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(list(texts.values()), add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        starts = len(self.ids) + np.cumsum(sizes) - sizes
         flat = np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))
-        for word in words:
+        if letters:
+            merged, counts = merge_side_by_side(letters, self.byte_ids, self.pairs, self.last_ids)
+            flat, sizes = np.concatenate((flat, merged.astype(np.uint32))), np.concatenate((sizes, counts))
+        starts = len(self.ids) + np.cumsum(sizes) - sizes
+        for word in [*texts, *letters]:
             self.number[word] = len(self.number)
         self.ids, self.starts, self.sizes = (np.concatenate(x) for x in (
             (self.ids, flat), (self.starts, starts), (self.sizes, sizes)))

@@ -80,7 +80,7 @@ def read_frames(bundle: bytes) -> Iterator[tuple[int, bytes]]:
 
 
 class _BundleWriter:
-    """Bundles of one task; a bundle gets its final name only when it is complete."""
+    """Bundles of one attempt at a task, so a second attempt never touches those of the first."""
 
     def __init__(self, folder: str):
         import zstandard
@@ -117,11 +117,9 @@ class _BundleWriter:
         """Write the bundle and return where its records are."""
         self._close_frame()
         task = TaskContext.get()
-        name = f"pages-{task.partitionId():06d}-{self.count:04d}.warc.zst"
-        partial = posixpath.join(self.folder, f"_{name}.{task.taskAttemptId()}")
-        with self.store.open_output_stream(partial) as out:
+        name = f"pages-{task.partitionId():06d}-{task.taskAttemptId()}-{self.count:04d}.warc.zst"
+        with self.store.open_output_stream(posixpath.join(self.folder, name)) as out:
             out.write(bytes(self.body) + seek_table(self.sizes))
-        self.store.move(partial, posixpath.join(self.folder, name))
         columns = list(zip(*self.index))
         batch = pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.int64()), pa.array([name] * len(self.index)),
@@ -137,7 +135,8 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
     Rows with equal payloads of at least 1000 bytes are stored once, with the largest page_id
     (with every row that repeats that id); the others are revisits that name it.  A null html is an
     empty payload, a null url is left out, and rows without page_id are stored as responses.
-    ``folder`` is a URI or path that all executors can write.
+    ``folder`` is the URI of a folder that all executors can write.  Only bundles in the result count:
+    an attempt at a task that was lost may leave others behind.
     """
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                         F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload"))
@@ -161,8 +160,8 @@ def write_bundles(pages: DataFrame, folder: str) -> DataFrame:
     return cut_lineage(marked.mapInArrow(run, "page_id long, bundle string, frame long, offset long, size long"))
 
 
-def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the bundles below ``folder``, also where each record lies.
+def read_bundles(spark: SparkSession, folder: str, bundles: list[str] | None = None) -> DataFrame:
+    """One row per record of the named bundles in ``folder``, or of all its bundles, also where each record lies.
 
     payload_bytes and payload_digest are measured on the stored payload; revisits have none, and
     theirs come from the record's headers.  ``block`` is the stored HTTP message.
@@ -193,15 +192,23 @@ def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
     schema = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, "
               "bundle string, frame long, offset long, block binary")
     names = [part.split()[0] for part in schema.split(", ")]
-    files = spark.read.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
-    return files.option("pathGlobFilter", "pages-*.warc.zst").load(folder).select("path", "content").mapInArrow(run, schema)
+    if bundles == []:
+        return spark.createDataFrame([], schema)
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "pages-*.warc.zst")
+             .schema("path string, modificationTime timestamp, length long, content binary"))
+    paths = folder if bundles is None else [f"{folder}/{name}" for name in bundles]
+    return files.load(paths).select("path", "content").mapInArrow(run, schema)
+
+
+def shared_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder where Spark's own writers would, and return its full URI."""
+    spark.range(1).write.parquet(f"{path}/created")
+    return spark.read.parquet(f"{path}/created").inputFiles()[0].rpartition("/created/")[0]
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page in a fresh folder and describe the records read back."""
-    folder = fresh_run_dir(spark, "page_archive")
-    if "://" not in folder and not folder.startswith("file:"):
-        folder = f"file://{folder}"
-    spark.range(0).write.mode("ignore").parquet(folder)
-    write_bundles(read_table(spark, data_dir, "pages"), folder)
-    return read_bundles(spark, folder).drop("bundle", "frame", "offset", "block")
+    folder = shared_folder(spark, fresh_run_dir(spark, "page_archive"))
+    index = write_bundles(read_table(spark, data_dir, "pages"), folder)
+    bundles = [r.bundle for r in index.select("bundle").distinct().collect()]
+    return read_bundles(spark, folder, bundles).drop("bundle", "frame", "offset", "block")

@@ -6,7 +6,7 @@ import zstandard
 from tessera.llm.quoted_threads import link_replies
 from tessera.llm.url_templates import filter_urls, page_labels
 from tessera.llm.vector_search import search_group, top_k
-from tessera.llm.warc import parse_records, read_bundles, seek_table, warc_record, write_bundles
+from tessera.llm.warc import parse_records, read_bundles, seek_table, shared_folder, warc_record, write_bundles
 
 
 def test_archives_return_every_payload(spark, tmp_path):
@@ -38,6 +38,16 @@ def test_archives_are_measured_as_stored(spark, tmp_path):
     assert (found.payload_bytes, found.payload_digest) == (7, hashlib.sha1(b"damaged").hexdigest())
 
 
+def test_bundles_of_a_lost_attempt_do_not_count(spark, tmp_path):
+    pages = spark.createDataFrame([(i, f"http://x.org/{i}", f"page {i}") for i in range(20)], "page_id long, url string, html string")
+    folder = shared_folder(spark, f"{tmp_path}/archive")
+    assert folder == f"file://{tmp_path}/archive"
+    write_bundles(pages.where("page_id < 7"), folder)  # stands for an attempt whose result was never used
+    bundles = [r.bundle for r in write_bundles(pages, folder).select("bundle").distinct().collect()]
+    assert sorted(r.page_id for r in read_bundles(spark, folder, bundles).collect()) == list(range(20))
+    assert read_bundles(spark, folder).count() == 27 and read_bundles(spark, folder, []).isEmpty()
+
+
 def test_url_rules_and_templates(spark):
     rows = [(1, "https://WWW.Example.NET/en/5?x"), (2, "http://example.net/de/5"), (3, "http://a.example.com/de/"),
             (4, "http://a.example.com/en/1"), (5, "http://x.org/fr/9#t"), (6, "http://notexample.net/en/1"), (7, None),

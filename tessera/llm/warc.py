@@ -118,7 +118,7 @@ class _BundleWriter:
         self._close_frame()
         task = TaskContext.get()
         name = f"pages-{task.partitionId():06d}-{task.taskAttemptId()}-{self.count:04d}.warc.zst"
-        with self.store.open_output_stream(posixpath.join(self.folder, name)) as out:
+        with self.store.open_output_stream(posixpath.join(self.folder, name), compression=None) as out:
             out.write(bytes(self.body) + seek_table(self.sizes))
         columns = list(zip(*self.index))
         batch = pa.RecordBatch.from_arrays(

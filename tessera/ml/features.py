@@ -15,6 +15,7 @@ CATEGORICAL = {"customer_name": "customer_name_code", "occupation": "occupation_
                "company_category": "company_category_code"}
 FEATURES = ["customer_name_code", "age", "occupation_code", "company_category_code", "annual_salary"]
 LABEL = "label"
+BROADCAST_CODES = 100_000
 HOLDOUT_SEED = 42
 TRAIN_FRACTION = 0.7
 # Label text and its recoded value; anything else becomes null.
@@ -33,13 +34,18 @@ def category_codes(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def applicant_features(applicants: DataFrame) -> DataFrame:
-    """``row_no``, the three category codes, ``age``, ``annual_salary`` and the 0/1 ``label``."""
+    """``row_no``, the three category codes, ``age``, ``annual_salary`` and the 0/1 ``label``.
+
+    Lookups of up to ``BROADCAST_CODES`` values are sent to all tasks: a column of few values would
+    otherwise gather all its rows in as many tasks.
+    """
     codes = cut_lineage(category_codes(applicants, list(CATEGORICAL)))
+    sizes = {r["column"]: r["count"] for r in codes.groupBy("column").count().collect()}
     out = applicants.select("row_no", "customer_name", "age", "occupation", "company_category", "annual_salary",
                             recode(F.col("can_buy_paid"), LABEL_CODES).cast("int").alias(LABEL))
     for col, code_col in CATEGORICAL.items():
         lookup = codes.where(F.col("column") == col).select(F.col("value").alias(col), F.col("code").alias(code_col))
-        out = out.join(lookup, col, "left")
+        out = out.join(F.broadcast(lookup) if sizes.get(col, 0) <= BROADCAST_CODES else lookup, col, "left")
     return out.select("row_no", "customer_name_code", "age", "occupation_code", "company_category_code",
                       "annual_salary", LABEL)
 
@@ -64,7 +70,7 @@ def holdout_split(rows: DataFrame, seed: int = HOLDOUT_SEED, fraction: float = T
     """Adds ``rank`` (1-based, by the seeded hash then ``row_no``) and ``split``: the first
     ``floor(fraction * n)`` ranks train, the rest test."""
     keyed = rows.withColumn("_h", seeded_key(F.lit(f"{seed}:")))
-    ranked = cut_lineage(row_position(keyed, ["_h", "row_no"], name="rank")).drop("_h")
+    ranked = row_position(keyed, ["_h", "row_no"], name="rank").drop("_h")  # stored once, by row_position
     n = ranked.count()
     n_train = math.floor(round(fraction * n, 9))
     return ranked.withColumn("split", F.when(F.col("rank") <= n_train, "train").otherwise("test"))

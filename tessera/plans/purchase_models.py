@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tessera.functions.numeric import round_half_away
 from tessera.ml import features as feat
 from tessera.ml import linear
-from tessera.session import cut_lineage, fresh_run_dir
+from tessera.session import fresh_run_dir
 from tessera.sources.sinks import write_report
 from tessera.sources.tables import read_table
 
@@ -38,8 +38,8 @@ def features_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable rows with their holdout ``rank`` and ``split``, materialised once."""
-    return cut_lineage(feat.holdout_split(feat.usable(features_table(spark, data_dir))))
+    """Usable rows with their holdout ``rank`` and ``split``, stored once."""
+    return feat.holdout_split(feat.usable(features_table(spark, data_dir)))
 
 
 def _train(spark, data_dir) -> DataFrame:

@@ -1,10 +1,9 @@
 """Masked pseudo-likelihood scores from a small bidirectional network.
 
 The network predicts every word from the two words on either side of it; the sum of the
-conditional log-probabilities scores a text.  Words are the leaves of a binary tree, frequent ones
-near its root, and the network gives the odds at every fork on the way to a word.  The most frequent
-words have a leaf each.  The others share leaves by hash, and word counts over the whole corpus give
-P(word | leaf).
+conditional log-probabilities scores a text.  Three choices of one in 40 lead to
+one of 64,000 leaves.  The most frequent words have a leaf each.  The others share leaves by their endings,
+which the words around them foretell best, and word counts over the whole corpus give P(word | leaf).
 
 Every task trains the common start on all of its texts with numpy, and the parameters are averaged
 with the number of their uses as weights (iterative parameter mixing), so no text leaves its task.
@@ -15,24 +14,30 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from ..sources.tables import read_table
-from .text_arrays import TextBlock, blocks, mix
+from .text_arrays import TextBlock, blocks
 from .texts import byte_texts
 
 CLASSES = 1024
 SHARED = 64
-KNOWN_WORDS = 65_536
+WIDTH = 40
+TABLES = 1 + WIDTH + WIDTH ** 2
 SHARED_LEAVES = 1024
+KNOWN_WORDS = WIDTH ** 3 - SHARED_LEAVES
 HIDDEN = 16
-STEP_WORDS = 2048
+STEP_WORDS = 16_384
+ROWS = 16
+BLOCKS = 128
 RATE = 0.1
 WINDOW = (-2, -1, 1, 2)
 PART = 32_768
-BUSY_FORKS = 256
+TASKS_TOGETHER = 64
+PART_SCHEMA = "part long, group long, numbers binary, weights binary"
 
 
 def _count_words(batches):
@@ -46,7 +51,7 @@ def _count_words(batches):
 
     for batch in batches:
         for _, texts in blocks(batch.column(0).to_pylist()):
-            pending.append(np.unique(TextBlock(texts).word_hashes(True), return_counts=True))
+            pending.append(np.unique(word_ids(TextBlock(texts)), return_counts=True))
             if len(pending) == 16:
                 kept, pending = merged([kept, *pending]), []
         if len(kept[0]) > 2_000_000:
@@ -56,44 +61,23 @@ def _count_words(batches):
     yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
-def word_tree(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A Huffman tree: where each leaf's way starts and ends, the forks and turns of all ways, and the forks' log-odds."""
-    n = len(weights)
-    order = np.argsort(weights, kind="stable").tolist()
-    mass = np.concatenate((weights, np.zeros(n - 1))).tolist()
-    parent, first = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, bool)
-    log_odds = np.zeros(n - 1, np.float32)
-    leaf, inner = 0, n
-    for fork in range(n, 2 * n - 1):
-        pair = []
-        for _ in range(2):
-            if inner >= fork or (leaf < n and mass[order[leaf]] <= mass[inner]):
-                pair.append(order[leaf])
-                leaf += 1
-            else:
-                pair.append(inner)
-                inner += 1
-        parent[pair], first[pair[0]] = fork, True
-        mass[fork] = mass[pair[0]] + mass[pair[1]]
-        log_odds[fork - n] = np.log(mass[pair[0]] / mass[pair[1]])
-    leaves, at, steps = np.arange(n), np.arange(n), []
-    while len(at):
-        steps.append((leaves, parent[at] - n, first[at]))
-        below = parent[at] < 2 * n - 2
-        leaves, at = leaves[below], parent[at][below]
-    leaves, forks, turns = (np.concatenate(x) for x in zip(*steps))
-    order = np.argsort(leaves, kind="stable")
-    ends = np.concatenate(([0], np.cumsum(np.bincount(leaves, minlength=n))))
-    return ends, forks[order].astype(np.int32), turns[order], log_odds
+def word_ids(block: TextBlock) -> np.ndarray:
+    """A number for every word; its last bits, which choose the leaf of a rare word, come from the word's last three bytes."""
+    endings = block.span_hashes(np.maximum(block.word_starts, block.word_ends - 3), block.word_ends, True)
+    low = np.uint64(SHARED_LEAVES - 1)
+    return (block.word_hashes(True) & ~low) | (endings & low)
 
 
 class Vocabulary:
     """Classes of the words around a word, and the leaves of the words to predict."""
 
     def __init__(self, words: np.ndarray, counts: np.ndarray, shared: np.ndarray):
-        """``words`` are the hashes of the most frequent words, by falling count; ``shared`` counts the others by leaf."""
-        self.ends, self.forks, self.turns, self.log_frequency = word_tree(
-            np.concatenate((counts, np.maximum(shared, 1 / SHARED_LEAVES))))
+        """``words`` are the ids of the most frequent words, by falling count; ``shared`` counts the others by leaf."""
+        mass = np.zeros(WIDTH ** 3)
+        mass[:len(words)] = counts
+        mass[len(words):len(words) + len(shared)] = np.maximum(shared, 1 / len(shared))
+        tables = np.concatenate([mass.reshape(-1, WIDTH ** k).sum(axis=1) for k in (2, 1, 0)]).reshape(TABLES, WIDTH)
+        self.log_frequency = np.log(np.maximum(tables / np.maximum(tables.sum(axis=1, keepdims=True), 1e-30), 1e-30))
         self.places = np.argsort(words)
         self.words, self.shared_log_p = words[self.places], -np.log(np.maximum(shared, 1))
 
@@ -104,28 +88,22 @@ class Vocabulary:
             at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
             leaves = np.where(self.words[at] == words, self.places[at], leaves)
         own = CLASSES - SHARED
-        return np.where(leaves < min(own, len(self.words)), leaves, own + (mix(words, 31) % np.uint64(SHARED)).astype(np.int64)), leaves
-
-    def ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The forks and turns to all ``leaves`` in a row, whose they are, and where each way starts."""
-        lengths = self.ends[leaves + 1] - self.ends[leaves]
-        starts = np.cumsum(lengths) - lengths
-        at = np.arange(int(lengths.sum())) + np.repeat(self.ends[leaves] - starts, lengths)
-        return self.forks[at], self.turns[at], np.repeat(np.arange(len(leaves)), lengths), starts
+        return np.where(leaves < min(own, len(self.words)), leaves, own + (words % np.uint64(SHARED)).astype(np.int64)), leaves
 
 
 def start_parameters(vocabulary: Vocabulary) -> np.ndarray:
+    """Small random vectors around a word, and tables that give every word its frequency."""
     around = np.random.default_rng(5).normal(0, 0.3, len(WINDOW) * (CLASSES + 1) * HIDDEN)
-    forks = len(vocabulary.log_frequency)
-    return np.concatenate((around, np.zeros(HIDDEN + forks * HIDDEN), vocabulary.log_frequency)).astype(np.float32)
+    tables = np.zeros((TABLES, HIDDEN, WIDTH))
+    tables[:, -1] = vocabulary.log_frequency
+    return np.concatenate((around, np.zeros(HIDDEN), tables.ravel())).astype(np.float32)
 
 
 def _views(flat: np.ndarray) -> list[np.ndarray]:
-    """Vectors of the classes by place in the window, their bias, vectors of the forks and their log-odds."""
+    """Vectors of the classes by place in the window, their bias, and the tables of all choices."""
     around = len(WINDOW) * (CLASSES + 1) * HIDDEN
-    forks = (len(flat) - around - HIDDEN) // (HIDDEN + 1)
-    embed, bias, out, odds = np.split(flat, np.cumsum([around, HIDDEN, forks * HIDDEN]))
-    return [embed.reshape(len(WINDOW), CLASSES + 1, HIDDEN), bias, out.reshape(forks, HIDDEN), odds]
+    embed, bias, tables = np.split(flat, [around, around + HIDDEN])
+    return [embed.reshape(len(WINDOW), CLASSES + 1, HIDDEN), bias, tables.reshape(TABLES, HIDDEN, WIDTH)]
 
 
 def windows(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
@@ -138,73 +116,102 @@ def windows(classes: np.ndarray, text: np.ndarray) -> np.ndarray:
 
 
 def hidden_values(flat: np.ndarray, around: np.ndarray) -> np.ndarray:
-    embed, bias, _, _ = _views(flat)
-    hidden = bias + embed[0][around[0]]
-    for k in range(1, len(WINDOW)):
-        hidden += embed[k][around[k]]
-    return np.tanh(hidden, out=hidden)
+    """The hidden layer of every word, whose last value is always one, and a row of zeros."""
+    embed, bias, _ = _views(flat)
+    hidden = np.zeros((around.shape[1] + 1, HIDDEN), np.float32)
+    hidden[:-1] = bias
+    for k in range(len(WINDOW)):
+        hidden[:-1] += embed[k].take(around[k], axis=0)
+    np.tanh(hidden, out=hidden)
+    hidden[:-1, -1] = 1
+    return hidden
 
 
-def _logits(hidden: np.ndarray, out: np.ndarray, odds: np.ndarray, forks: np.ndarray, word: np.ndarray):
-    """The log-odds at ``forks``, which of them are near the root, and the values and vectors of the others.
+def choices(leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The three choices that lead to each leaf, in blocks of ``ROWS`` that share a table.
 
-    The last forks are nearest to the root.  Most words pass some of them, so these are multiplied as a matrix.
+    Returns the table of every block, and for each of its rows the number of the choice and the column
+    chosen.  The choices of word i have the numbers i, i + n + 1 and i + 2 (n + 1); rows that fill up a
+    block have the number n.
     """
-    base = max(len(out) - BUSY_FORKS, 0)
-    busy = np.flatnonzero(forks >= base)
-    rest = np.flatnonzero(forks < base)
-    logits = odds.take(forks)
-    logits[busy] += (hidden @ out[base:].T)[word[busy], forks[busy] - base]
-    near, vectors = hidden.take(word[rest], axis=0), out.take(forks[rest], axis=0)
-    logits[rest] += np.einsum("ij,ij->i", near, vectors)
-    return logits, base, busy, rest, near, vectors
-
+    n = len(leaves)
+    upper, group = leaves // WIDTH ** 2, leaves // WIDTH
+    table = np.concatenate((np.zeros(n, np.int16), 1 + upper, 1 + WIDTH + group)).astype(np.int16)
+    column = np.concatenate((upper, group - upper * WIDTH, leaves - group * WIDTH))
+    order = np.argsort(table, kind="stable")
+    sizes = np.bincount(table, minlength=TABLES)
+    n_blocks = -(-sizes // ROWS)
+    shift = (np.cumsum(n_blocks) - n_blocks) * ROWS - (np.cumsum(sizes) - sizes)
+    at = np.arange(3 * n) + np.repeat(shift, sizes)
+    numbers, columns = np.full(n_blocks.sum() * ROWS, n), np.zeros(n_blocks.sum() * ROWS, np.int64)
+    numbers[at], columns[at] = order + (order >= n) + (order >= 2 * n), column[order]
+    return np.repeat(np.arange(TABLES), n_blocks), numbers.reshape(-1, ROWS), columns.reshape(-1, ROWS, 1)
+
+
+def _exponentials(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of each row's ``logits`` and their sum.
+
+    Rows whose sum would leave the range of numbers are lowered by their maximum first, in place.
+    """
+    with np.errstate(over="ignore"):
+        powers = np.exp(logits)
+    total = np.einsum("ijk->ij", powers)
+    wide = ~((total > 1e-20) & (total < 1e20))
+    if wide.any():
+        logits[wide] -= logits[wide].max(axis=1, keepdims=True)
+        powers[wide] = np.exp(logits[wide])
+        total[wide] = powers[wide].sum(axis=1)
+    return powers, total
 
-def word_log_p(flat: np.ndarray, vocabulary: Vocabulary, around: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-    """log P(leaf | window) of every word."""
-    _, _, out, odds = _views(flat)
-    forks, turns, word, starts = vocabulary.ways(leaves)
-    logits = _logits(hidden_values(flat, around), out, odds, forks, word)[0]
-    return -np.add.reduceat(np.log1p(np.exp(np.minimum(np.where(turns, -logits, logits), 80))), starts)
 
+def word_log_p(flat: np.ndarray, around: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """log P(leaf | window) of every word.
 
-def _sums(rows: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of the sorted ``keys`` and the sum of the rows of each."""
-    if not len(keys):
-        return keys, rows
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(rows, first, axis=0)
+    All products have one shape, so the rounding of a word's value does not depend on the words beside it.
+    """
+    n, hidden, tables = len(leaves), hidden_values(flat, around), _views(flat)[2]
+    used, numbers, columns = choices(leaves)
+    hidden = np.concatenate([hidden] * 3)
+    log_p = np.zeros(3 * (n + 1))
+    for low in range(0, len(used), BLOCKS):
+        part = slice(low, low + BLOCKS)
+        number = numbers[part]
+        logits = hidden.take(number, axis=0) @ tables.take(used[part], axis=0)
+        total = _exponentials(logits)[1]
+        log_p[number] = np.take_along_axis(logits, columns[part], 2)[..., 0] - np.log(total)
+    return log_p.reshape(3, -1)[:, :n].sum(axis=0)
 
 
 def _move(values: np.ndarray, squares: np.ndarray, at: np.ndarray | slice, gradient: np.ndarray) -> None:
-    squares[at] += gradient * gradient
-    values[at] -= np.float32(RATE) * gradient / np.sqrt(squares[at])
-
-
-def train_step(flat: np.ndarray, squares: np.ndarray, uses: np.ndarray, vocabulary: Vocabulary, around: np.ndarray,
-               leaves: np.ndarray) -> None:
-    """One Adagrad step on a batch of words, in place; ``uses`` counts the words that passed each fork."""
-    hidden = hidden_values(flat, around)
-    embed, bias, out, odds = _views(flat)
-    embed_squares, bias_squares, out_squares, odds_squares = _views(squares)
-    forks, turns, word, _ = vocabulary.ways(leaves)
-    logits, base, busy, rest, near, vectors = _logits(hidden, out, odds, forks, word)
-    error = 1 / (1 + np.exp(-np.clip(logits, -80, 80))) - turns
-    error = error.astype(np.float32)
-    uses += np.bincount(forks, minlength=len(uses))
-    dense = np.zeros((len(leaves), len(out) - base), np.float32)
-    dense[word[busy], forks[busy] - base] = error[busy]
-    back = dense @ out[base:]
-    vectors *= error[rest][:, None]
-    near *= error[rest][:, None]
-    words, sums = _sums(vectors, word[rest])
-    back[words] += sums
-    back *= 1 - hidden * hidden
-    order = np.argsort(forks[rest])
-    used, sums = _sums(near.take(order, axis=0), forks[rest][order])
-    _move(out, out_squares, used, sums)
-    _move(out, out_squares, slice(base, None), dense.T @ hidden)
-    _move(odds, odds_squares, slice(None), np.bincount(forks, weights=error, minlength=len(odds)).astype(np.float32))
+    total = squares[at] + gradient * gradient
+    squares[at] = total
+    gradient /= np.sqrt(total, out=total)
+    gradient *= np.float32(RATE)
+    values[at] -= gradient
+
+
+def train_step(flat: np.ndarray, squares: np.ndarray, around: np.ndarray, leaves: np.ndarray) -> None:
+    """Adagrad on a batch of words, in place: tables move after every few blocks, the window's vectors once."""
+    n, hidden = len(leaves), hidden_values(flat, around)
+    embed, bias, tables = _views(flat)
+    embed_squares, bias_squares, table_squares = _views(squares)
+    used, numbers, columns = choices(leaves)
+    every = np.concatenate([hidden] * 3)
+    back = np.zeros_like(every)
+    for low in range(0, len(used), BLOCKS):
+        part = slice(low, low + BLOCKS)
+        number, table = numbers[part], used[part]
+        near, weights = every.take(number, axis=0), tables.take(table, axis=0)
+        error, total = _exponentials(near @ weights)
+        total = total[..., None]
+        np.put_along_axis(error, columns[part], np.take_along_axis(error, columns[part], 2) - total, 2)
+        back[number] = (error @ weights.transpose(0, 2, 1)) / total
+        near /= total
+        gradient, moved = near.transpose(0, 2, 1) @ error, np.unique(table)
+        if len(moved) < len(table):
+            gradient = ((moved[:, None] == table).astype(np.float32) @ gradient.reshape(len(table), -1)).reshape(-1, HIDDEN, WIDTH)
+        _move(tables, table_squares, moved, gradient)
+    back = (back.reshape(3, n + 1, HIDDEN).sum(axis=0) * (1 - hidden * hidden))[:n]
     _move(bias, bias_squares, slice(None), back.sum(axis=0))
     columns = np.ascontiguousarray(back.T, np.float64)
     for k in range(len(WINDOW)):
@@ -215,36 +222,43 @@ def train_step(flat: np.ndarray, squares: np.ndarray, uses: np.ndarray, vocabula
 def _train_task(vocabulary: Vocabulary, start: np.ndarray):
     def run(batches):
         flat, squares, seen = start.copy(), np.ones_like(start), 0
-        uses = np.zeros(len(vocabulary.log_frequency), np.float32)
+        uses = np.full(TABLES, 1e-3)
         for batch in batches:
             for _, texts in blocks(batch.column(0).to_pylist()):
                 block = TextBlock(texts)
-                classes, leaves = vocabulary.look_up(block.word_hashes(True))
+                classes, leaves = vocabulary.look_up(word_ids(block))
                 around = windows(classes, block.text_of_words())
                 for low in range(0, len(classes), STEP_WORDS):
                     step = slice(low, low + STEP_WORDS)
-                    train_step(flat, squares, uses, vocabulary, around[:, step], leaves[step])
+                    train_step(flat, squares, around[:, step], leaves[step])
+                uses[1:1 + WIDTH] += np.bincount(leaves // WIDTH ** 2, minlength=WIDTH)
+                uses[1 + WIDTH:] += np.bincount(leaves // WIDTH, minlength=WIDTH ** 2)
                 seen += len(classes)
         if seen:
+            uses[0] = seen
             weights = np.full_like(flat, seen)
-            _, _, out, odds = _views(weights)
-            out[:], odds[:] = uses[:, None] + np.float32(1e-3), uses + np.float32(1e-3)
+            _views(weights)[2][:] = uses[:, None, None]
+            group = TaskContext.get().partitionId() // TASKS_TOGETHER
             for part, low in enumerate(range(0, len(flat), PART)):
-                yield pa.RecordBatch.from_arrays([pa.array([part]), *(pa.array([x[low:low + PART].tobytes()], pa.binary())
-                                                                      for x in (flat, weights))], ["part", "numbers", "weights"])
+                yield _part_batch(part, group, flat[low:low + PART], weights[low:low + PART])
     return run
 
 
+def _part_batch(part: int, group: int, numbers: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([part]), pa.array([group]), *(pa.array([x.astype(np.float32).tobytes()], pa.binary())
+                                                                              for x in (numbers, weights))],
+                                      ["part", "group", "numbers", "weights"])
+
+
 def _average_task(batches):
-    """The weighted mean of each part of the parameters."""
-    sums: dict[int, np.ndarray] = {}
+    """The weighted mean of each part of the parameters in each group of tasks, and the sum of the weights."""
+    sums: dict[tuple[int, int], np.ndarray] = {}
     for batch in batches:
-        for part, *pair in zip(*(c.to_pylist() for c in batch.columns)):
+        for part, group, *pair in zip(*(c.to_pylist() for c in batch.columns)):
             numbers, weights = (np.frombuffer(x, np.float32).astype(float) for x in pair)
-            sums[part] = sums.get(part, 0) + np.stack((numbers * weights, weights))
-    for part, (total, weights) in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([(total / weights).astype(np.float32).tobytes()], pa.binary())],
-                                         ["part", "numbers"])
+            sums[part, group] = sums.get((part, group), 0) + np.stack((numbers * weights, weights))
+    for (part, group), (total, weights) in sums.items():
+        yield _part_batch(part, group, total / weights, weights)
 
 
 def count_words(documents: DataFrame) -> DataFrame:
@@ -263,7 +277,7 @@ class WindowModel:
     def fit(cls, documents: DataFrame, passes: int = 1, counts: DataFrame | None = None) -> WindowModel:
         """Train on every text of ``documents``; ``counts`` are its word counts, if known.
 
-        The 65,536 most frequent words have leaves of their own.
+        The 62,976 most frequent words have leaves of their own.
         """
         texts = byte_texts(documents).select("bytes")
         counts = count_words(documents) if counts is None else counts
@@ -280,8 +294,10 @@ class WindowModel:
         vocabulary = Vocabulary(words.view(np.uint64), numbers, shared)
         parameters = start_parameters(vocabulary)
         for _ in range(passes):
-            mean = (texts.mapInArrow(_train_task(vocabulary, parameters), "part long, numbers binary, weights binary")
-                    .repartition("part").mapInArrow(_average_task, "part long, numbers binary").collect())
+            trained = texts.mapInArrow(_train_task(vocabulary, parameters), PART_SCHEMA)
+            nearby = trained.repartition("part", "group").mapInArrow(_average_task, PART_SCHEMA)
+            mean = (nearby.withColumn("group", F.lit(0).cast("long")).repartition("part").mapInArrow(_average_task, PART_SCHEMA)
+                    .select("part", "numbers").collect())
             parameters = parameters.copy()
             for part, numbers in mean:
                 parameters[part * PART:(part + 1) * PART] = np.frombuffer(numbers, np.float32)
@@ -292,18 +308,17 @@ class WindowModel:
         parts = []
         for _, run in blocks(texts):
             block = TextBlock(run)
-            words = block.word_hashes(True)
+            words, text = word_ids(block), block.text_of_words()
             classes, leaves = self.vocabulary.look_up(words)
-            around, rare = windows(classes, block.text_of_words()), leaves >= len(self.vocabulary.words)
+            around, rare = windows(classes, text), leaves >= len(self.vocabulary.words)
             log_p = np.zeros(len(words))
             log_p[rare] = self.vocabulary.shared_log_p[leaves[rare] - len(self.vocabulary.words)]
-            rare_words = []
-            for first, n in zip(block.first_word, block.n_words):  # text by text, so that rounding depends on the text alone
-                for low in range(first, first + n, STEP_WORDS):
-                    step = slice(low, min(low + STEP_WORDS, first + n))
-                    log_p[step] += word_log_p(self.parameters, self.vocabulary, around[:, step], leaves[step])
-                rare_words.append(words[first:first + n][rare[first:first + n]].view(np.int64))
-            total = np.bincount(block.text_of_words(), weights=log_p, minlength=len(run))
+            for low in range(0, len(words), STEP_WORDS):
+                step = slice(low, low + STEP_WORDS)
+                log_p[step] += word_log_p(self.parameters, around[:, step], leaves[step])
+            ends = np.cumsum(np.bincount(text[rare], minlength=len(run)))
+            rare_words = np.split(words[rare].view(np.int64), ends[:-1])
+            total = np.bincount(text, weights=log_p, minlength=len(run))
             parts.append(pd.DataFrame({"n_words": block.n_words, "log_likelihood": total, "rare_words": rare_words}))
         return pd.concat(parts, ignore_index=True)
 

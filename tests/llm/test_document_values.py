@@ -54,10 +54,8 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, sf):
     documents = read_table(spark, sf, "documents")
     model = WindowModel.fit(documents.where("doc_id % 5 <> 0"))
     held = [r.text.encode() for r in documents.where("doc_id % 5 = 0 AND text IS NOT NULL").select("text").collect()]
-    plain = np.zeros_like(model.parameters)
-    plain[-len(model.vocabulary.log_frequency):] = model.vocabulary.log_frequency
-    assert (model.score_texts(held).log_likelihood.sum()
-            > WindowModel(model.vocabulary, plain).score_texts(held).log_likelihood.sum())
+    plain = WindowModel(model.vocabulary, language_model.start_parameters(model.vocabulary))
+    assert model.score_texts(held).log_likelihood.sum() > plain.score_texts(held).log_likelihood.sum()
 
 
 def test_language_model_scores_odd_rows(odd_documents, no_documents):
@@ -77,20 +75,42 @@ def test_rare_words_count_by_their_frequency(spark, monkeypatch):
     assert abs(found[1] - found[2] - np.log(21 / 2)) < 1e-6
 
 
+def test_word_probabilities_match_plain_arithmetic():
+    """Every leaf's probability is the product of three softmax choices, and all together sum to one."""
+    random = np.random.default_rng(3)
+    words = np.arange(1, 3003, dtype=np.uint64)
+    vocabulary = language_model.Vocabulary(words, random.integers(1, 900, 3002), np.ones(language_model.SHARED_LEAVES))
+    flat = language_model.start_parameters(vocabulary)
+    embed, bias, tables = language_model._views(flat)
+    tables[:] += random.normal(0, 0.5, tables.shape)
+    tables[3, -1, 5] = 300  # far beyond what a 32-bit exponential can hold
+    leaves, width = np.arange(language_model.WIDTH ** 3), language_model.WIDTH
+    around = np.repeat(np.array([[7], [1], [20], [language_model.CLASSES]]), len(leaves), axis=1)
+    hidden = np.tanh(bias + sum(embed[k][around[k, 0]] for k in range(4)).astype(float))
+    hidden[-1] = 1
+    logits = hidden @ tables.astype(float)
+    logits -= logits.max(axis=1, keepdims=True)
+    log_p = logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    plain = (log_p[0][leaves // width ** 2] + log_p[1 + leaves // width ** 2, leaves // width % width]
+             + log_p[1 + width + leaves // width, leaves % width])
+    found = language_model.word_log_p(flat, around, leaves)
+    assert np.allclose(found, plain, atol=1e-3) and abs(np.exp(found).sum() - 1) < 1e-3
+
+
 def test_context_tells_words_beyond_the_most_frequent_apart():
     """Each of 3000 equally frequent words follows one of two signs."""
     words = np.arange(1, 3003, dtype=np.uint64)
     vocabulary = language_model.Vocabulary(words, np.concatenate(([150_000] * 2, [100] * 3000)), np.zeros(language_model.SHARED_LEAVES))
     flat = language_model.start_parameters(vocabulary)
-    squares, uses, random = np.ones_like(flat), np.zeros(len(vocabulary.log_frequency), np.float32), np.random.default_rng(1)
+    squares, random = np.ones_like(flat), np.random.default_rng(1)
     around = np.full((4, 2048), language_model.CLASSES)
     for _ in range(300):
         target = random.integers(2000, 3002, 2048)
         around[1] = target % 2
-        language_model.train_step(flat, squares, uses, vocabulary, around, target)
-    right = language_model.word_log_p(flat, vocabulary, around, target)
+        language_model.train_step(flat, squares, around, target)
+    right = language_model.word_log_p(flat, around, target)
     around[1] = 1 - around[1]
-    assert (right - language_model.word_log_p(flat, vocabulary, around, target)).mean() > 0.5
+    assert (right - language_model.word_log_p(flat, around, target)).mean() > 0.5
 
 
 def test_mix_reaches_its_targets(spark, sf, odd_documents, no_documents):

@@ -8,12 +8,24 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 
 
+def _with_lowest(edges: DataFrame, lowest: DataFrame, n_edges: int) -> DataFrame:
+    """``edges`` with the lowest neighbour m of their node a; ``lowest`` has n, the number of a's edges, too.
+
+    Nodes with over a thousandth of all edges are at most 2000.  Their rows go to every task, so the
+    edges of a hub stay where they are.
+    """
+    hub = F.col("n") > n_edges / 1000
+    hubs, others = lowest.where(hub).drop("n"), lowest.where(~hub).drop("n")
+    rest = edges.join(F.broadcast(hubs.select("a")), "a", "left_anti")
+    return edges.join(F.broadcast(hubs), "a").unionByName(rest.join(others, "a"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns a and b); a component is named by its smallest node.
 
     Each step links a node's neighbours to its smallest one, until the edges form stars (Kiveris
-    and others, 2014).  Minima are combined before the shuffle and joined back, so a node with very
-    many neighbours is never gathered in one task.  Only counts reach the driver.
+    and others, 2014).  Minima are combined before the shuffle, and those of hubs are sent to the
+    edges, so a node with very many neighbours is never gathered in one task.  Only counts reach the driver.
     """
     stars = cut_lineage(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .distinct())
@@ -25,10 +37,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
                     .unionByName(stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))
         seen = state
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = (both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n")).withColumn("m", F.least("a", "m"))
+        large = (_with_lowest(both.where("b > a"), lowest, state[0]).select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .where("a <> b").distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(lowest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
-                 .unionByName(lowest.withColumnRenamed("m", "b")))
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("n"))
+        small = (_with_lowest(large, lowest, state[0]).select(F.col("b").alias("a"), F.col("m").alias("b")).where("a <> b")
+                 .unionByName(lowest.select("a", F.col("m").alias("b"))))
         stars = cut_lineage(small.distinct())

@@ -19,6 +19,7 @@ from ..sources.tables import read_table
 SOURCE_WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 DIGIT = 4096
+MOST_SENT = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -78,16 +79,22 @@ def source_copies(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHT
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     targets = (targets.withColumn("certain", F.floor(rate + 1e-12)).withColumn("chance", F.greatest(rate - F.floor(rate + 1e-12), F.lit(0.0)))
                .withColumn("wanted", F.col("chance") * F.col("source_size")))
+    few = targets.count() <= MOST_SENT
+
+    def by_source(table: DataFrame) -> DataFrame:
+        """A table with a row per source; it is sent to all tasks if sources are few, so a large source stays spread."""
+        return F.broadcast(table) if few else table
+
     random = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
     odds = (random / (1 - random)) / (F.col("chance") / (1 - F.col("chance")))
-    rows = (sizes.join(targets, sizes.source.eqNullSafe(targets.source)).drop(targets.source)
+    rows = (sizes.join(by_source(targets), sizes.source.eqNullSafe(targets.source)).drop(targets.source)
             .withColumn("rank", F.when(F.col("chance") > 0, odds / (1 + odds)).otherwise(1.0))
             .withColumn("first", F.floor(F.col("rank") * DIGIT))
             .withColumn("second", F.floor(F.col("rank") * DIGIT * DIGIT) - F.col("first") * DIGIT))
     first = _cut(rows.where("chance > 0"), "first").withColumnRenamed("cut", "cut_1")
-    near = rows.join(first, "source_key").where("first = cut_1.first").withColumn("wanted", F.col("cut_1.wanted"))
+    near = rows.join(by_source(first), "source_key").where("first = cut_1.first").withColumn("wanted", F.col("cut_1.wanted"))
     second = _cut(near, "second").withColumnRenamed("cut", "cut_2")
-    last = (near.join(second, "source_key").where("second = cut_2.second")
+    last = (near.join(by_source(second), "source_key").where("second = cut_2.second")
             .withColumn("until", F.sum("size").over(Window.partitionBy("source_key").orderBy("rank", "doc_id")
                                                     .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .where("until <= cut_2.wanted")
@@ -99,15 +106,15 @@ def source_copies(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHT
                            WHEN cut_2 IS NULL OR second < cut_2.second THEN 1
                            WHEN second > cut_2.second THEN 0
                            ELSE int(coalesce(rank <= last_rank, false)) END""")
-    ranked = cut_lineage(rows.join(cuts, "source_key", "left").withColumn("extra", extra.cast("long"))
+    ranked = cut_lineage(rows.join(by_source(cuts), "source_key", "left").withColumn("extra", extra.cast("long"))
                          .select("source_key", "doc_id", "source", "size", "source_size", "target", "certain", "wanted", "rank", "extra"))
     gaps = ranked.groupBy("source_key").agg((F.max("wanted") - F.sum(F.col("size") * F.col("extra"))).alias("gap"))
     miss = F.abs(F.col("size") - F.col("gap"))
-    closing = (ranked.where("extra = 0 AND size > 0 AND doc_id IS NOT NULL").join(gaps, "source_key")
+    closing = (ranked.where("extra = 0 AND size > 0 AND doc_id IS NOT NULL").join(by_source(gaps), "source_key")
                .where(miss < F.col("gap")).groupBy("source_key")
                .agg(F.min_by("doc_id", F.struct(miss, "rank", "doc_id")).alias("closing")))
     copies = F.col("certain") + F.greatest("extra", F.expr("bigint(coalesce(doc_id = closing, false))"))
-    return (ranked.join(closing, "source_key", "left").withColumn("copies", copies)
+    return (ranked.join(by_source(closing), "source_key", "left").withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"))
 
 

@@ -19,12 +19,18 @@ from tessera.sources.tables import read_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
+    """Documents that the quality rules accept.
+
+    Null and blank texts have too few words and go.  Repeated rows share a verdict; an empty table stays empty.
+    """
     return keep_good_documents(docs, read_table(spark, sf_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
+    """One document of each group of near copies, repeated rows included.
+
+    Texts without words resemble nothing and stay; an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -43,15 +49,22 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix of sources takes it."""
+    """Every document as often as the mix of sources takes it.
+
+    A null source is a source of its own, and columns may have any names; an empty table stays empty.
+    """
     copies = source_copies(docs).select(F.struct("source", "doc_id").alias("mixed"), "copies").dropDuplicates(["mixed"])
-    same = F.col("source").eqNullSafe(F.col("mixed.source")) & F.col("doc_id").eqNullSafe(F.col("mixed.doc_id"))
-    return (docs.join(copies, same)
-            .withColumn("copy", F.explode(F.expr("array_repeat(1, int(copies))"))).select(*docs.columns))
+    same = (F.col("document.source").eqNullSafe(F.col("mixed.source"))
+            & F.col("document.doc_id").eqNullSafe(F.col("mixed.doc_id")))
+    return (docs.select(F.struct(*docs.columns).alias("document")).join(copies, same)
+            .select("document", F.explode(F.expr("array_repeat(1, int(copies))"))).select("document.*"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents and their places in training sequences, token ids included."""
+    """The pieces of all documents and their places in training sequences, token ids included.
+
+    A null text is packed as an empty one, repeated rows are packed side by side, an empty table gives no pieces.
+    """
     return packed_pieces(docs, default_tokenizer(), keep_ids=True)
 
 

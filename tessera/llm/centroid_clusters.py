@@ -85,7 +85,7 @@ def first_search(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 def search_again(vectors: np.ndarray, values: np.ndarray, memory: np.ndarray, centroids: Centroids) -> int:
     """Update the memory after the centroids moved; returns how many distances were computed."""
     memory["upper"] += centroids.moved[memory["nearest"]]
-    memory["lower"] -= centroids.others_moved[memory["nearest"]]
+    memory["lower"] = memory["lower"] * (1 - MARGIN) - centroids.others_moved[memory["nearest"]] * (1 + MARGIN)
 
     def open_rows(rows):
         m = memory[rows]
@@ -106,7 +106,8 @@ def search_again(vectors: np.ndarray, values: np.ndarray, memory: np.ndarray, ce
     swap = (second < best) | ((second == best) & (runner_up < nearest))
     best, second = np.where(swap, second, best), np.where(swap, best, second)
     nearest, runner_up = np.where(swap, runner_up, nearest), np.where(swap, nearest, runner_up)
-    start, known, radius = nearest, runner_up, np.sqrt(best.astype(float))
+    # The search goes around the centroid it began with, while the nearest ones found so far change.
+    start, known, radius = nearest.copy(), runner_up.copy(), np.sqrt(best.astype(float))
     computed += len(rows)
     active = np.arange(len(rows))
     for step in range(len(values)):

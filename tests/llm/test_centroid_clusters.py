@@ -55,6 +55,17 @@ def test_remembered_centroids_spare_distances():
     assert computed < 3 * len(vectors)
 
 
+def test_searches_in_one_cloud_equal_a_full_search():
+    r = np.random.default_rng(3)
+    vectors = r.normal(0, 8, size=(4000, 64)).astype(np.int64)
+    centroids, memory = Centroids(vectors[:16].copy(), np.zeros(16)), first_search(vectors, vectors[:16])
+    for _ in range(3):
+        centroids = centroids.updated({k: vectors[memory["nearest"] == k].mean(axis=0).astype(int).tolist() for k in range(16)})
+        search_again(vectors, centroids.values, memory, centroids)
+        full = first_search(vectors, centroids.values)
+        assert (memory["nearest"] == full["nearest"]).all()
+
+
 def test_tables_without_usable_vectors_and_ids(spark):
     schema = "vec_id long, embedding array<float>"
     found, centroids = cluster_vectors(spark.createDataFrame([(1, None)], schema))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tessera.sources.sinks import sink_key_value_text, write_report
 from tessera.sources.tables import read_table, scan_text_lines
 
 SEARCH_NEEDLE = "Spark"
+TASK_CHARACTERS = 8_000_000
 
 # Reference SQL (DuckDB).  Whitespace tokens: runs of characters other than space, tab, LF, CR, FF.
 WORD_COUNT_WHITESPACE_SQL = r"""
@@ -75,10 +78,16 @@ def word_count_whitespace(spark: SparkSession, data_dir: str, out_path: str | No
 
 
 def concordance(lines: DataFrame) -> DataFrame:
-    """(word, path, cnt, line_nos) from lines with path and line_no: where every word occurs."""
-    per_line = (lines.select("path", "line_no", F.explode(tokenize_whitespace(F.col("line"))).alias("word"))
-                .groupBy("word", "path", "line_no").agg(F.count("*").alias("n")))
-    return per_line.groupBy("word", "path").agg(F.sum("n").alias("cnt"), F.sort_array(F.collect_list("line_no")).alias("line_nos"))
+    """(word, path, cnt, line_nos) from lines with path and line_no: where every word occurs.
+
+    There are as many tasks as the length of the text asks for, so none has to hold more words when the text grows.
+    """
+    length = lines.agg(F.sum(F.length("line"))).first()[0] or 0
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(length / TASK_CHARACTERS))
+    words = (lines.repartition(tasks, "path", "line_no")
+             .select("path", "line_no", F.explode(tokenize_whitespace(F.col("line"))).alias("word")))
+    return words.repartition(tasks, "word", "path").groupBy("word", "path").agg(
+        F.count("*").alias("cnt"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
 
 
 def text_concordance(spark: SparkSession, data_dir: str) -> DataFrame:

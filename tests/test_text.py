@@ -86,6 +86,15 @@ def test_concordance_of_a_folder_numbers_lines_across_blocks(spark, tmp_path):
     assert got[("w3", "a.txt")][1] == list(range(4, 501, 7))
 
 
+def test_concordance_of_more_text_has_more_tasks(spark, monkeypatch):
+    lines = spark.range(900).select(F.concat(F.lit("file"), F.col("id") % 2).alias("path"), F.col("id").alias("line_no"),
+                                    F.concat(F.lit("x x w"), "id").alias("line"))
+    monkeypatch.setattr(plans, "TASK_CHARACTERS", 200)
+    found = plans.concordance(lines).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in found}) > 20
+    assert [(r.cnt, len(r.line_nos)) for r in found if r.word == "x"] == [(900, 450)] * 2 and len(found) == 902
+
+
 def test_word_count_stream_without_words(spark, tmp_path):
     spark.createDataFrame([("a.txt", 1, " "), ("a.txt", 2, "")], "path string, line_no long, line string") \
         .write.parquet(f"{tmp_path}/in/lines.parquet")

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import cut_lineage, shuffles_for
 from tessera.sources.config import ConfigError, read_job_config
 from tessera.sources.sinks import Warehouse
 from tessera.sources.tables import scan_csv, scan_json, scan_parquet
@@ -57,7 +58,11 @@ def load_configured_tables(spark: SparkSession, config_path: str, warehouse: War
 
 def configured_report(spark: SparkSession, config_path: str, statement: str, root: str,
                       database: str | None = None) -> DataFrame:
-    """Load the configured tables into the warehouse at ``root`` and answer ``statement`` over them."""
+    """Load the configured tables into the warehouse at ``root`` and answer ``statement`` over them.
+
+    The answer is computed at once, by more tasks the more rows the tables have.
+    """
     warehouse = Warehouse(spark, root, database)
-    load_configured_tables(spark, config_path, warehouse)
-    return warehouse.sql(statement)
+    tables = load_configured_tables(spark, config_path, warehouse)
+    with shuffles_for(spark, sum(warehouse.read(table).count() for table in tables)):
+        return cut_lineage(warehouse.sql(statement))

@@ -1,5 +1,7 @@
 import pytest
 
+from tessera import session
+from tessera.plans import configured_loads
 from tessera.plans.configured_loads import configured_report, load_configured_tables
 from tessera.plans.wide_loads import employee_wide_load
 from tessera.sources.config import ConfigError, write_job_config
@@ -24,6 +26,22 @@ def test_one_job_loads_parquet_csv_and_json(spark, tmp_path):
         assert rows_of(configured_report(spark, config, statement, f"{tmp_path}/w")) == sorted(ODD * 3, key=repr)
 
 
+def test_a_report_over_more_rows_has_more_tasks(spark, tmp_path, monkeypatch):
+    spark.range(50).write.parquet(f"{tmp_path}/a")
+    config = write_job_config(spark, f"{tmp_path}/job.yml", {"sources": {"a": {"format": "parquet", "path": f"{tmp_path}/a"}}})
+    before, seen = spark.conf.get("spark.sql.shuffle.partitions"), []
+
+    def store(df):
+        seen.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return session.cut_lineage(df)
+
+    monkeypatch.setattr(session, "SHUFFLE_ROWS", 5)
+    monkeypatch.setattr(configured_loads, "cut_lineage", store)
+    found = configured_report(spark, config, "SELECT id % 2 AS odd, count(*) AS n FROM a GROUP BY 1", f"{tmp_path}/w")
+    assert rows_of(found) == [(0, 25), (1, 25)]
+    assert seen == ["10"] and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 @pytest.mark.parametrize("change", [{"path": None}, {"format": "xml"}, {"path": "/no/such/file"}, {"columns": {"k": "no type"}}])
 def test_a_faulty_source_fails_before_anything_is_written(spark, tmp_path, change):
     spark.range(3).write.parquet(f"{tmp_path}/a")
